@@ -346,9 +346,9 @@ def samples_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "deepfm_saved_state")
     store = StateStore(spark, f"{out}/state")
     fit_scaled_state(spark, _rows(spark, data_dir, TRAIN_DATES), store)
-    fresh = spark.newSession()
-    prepare_session(fresh)
-    encoded = run_deepfm_scaled(fresh, _rows(fresh, data_dir, TEST_DATES), out, train_run=False)
+    spark.catalog.clearCache()
+    # The test job shares nothing with the training job but the saved folder.
+    encoded = run_deepfm_scaled(spark, _rows(spark, data_dir, TEST_DATES), out, train_run=False)
     return encoded.select("trace_id", "feature_index", "feature_value", "label")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +39,38 @@ def build_session(master: str | None = None, app_name: str = "clickspark",
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs rely on in an existing session."""
+    """Pin the settings the jobs rely on in an existing session.
+
+    Also ships this package to the Python workers once per application, so
+    data sources and Arrow functions defined here import on every executor.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     work_dir(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="clickspark-pkg-")
+    archive = os.path.join(folder, "clickspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -427,7 +427,14 @@ class TFRecordDataSource(DataSource):
 
 
 def register(spark) -> None:
-    spark.dataSource.register(TFRecordDataSource)
+    """Make ``format("tfrecord")`` available (registration is shared by sessions)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.dataSource.register(TFRecordDataSource)
+    except AnalysisException as exc:
+        if "DATA_SOURCE_ALREADY_EXISTS" not in str(exc):
+            raise
 
 
 def write_tfrecords(df, path: str, max_files: int | None = None, files: int | None = None) -> None:
