@@ -1,0 +1,231 @@
+"""Network arithmetic of the scoring and training jobs, on NumPy arrays.
+
+A small reverse-mode gradient tape: each operation records how to pass its
+output gradient back to its inputs.  It covers what the click models need
+(dense layers, embeddings, element-wise maths, masked softmax and sums) and
+runs inside Spark tasks on Arrow batches.  Embedding gradients stay sparse
+(row ids and rows), so huge hashed tables only move the rows a batch touched.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class Node:
+    __slots__ = ("v", "g", "parents", "back", "rows")
+
+    def __init__(self, v, parents=(), back=None):
+        self.v = v
+        self.g = None
+        self.parents = parents
+        self.back = back
+        self.rows = None  # sparse gradient of an embedding table: list of (ids, grads)
+
+    @property
+    def shape(self):
+        return self.v.shape
+
+
+def const(v) -> Node:
+    return Node(np.asarray(v, dtype=np.float64))
+
+
+def _acc(node: Node, g):
+    node.g = g if node.g is None else node.g + g
+
+
+def _unbroadcast(g, shape):
+    while g.ndim > len(shape):
+        g = g.sum(axis=0)
+    for i, s in enumerate(shape):
+        if s == 1 and g.shape[i] != 1:
+            g = g.sum(axis=i, keepdims=True)
+    return g
+
+
+def add(a: Node, b: Node) -> Node:
+    out = Node(a.v + b.v, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g, a.shape)), _acc(b, _unbroadcast(g, b.shape)))
+    return out
+
+
+def sub(a: Node, b: Node) -> Node:
+    out = Node(a.v - b.v, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g, a.shape)), _acc(b, _unbroadcast(-g, b.shape)))
+    return out
+
+
+def mul(a: Node, b: Node) -> Node:
+    out = Node(a.v * b.v, (a, b))
+    out.back = lambda g: (_acc(a, _unbroadcast(g * b.v, a.shape)), _acc(b, _unbroadcast(g * a.v, b.shape)))
+    return out
+
+
+def scale(a: Node, c: float) -> Node:
+    out = Node(a.v * c, (a,))
+    out.back = lambda g: _acc(a, g * c)
+    return out
+
+
+def matmul(a: Node, w: Node) -> Node:
+    out = Node(a.v @ w.v, (a, w))
+
+    def back(g):
+        _acc(a, g @ w.v.T)
+        _acc(w, a.v.reshape(-1, a.shape[-1]).T @ g.reshape(-1, g.shape[-1]))
+    out.back = back
+    return out
+
+
+def relu(a: Node) -> Node:
+    out = Node(np.maximum(a.v, 0.0), (a,))
+    out.back = lambda g: _acc(a, g * (a.v > 0))
+    return out
+
+
+def sigmoid(a: Node) -> Node:
+    s = 1.0 / (1.0 + np.exp(-np.clip(a.v, -60, 60)))
+    out = Node(s, (a,))
+    out.back = lambda g: _acc(a, g * s * (1 - s))
+    return out
+
+
+def square(a: Node) -> Node:
+    out = Node(a.v * a.v, (a,))
+    out.back = lambda g: _acc(a, 2 * g * a.v)
+    return out
+
+
+def total(a: Node, axis: int, keepdims: bool = False) -> Node:
+    out = Node(a.v.sum(axis=axis, keepdims=keepdims), (a,))
+
+    def back(g):
+        gg = g if keepdims else np.expand_dims(g, axis)
+        _acc(a, np.broadcast_to(gg, a.shape).copy())
+    out.back = back
+    return out
+
+
+def concat(nodes: list[Node], axis: int = -1) -> Node:
+    out = Node(np.concatenate([n.v for n in nodes], axis=axis), tuple(nodes))
+    sizes = np.cumsum([n.shape[axis] for n in nodes])[:-1]
+
+    def back(g):
+        for n, part in zip(nodes, np.split(g, sizes, axis=axis)):
+            _acc(n, part)
+    out.back = back
+    return out
+
+
+def reshape(a: Node, shape) -> Node:
+    out = Node(a.v.reshape(shape), (a,))
+    out.back = lambda g: _acc(a, g.reshape(a.shape))
+    return out
+
+
+def embed(table: Node, ids: np.ndarray) -> Node:
+    """Rows ``table[ids]``; ids outside the table give zero rows."""
+    n = table.shape[0]
+    valid = (ids >= 0) & (ids < n)
+    safe = np.where(valid, ids, 0)
+    out = Node(table.v[safe] * valid[..., None], (table,))
+
+    def back(g):
+        if table.rows is None:
+            table.rows = []
+        flat = safe.reshape(-1)
+        grads = (g * valid[..., None]).reshape(-1, table.shape[1])
+        table.rows.append((flat, grads))
+    out.back = back
+    return out
+
+
+def masked_softmax(scores: Node, mask: np.ndarray, axis: int = -1) -> Node:
+    """Softmax over ``axis`` where ``mask`` is true; all-masked rows give zeros."""
+    z = np.where(mask, scores.v, -np.inf)
+    m = np.max(z, axis=axis, keepdims=True)
+    m = np.where(np.isfinite(m), m, 0.0)
+    e = np.where(mask, np.exp(z - m), 0.0)
+    s = e.sum(axis=axis, keepdims=True)
+    p = np.divide(e, s, out=np.zeros_like(e), where=s > 0)
+    out = Node(p, (scores,))
+
+    def back(g):
+        _acc(scores, p * (g - (g * p).sum(axis=axis, keepdims=True)))
+    out.back = back
+    return out
+
+
+def dropout(a: Node, rate: float, rng: np.random.Generator | None) -> Node:
+    if rng is None or rate <= 0:
+        return a
+    keep = (rng.random(a.shape) >= rate) / (1.0 - rate)
+    out = Node(a.v * keep, (a,))
+    out.back = lambda g: _acc(a, g * keep)
+    return out
+
+
+def bce_with_logits(logit: Node, y: np.ndarray) -> Node:
+    """Mean binary cross-entropy of sigmoid(logit) against labels y."""
+    x = logit.v.reshape(-1)
+    loss = np.mean(np.maximum(x, 0) - x * y + np.log1p(np.exp(-np.abs(x))))
+    out = Node(np.asarray(loss), (logit,))
+
+    def back(g):
+        p = 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
+        _acc(logit, (g * (p - y) / len(y)).reshape(logit.shape))
+    out.back = back
+    return out
+
+
+def backward(loss: Node) -> None:
+    order, seen = [], set()
+
+    def visit(n):
+        if id(n) in seen:
+            return
+        seen.add(id(n))
+        for p in n.parents:
+            visit(p)
+        order.append(n)
+    visit(loss)
+    loss.g = np.ones_like(loss.v)
+    for n in reversed(order):
+        if n.back is not None and n.g is not None:
+            n.back(n.g)
+
+
+# ------------------------------------------------------------------ layers
+
+def dense(x: Node, params: dict, name: str) -> Node:
+    return add(matmul(x, params[f"{name}.w"]), params[f"{name}.b"])
+
+
+def mlp(x: Node, params: dict, name: str, sizes, hidden="relu", last=None,
+        rate: float = 0.0, rng=None) -> Node:
+    act = {"relu": relu, "sigmoid": sigmoid, None: lambda n: n}
+    h = x
+    for i in range(len(sizes)):
+        h = dense(h, params, f"{name}.{i}")
+        h = act[hidden if i < len(sizes) - 1 else last](h)
+        if i < len(sizes) - 1:
+            h = dropout(h, rate, rng)
+    return h
+
+
+def init_dense(params: dict, name: str, n_in: int, n_out: int, rng: np.random.Generator) -> None:
+    limit = np.sqrt(6.0 / (n_in + n_out))
+    params[f"{name}.w"] = rng.uniform(-limit, limit, (n_in, n_out))
+    params[f"{name}.b"] = np.zeros((1, n_out))
+
+
+def init_mlp(params: dict, name: str, n_in: int, sizes, rng: np.random.Generator) -> None:
+    for i, n_out in enumerate(sizes):
+        init_dense(params, f"{name}.{i}", n_in, n_out, rng)
+        n_in = n_out
+
+
+def init_embedding(params: dict, name: str, rows: int, dim: int, rng: np.random.Generator,
+                   std: float = 0.05) -> None:
+    params[name] = rng.normal(0.0, std, (rows, dim))
