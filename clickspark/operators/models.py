@@ -1,0 +1,274 @@
+"""The click models: parameters, batch preparation and forward passes.
+
+Each model turns one Arrow batch (a pandas frame of prepared columns) into
+NumPy arrays and computes logits on the gradient tape of
+:mod:`clickspark.operators.nn`, so the same code scores and trains.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+
+from clickspark.operators import nn
+from clickspark.operators.training import Model, Optimizer
+
+
+def _ids(series: pd.Series) -> np.ndarray:
+    return np.asarray(series, dtype=np.int64)
+
+
+def _matrix(series: pd.Series, dtype=np.float64) -> np.ndarray:
+    return np.stack([np.asarray(x, dtype=dtype) for x in series]) if len(series) else np.zeros((0, 0), dtype)
+
+
+def _depth(params: dict, name: str) -> int:
+    i = 0
+    while f"{name}.{i}.w" in params:
+        i += 1
+    return i
+
+
+def run_mlp(nodes: dict, x: nn.Node, name: str, hidden="relu", last=None, rate=0.0, rng=None) -> nn.Node:
+    sizes = [nodes[f"{name}.{i}.b"].shape[1] for i in range(_depth(nodes, name))]
+    return nn.mlp(x, nodes, name, sizes, hidden=hidden, last=last, rate=rate, rng=rng)
+
+
+def repeat_steps(q: nn.Node, steps: int) -> nn.Node:
+    b, d = q.shape
+    out = nn.Node(np.broadcast_to(q.v[:, None, :], (b, steps, d)).copy(), (q,))
+    out.back = lambda g: nn._acc(q, g.sum(axis=1))
+    return out
+
+
+# ------------------------------------------------------------------ wide & deep
+
+@dataclass
+class WideDeep(Model):
+    """p = sigmoid(sum of wide weights + b + MLP(dense, poi and category embeddings))."""
+
+    wide_sizes: tuple = (8, 7, 5000, 5000)
+    n_poi: int = 1
+    n_cate: int = 1
+    emb: int = 30
+    hidden: tuple = (100, 80, 30)
+    mode: str = "both"
+    seed: int = 1
+
+    def __post_init__(self):
+        self.sparse = {"wide.w", "emb.poi", "emb.cate"}
+
+    def init_params(self) -> dict:
+        rng = np.random.default_rng(self.seed)
+        p = {"wide.w": np.zeros((sum(self.wide_sizes), 1)), "wide.b": np.zeros((1, 1))}
+        nn.init_embedding(p, "emb.poi", self.n_poi + 1, self.emb, rng)
+        nn.init_embedding(p, "emb.cate", self.n_cate + 1, self.emb, rng)
+        nn.init_mlp(p, "deep", 2 + 2 * self.emb, [*self.hidden, 1], rng)
+        return p
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        wide = _matrix(pdf["wide_ids"], np.int64)
+        offsets = np.cumsum([0, *self.wide_sizes[:-1]])
+        wide = np.where(wide < 0, -1, wide + offsets)
+        out = {"wide": wide, "dense": _matrix(pdf["dense"]), "poi": _ids(pdf["poi_idx"]),
+               "cate": _ids(pdf["cate_idx"])}
+        if "label" in pdf:
+            out["label"] = _ids(pdf["label"])
+        return out
+
+    def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
+        wide = nn.add(nn.total(nn.embed(nodes["wide.w"], batch["wide"]), axis=1), nodes["wide.b"])
+        x = nn.concat([nn.const(batch["dense"]), nn.embed(nodes["emb.poi"], batch["poi"]),
+                       nn.embed(nodes["emb.cate"], batch["cate"])], axis=-1)
+        deep = run_mlp(nodes, x, "deep", hidden="relu", last=None, rate=self.dropout, rng=rng)
+        if self.mode == "wide":
+            return wide
+        if self.mode == "deep":
+            return deep
+        return nn.add(wide, deep)
+
+
+# ------------------------------------------------------------------ DeepFM
+
+def deepfm_params(n_index: int, n_fields: int, k: int, seed: int = 3, layers=(128, 64, 1)) -> dict:
+    rng = np.random.default_rng(seed)
+    p: dict = {}
+    nn.init_embedding(p, "w", n_index, 1, rng, std=0.01)
+    nn.init_embedding(p, "V", n_index, k, rng, std=0.01)
+    nn.init_mlp(p, "deep", n_fields * k, layers, rng)
+    p["mix.w"] = np.ones((3, 1))
+    p["mix.b"] = np.zeros((1, 1))
+    return p
+
+
+def deepfm_logit(nodes: dict, idx: np.ndarray, val: np.ndarray, mode: str = "both",
+                 rate: float = 0.0, rng=None) -> nn.Node:
+    """a*first + b*second + c*deep + d, with ReLU on every layer of the network."""
+    x = nn.const(val[..., None])
+    first = nn.total(nn.mul(nn.embed(nodes["w"], idx), x), axis=1)
+    e = nn.mul(nn.embed(nodes["V"], idx), x)
+    s = nn.total(e, axis=1)
+    second = nn.scale(nn.total(nn.sub(nn.square(s), nn.total(nn.square(e), axis=1)), axis=1, keepdims=True), 0.5)
+    b, f, k = e.shape
+    deep = run_mlp(nodes, nn.reshape(e, (b, f * k)), "deep", hidden="relu", last="relu", rate=rate, rng=rng)
+    on = {"both": (1.0, 1.0, 1.0), "fm": (1.0, 1.0, 0.0), "deep": (0.0, 0.0, 1.0)}[mode]
+    parts = nn.concat([nn.scale(first, on[0]), nn.scale(second, on[1]), nn.scale(deep, on[2])], axis=-1)
+    return nn.dense(parts, nodes, "mix")
+
+
+@dataclass
+class DeepFM(Model):
+    n_index: int = 1
+    n_fields: int = 1
+    k: int = 10
+    layers: tuple = (128, 64, 1)
+    mode: str = "both"
+    seed: int = 3
+
+    def __post_init__(self):
+        self.sparse = {"w", "V"}
+
+    def init_params(self) -> dict:
+        return deepfm_params(self.n_index, self.n_fields, self.k, self.seed, self.layers)
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        out = {"idx": _matrix(pdf["feature_index"], np.int64), "val": _matrix(pdf["feature_value"])}
+        if "label" in pdf:
+            out["label"] = _ids(pdf["label"])
+        return out
+
+    def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
+        return deepfm_logit(nodes, batch["idx"], batch["val"], self.mode, self.dropout, rng)
+
+
+# ------------------------------------------------------------------ attention models
+
+SIDE_FIELDS = ("amount", "coupon_rate", "hash_passenger_id", "age_id", "gender_id", "order_id")
+HISTORY_COLUMNS = ("hist_items_h", "hist_cates_h", "neg_items_h", "neg_cates_h")
+
+
+def _side_batch(pdf: pd.DataFrame) -> dict:
+    out = {f: _ids(pdf[f]) for f in SIDE_FIELDS}
+    out["item"] = _ids(pdf["item_h"])
+    out["cate"] = _ids(pdf["cate_h"])
+    for h in HISTORY_COLUMNS:
+        if h in pdf:
+            out[h] = _matrix(pdf[h], np.int64)
+    if "wide_ids" in pdf:
+        out["wide"] = _matrix(pdf["wide_ids"], np.int64)
+    if "label" in pdf:
+        out["label"] = _ids(pdf["label"])
+    return out
+
+
+def _side_embeddings(nodes: dict, batch: dict) -> nn.Node:
+    return nn.concat([nn.embed(nodes[f"side.{f}"], batch[f]) for f in SIDE_FIELDS], axis=-1)
+
+
+@dataclass
+class GatedDin(Model):
+    """Gated attention over four histories plus deep side features and a wide part."""
+
+    side_sizes: dict = field(default_factory=dict)
+    item_buckets: int = 1 << 17
+    cate_buckets: int = 1 << 13
+    dim: int = 8
+    gate: tuple = (32, 16)
+    hidden: tuple = (128, 80, 40)
+    wide_sizes: tuple = (7, 3, 100)
+    wdl_only: bool = False
+    seed: int = 5
+
+    def __post_init__(self):
+        self.sparse = {f"side.{f}" for f in SIDE_FIELDS} | {f"seq.{h}" for h in HISTORY_COLUMNS} | {"wide.w"}
+
+    def init_params(self) -> dict:
+        rng = np.random.default_rng(self.seed)
+        p: dict = {}
+        for f in SIDE_FIELDS:
+            nn.init_embedding(p, f"side.{f}", self.side_sizes[f], self.dim, rng)
+        for h in HISTORY_COLUMNS:
+            rows = (self.item_buckets if "items" in h else self.cate_buckets) + 1
+            nn.init_embedding(p, f"seq.{h}", rows, self.dim, rng)
+            nn.init_mlp(p, f"gate.{h}", 4 * self.dim, [*self.gate, 1], rng)
+        n_in = len(SIDE_FIELDS) * self.dim + (0 if self.wdl_only else len(HISTORY_COLUMNS) * 2 * self.dim)
+        nn.init_mlp(p, "top", n_in, list(self.hidden), rng)
+        nn.init_dense(p, "out", self.hidden[-1], 1, rng)
+        p["wide.w"] = np.zeros((sum(self.wide_sizes), 1))
+        return p
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        return _side_batch(pdf)
+
+    def block(self, nodes: dict, batch: dict, h: str) -> nn.Node:
+        table = nodes[f"seq.{h}"]
+        cand = batch["item"] if "items" in h else batch["cate"]
+        ids = batch[h]
+        q = nn.embed(table, cand)
+        steps = nn.embed(table, ids)
+        qt = repeat_steps(q, ids.shape[1])
+        x = nn.concat([steps, nn.sub(steps, qt), qt, nn.mul(qt, steps)], axis=-1)
+        g = nn.sigmoid(run_mlp(nodes, x, f"gate.{h}", hidden="relu", last=None))
+        g = nn.mul(g, nn.const((ids != 0)[..., None].astype(np.float64)))
+        return nn.concat([nn.total(nn.mul(g, steps), axis=1), q], axis=-1)
+
+    def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
+        parts = [_side_embeddings(nodes, batch)]
+        if not self.wdl_only:
+            parts += [self.block(nodes, batch, h) for h in HISTORY_COLUMNS]
+        top = run_mlp(nodes, nn.concat(parts, axis=-1), "top", hidden="relu", last="relu",
+                      rate=self.dropout, rng=rng)
+        top = nn.dropout(top, self.dropout, rng)
+        offsets = np.cumsum([0, *self.wide_sizes[:-1]])
+        wide_ids = np.where(batch["wide"] < 0, -1, batch["wide"] + offsets)
+        wide = nn.total(nn.embed(nodes["wide.w"], wide_ids), axis=1)
+        return nn.add(nn.dense(top, nodes, "out"), wide)
+
+
+@dataclass
+class SoftmaxDin(Model):
+    """Softmax attention over the positive history, side embeddings and an item bias."""
+
+    side_sizes: dict = field(default_factory=dict)
+    item_buckets: int = 1 << 17
+    cate_buckets: int = 1 << 13
+    half: int = 16
+    side_dim: int = 8
+    attention: tuple = (80, 40, 1)
+    hidden: tuple = (80, 40, 1)
+    seed: int = 9
+
+    def __post_init__(self):
+        self.sparse = {"emb.item", "emb.cate", "bias.item"} | {f"side.{f}" for f in SIDE_FIELDS}
+
+    def init_params(self) -> dict:
+        rng = np.random.default_rng(self.seed)
+        p: dict = {}
+        nn.init_embedding(p, "emb.item", self.item_buckets + 1, self.half, rng)
+        nn.init_embedding(p, "emb.cate", self.cate_buckets + 1, self.half, rng)
+        p["bias.item"] = np.zeros((self.item_buckets + 1, 1))
+        for f in SIDE_FIELDS:
+            nn.init_embedding(p, f"side.{f}", self.side_sizes[f], self.side_dim, rng)
+        d = 2 * self.half
+        nn.init_mlp(p, "att", 4 * d, list(self.attention), rng)
+        nn.init_mlp(p, "top", 2 * d + len(SIDE_FIELDS) * self.side_dim, list(self.hidden), rng)
+        return p
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        return _side_batch(pdf)
+
+    def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
+        q = nn.concat([nn.embed(nodes["emb.item"], batch["item"]), nn.embed(nodes["emb.cate"], batch["cate"])], -1)
+        items, cates = batch["hist_items_h"], batch["hist_cates_h"]
+        h = nn.concat([nn.embed(nodes["emb.item"], items), nn.embed(nodes["emb.cate"], cates)], -1)
+        b, t, d = h.shape
+        qt = repeat_steps(q, t)
+        a = run_mlp(nodes, nn.concat([qt, h, nn.sub(qt, h), nn.mul(qt, h)], -1), "att",
+                    hidden="sigmoid", last=None)
+        w = nn.masked_softmax(nn.scale(nn.reshape(a, (b, t)), 1.0 / np.sqrt(d)), items != 0)
+        u = nn.total(nn.mul(nn.reshape(w, (b, t, 1)), h), axis=1)
+        x = nn.concat([q, u, _side_embeddings(nodes, batch)], -1)
+        top = run_mlp(nodes, x, "top", hidden="sigmoid", last=None, rate=self.dropout, rng=rng)
+        return nn.add(top, nn.embed(nodes["bias.item"], batch["item"]))

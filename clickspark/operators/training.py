@@ -1,0 +1,290 @@
+"""Data-parallel training of the click models as Spark jobs.
+
+One epoch is one Spark job.  The parameters are broadcast; each task walks
+its partition in a per-epoch order (a hash of seed, epoch and row key, so the
+order does not depend on where a row lives) in mini-batches of
+``batch_size / tasks`` rows and updates a local copy with the configured
+optimizer.  Each task emits its parameter change weighted by how many rows
+used each parameter row: all rows for dense layers, only the rows that looked
+an id up for embedding tables.  Spark sums those per (parameter, row) with a
+map-side partial aggregate, and the new value is the old one plus the
+weighted mean change.  Samples never reach the driver; the model does, as in
+MLlib's own solvers.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickspark.operators import nn
+from clickspark.operators.scoring import map_batches
+
+
+@dataclass
+class Optimizer:
+    """Update rule of one parameter group; ``decay`` gives lr / (1 + decay * step)."""
+
+    kind: str = "adam"
+    lr: float = 1e-3
+    decay: float = 0.0
+    l2: float = 0.0
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-7
+    ftrl_beta: float = 1.0
+    ftrl_l1: float = 0.0
+    ftrl_l2: float = 0.0
+
+
+class LocalState:
+    """Per-task optimizer state for a parameter dict."""
+
+    def __init__(self, params: dict, rules: dict, default: Optimizer):
+        self.params = params
+        self.rules = rules
+        self.default = default
+        self.m: dict = {}
+        self.v: dict = {}
+        self.z: dict = {}
+        self.t = 0
+
+    def rule(self, name: str) -> Optimizer:
+        for prefix, opt in self.rules.items():
+            if name.startswith(prefix):
+                return opt
+        return self.default
+
+    def apply(self, name: str, grad: np.ndarray, rows: np.ndarray | None = None) -> None:
+        opt = self.rule(name)
+        theta = self.params[name]
+        cur = theta if rows is None else theta[rows]
+        if opt.l2:
+            grad = grad + opt.l2 * cur
+        lr = opt.lr / (1.0 + opt.decay * self.t)
+        if opt.kind == "sgd":
+            new = cur - lr * grad
+        elif opt.kind == "ftrl":
+            if name not in self.z:
+                self.z[name] = -theta * opt.ftrl_beta / opt.lr
+                self.v[name] = np.zeros_like(theta)
+            z = self.z[name] if rows is None else self.z[name][rows]
+            n = self.v[name] if rows is None else self.v[name][rows]
+            n_new = n + grad * grad
+            z = z + grad - (np.sqrt(n_new) - np.sqrt(n)) / opt.lr * cur
+            new = np.where(np.abs(z) <= opt.ftrl_l1, 0.0,
+                           -(z - np.sign(z) * opt.ftrl_l1) / ((opt.ftrl_beta + np.sqrt(n_new)) / opt.lr + opt.ftrl_l2))
+            if rows is None:
+                self.z[name], self.v[name] = z, n_new
+            else:
+                self.z[name][rows], self.v[name][rows] = z, n_new
+        else:
+            if name not in self.m:
+                self.m[name] = np.zeros_like(theta)
+                self.v[name] = np.zeros_like(theta)
+            m = self.m[name] if rows is None else self.m[name][rows]
+            v = self.v[name] if rows is None else self.v[name][rows]
+            m = opt.beta1 * m + (1 - opt.beta1) * grad
+            v = opt.beta2 * v + (1 - opt.beta2) * grad * grad
+            step = self.t + 1
+            mhat = m / (1 - opt.beta1 ** step)
+            vhat = v / (1 - opt.beta2 ** step)
+            new = cur - lr * mhat / (np.sqrt(vhat) + opt.eps)
+            if rows is None:
+                self.m[name], self.v[name] = m, v
+            else:
+                self.m[name][rows], self.v[name][rows] = m, v
+        if rows is None:
+            self.params[name] = new
+        else:
+            theta[rows] = new
+
+
+@dataclass
+class Model:
+    """A click model: parameters, input preparation and the forward pass."""
+
+    sparse: set = field(default_factory=set)
+    rules: dict = field(default_factory=dict)
+    default: Optimizer = field(default_factory=Optimizer)
+    dropout: float = 0.0
+
+    def init_params(self) -> dict:
+        raise NotImplementedError
+
+    def prepare(self, pdf: pd.DataFrame) -> dict:
+        raise NotImplementedError
+
+    def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
+        raise NotImplementedError
+
+
+def _take(batch: dict, idx: np.ndarray) -> dict:
+    return {k: v[idx] for k, v in batch.items()}
+
+
+def _local_epoch(model: Model, shared, batch_rows: int, seed: int, epoch: int):
+    def run(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        start = shared.value
+        params = {k: v.copy() for k, v in start.items()}
+        state = LocalState(params, model.rules, model.default)
+        rng = np.random.default_rng([seed, epoch, part])
+        uses = {k: np.zeros(v.shape[0]) for k, v in params.items() if k in model.sparse}
+        n_rows, loss_sum = 0, 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            batch = model.prepare(pdf)
+            y = batch.pop("label").astype(np.float64)
+            for lo in range(0, len(y), batch_rows):
+                sel = np.arange(lo, min(lo + batch_rows, len(y)))
+                nodes = {k: nn.Node(v) for k, v in params.items()}
+                loss = nn.bce_with_logits(model.forward(nodes, _take(batch, sel), rng), y[sel])
+                nn.backward(loss)
+                for name, node in nodes.items():
+                    if name in model.sparse:
+                        if not node.rows:
+                            continue
+                        ids = np.concatenate([r for r, _ in node.rows])
+                        grads = np.concatenate([g for _, g in node.rows])
+                        uniq, inv = np.unique(ids, return_inverse=True)
+                        summed = np.zeros((len(uniq), grads.shape[1]))
+                        np.add.at(summed, inv, grads)
+                        np.add.at(uses[name], ids, 1.0)
+                        state.apply(name, summed, uniq)
+                    elif node.g is not None:
+                        state.apply(name, node.g.reshape(params[name].shape))
+                state.t += 1
+                n_rows += len(sel)
+                loss_sum += float(loss.v) * len(sel)
+        out = []
+        for name, theta in params.items():
+            delta = theta - start[name]
+            if name in model.sparse:
+                rows = np.nonzero(uses[name])[0]
+                for r in rows:
+                    out.append((name, int(r), float(uses[name][r]), (delta[r] * uses[name][r]).tolist()))
+            elif n_rows:
+                out.append((name, -1, float(n_rows), (delta.ravel() * n_rows).tolist()))
+        out.append(("__loss__", -1, float(n_rows), [loss_sum]))
+        yield pd.DataFrame(out, columns=["param", "row", "weight", "values"])
+    return run
+
+
+_DELTA_SCHEMA = "param string, row bigint, weight double, values array<double>"
+
+
+def train_epoch(train: DataFrame, model: Model, params: dict, epoch: int, seed: int,
+                batch_size: int, key: str = "trace_id", rounds: int = 1) -> tuple[dict, float]:
+    """One data-parallel epoch; returns the new parameters and the mean training loss.
+
+    With ``rounds`` > 1 the epoch is split into that many synchronised rounds
+    (each row belongs to one round by a hash of seed, epoch and key), so the
+    workers average their updates more often.
+    """
+    spark = train.sparkSession
+    tasks = max(1, train.rdd.getNumPartitions())
+    batch_rows = max(16, math.ceil(batch_size / tasks))
+    order = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key))
+    losses, weights = [], []
+    for r in range(rounds):
+        part = train if rounds == 1 else train.where(F.pmod(F.xxhash64(F.lit(seed + 1), F.lit(epoch), F.col(key)),
+                                                              F.lit(rounds)) == r)
+        shared = spark.sparkContext.broadcast(params)
+        deltas = part.sortWithinPartitions(order).mapInPandas(
+            _local_epoch(model, shared, batch_rows, seed + r, epoch), _DELTA_SCHEMA)
+        summed = deltas.groupBy("param", "row").agg(
+            F.sum("weight").alias("weight"),
+            F.aggregate(F.collect_list("values"), F.array_repeat(F.lit(0.0), F.size(F.first("values"))),
+                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("values"))
+        new = {k: v.copy() for k, v in params.items()}
+        table = summed.toArrow()
+        names = table.column("param").to_pylist()
+        rows_ = table.column("row").to_numpy()
+        w = table.column("weight").to_numpy()
+        vals = table.column("values").to_pylist()
+        for name, row, weight, values in zip(names, rows_, w, vals):
+            if not weight:
+                continue
+            mean = np.asarray(values) / weight
+            if name == "__loss__":
+                losses.append(float(mean[0]))
+                weights.append(weight)
+            elif row < 0:
+                new[name] = new[name] + mean.reshape(new[name].shape)
+            else:
+                new[name][row] += mean
+        shared.unpersist()
+        params = new
+    loss = float(np.average(losses, weights=weights)) if weights else float("nan")
+    return params, loss
+
+
+def predict(df: DataFrame, model: Model, params: dict, key: str = "trace_id",
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *keep, probability`` for every row, in Arrow batches."""
+    keep = [c for c in keep if c in df.columns]
+
+    def run(pdf: pd.DataFrame, p: dict) -> pd.DataFrame:
+        batch = model.prepare(pdf)
+        batch.pop("label", None)
+        nodes = {k: nn.Node(v) for k, v in p.items()}
+        logit = model.forward(nodes, batch, None).v.reshape(-1)
+        out = {key: pdf[key].values}
+        for c in keep:
+            out[c] = pdf[c].values
+        out["probability"] = 1.0 / (1.0 + np.exp(-np.clip(logit, -60, 60)))
+        return pd.DataFrame(out)
+    types = dict(df.dtypes)
+    schema = ", ".join([f"{key} {types[key]}", *[f"{c} {types[c]}" for c in keep], "probability double"])
+    return map_batches(df, run, schema, params)
+
+
+def params_table(spark, params: dict, epoch: int) -> DataFrame:
+    """Parameters as rows ``epoch, param, row, shape, values`` (one row per first-axis index)."""
+    import pyarrow as pa
+
+    tables = []
+    for name, theta in params.items():
+        arr = np.asarray(theta, dtype=np.float64)
+        flat = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(-1, 1)
+        n, width = flat.shape
+        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+        tables.append(pa.table({
+            "epoch": pa.array(np.full(n, epoch, dtype=np.int32)),
+            "param": pa.array([name] * n, pa.string()),
+            "row": pa.array(np.arange(n, dtype=np.int64)),
+            "shape": pa.array([list(arr.shape)] * n, pa.list_(pa.int32())),
+            "values": pa.ListArray.from_arrays(offsets, pa.array(flat.reshape(-1))),
+        }))
+    return spark.createDataFrame(pa.concat_tables(tables))
+
+
+def load_params(df: DataFrame) -> dict:
+    """Parameters back from a ``params_table`` of one epoch."""
+    table = df.select("param", "row", "shape", "values").toArrow()
+    out: dict = {}
+    names = np.asarray(table.column("param").to_pylist(), dtype=object)
+    rows = table.column("row").to_numpy()
+    values = table.column("values").combine_chunks()
+    flat = values.flatten().to_numpy(zero_copy_only=False)
+    lengths = values.value_lengths().to_numpy()
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    shapes = table.column("shape").to_pylist()
+    for name in dict.fromkeys(names):
+        sel = np.nonzero(names == name)[0]
+        shape = tuple(shapes[sel[0]])
+        width = int(np.prod(shape[1:])) if len(shape) > 1 else 1
+        arr = np.zeros((shape[0], width))
+        for i in sel:
+            arr[rows[i]] = flat[starts[i]:starts[i] + lengths[i]]
+        out[name] = arr.reshape(shape)
+    return out

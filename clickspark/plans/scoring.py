@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from clickspark.functions.history import history_pad
 from clickspark.operators import nn
 from clickspark.operators.encoders import vector_lookup
+from clickspark.operators.models import DeepFM
 from clickspark.operators.scoring import fm_terms, gather_history, map_batches, stack
+from clickspark.operators.training import predict
 from clickspark.plans.common import all_rows, table
 from clickspark.plans.samples import DEEPFM_SAMPLES_SCALED_SQL, deepfm_samples_scaled
 
@@ -150,62 +152,25 @@ def attention_pool_gated(spark: SparkSession, data_dir: str, params: dict | None
 
 # ------------------------------------------------------------------ DeepFM scores
 
-def deepfm_params(n_index: int, n_fields: int, k: int, seed: int = 3, layers=(128, 64, 1)) -> dict:
-    rng = np.random.default_rng(seed)
-    p: dict = {}
-    nn.init_embedding(p, "w", n_index, 1, rng, std=0.01)
-    nn.init_embedding(p, "V", n_index, k, rng, std=0.01)
-    nn.init_mlp(p, "deep", n_fields * k, layers, rng)
-    p["mix.w"] = np.ones((3, 1))
-    p["mix.b"] = np.zeros((1, 1))
-    return p
-
-
-def deepfm_logit(p: dict, idx: np.ndarray, val: np.ndarray, mode: str = "both",
-                 rate: float = 0.0, rng=None) -> nn.Node:
-    """a*first + b*second + c*deep + d, with the network's ReLU on every layer."""
-    params = {k: v if isinstance(v, nn.Node) else nn.const(v) for k, v in p.items()}
-    x = nn.const(val[..., None])
-    first = nn.total(nn.mul(nn.embed(params["w"], idx), x), axis=1)
-    e = nn.mul(nn.embed(params["V"], idx), x)
-    s = nn.total(e, axis=1)
-    second = nn.scale(nn.total(nn.sub(nn.square(s), nn.total(nn.square(e), axis=1)), axis=1, keepdims=True), 0.5)
-    b, f, k = e.shape
-    sizes = [params[f"deep.{i}.b"].shape[1] for i in range(_depth(p, "deep"))]
-    deep = nn.mlp(nn.reshape(e, (b, f * k)), params, "deep", sizes, hidden="relu", last="relu",
-                  rate=rate, rng=rng)
-    on = {"both": (1.0, 1.0, 1.0), "fm": (1.0, 1.0, 0.0), "deep": (0.0, 0.0, 1.0)}[mode]
-    parts = nn.concat([nn.scale(first, on[0]), nn.scale(second, on[1]), nn.scale(deep, on[2])], axis=-1)
-    return nn.dense(parts, params, "mix")
-
-
-def _deepfm_batch(mode: str):
-    def run(pdf: pd.DataFrame, p: dict) -> pd.DataFrame:
-        idx = np.stack(list(pdf["feature_index"])).astype(np.int64)
-        val = np.stack(list(pdf["feature_value"])).astype(np.float64)
-        logit = deepfm_logit(p, idx, val, mode).v.reshape(-1)
-        return pd.DataFrame({"trace_id": pdf["trace_id"].values,
-                             "probability": 1.0 / (1.0 + np.exp(-logit))})
-    return run
-
-
-def score_index_samples(samples: DataFrame, params: dict, mode: str = "both") -> DataFrame:
-    return map_batches(samples.select("trace_id", "feature_index", "feature_value"), _deepfm_batch(mode),
-                       "trace_id string, probability double", params)
-
-
 def score_deepfm(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFrame:
-    """Click probabilities of the scaled index/value samples; FM part from the given table."""
+    """Click probabilities of the scaled index/value samples, both splits.
+
+    The FM part uses the given parameter table (``w`` and the 8 factors ``v``);
+    the network and the mixing weights use seed-generated values unless a
+    trained model is scored through :mod:`clickspark.plans.training`.
+    ``mode`` keeps the FM terms, the network, or both.
+    """
     samples = deepfm_samples_scaled(spark, data_dir)
     weights = table(spark, data_dir, "fm_weights")
     n_fields = len(samples.first()["feature_index"])
     n_index = weights.agg(F.max("feature_index")).first()[0] + 1
-    params = deepfm_params(n_index, n_fields, FM_DIM)
-    fm = weights.select("feature_index", "w", "v").collect()
-    for r in fm:
+    model = DeepFM(n_index=n_index, n_fields=n_fields, k=FM_DIM, mode=mode)
+    params = model.init_params()
+    # The parameter table has one row per feature index and a fixed size.
+    for r in weights.select("feature_index", "w", "v").toLocalIterator():
         params["w"][r["feature_index"], 0] = r["w"]
         params["V"][r["feature_index"]] = r["v"]
-    return score_index_samples(samples, params, mode)
+    return predict(samples, model, params, keep=("split",))
 
 
 def score_din(spark: SparkSession, data_dir: str) -> DataFrame:
