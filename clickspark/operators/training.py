@@ -248,43 +248,91 @@ def predict(df: DataFrame, model: Model, params: dict, key: str = "trace_id",
     return map_batches(df, run, schema, params)
 
 
-def params_table(spark, params: dict, epoch: int) -> DataFrame:
-    """Parameters as rows ``epoch, param, row, shape, values`` (one row per first-axis index)."""
+def _param_chunks(params: dict, epoch: int, max_rows: int):
     import pyarrow as pa
 
-    tables = []
     for name, theta in params.items():
         arr = np.asarray(theta, dtype=np.float64)
         flat = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(-1, 1)
-        n, width = flat.shape
-        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-        tables.append(pa.table({
-            "epoch": pa.array(np.full(n, epoch, dtype=np.int32)),
-            "param": pa.array([name] * n, pa.string()),
-            "row": pa.array(np.arange(n, dtype=np.int64)),
-            "shape": pa.array([list(arr.shape)] * n, pa.list_(pa.int32())),
-            "values": pa.ListArray.from_arrays(offsets, pa.array(flat.reshape(-1))),
-        }))
-    return spark.createDataFrame(pa.concat_tables(tables))
+        width = flat.shape[1]
+        for lo in range(0, flat.shape[0], max_rows):
+            part = flat[lo:lo + max_rows]
+            n = part.shape[0]
+            offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+            yield pa.table({
+                "epoch": pa.array(np.full(n, epoch, dtype=np.int32)),
+                "param": pa.array([name] * n, pa.string()),
+                "row": pa.array(np.arange(lo, lo + n, dtype=np.int64)),
+                "shape": pa.array([list(arr.shape)] * n, pa.list_(pa.int32())),
+                "values": pa.ListArray.from_arrays(offsets, pa.array(part.reshape(-1))),
+            })
+
+
+def params_table(spark, params: dict, epoch: int, max_rows: int = 50_000) -> DataFrame:
+    """Parameters as rows ``epoch, param, row, shape, values`` (one row per first-axis index)."""
+    import pyarrow as pa
+
+    return spark.createDataFrame(pa.concat_tables(list(_param_chunks(params, epoch, max_rows))))
+
+
+def write_params(spark, params: dict, epoch: int, path: str, max_rows: int = 50_000) -> None:
+    """Write one epoch's parameters as ``path/epoch=<n>/*.parquet`` (read back with Spark).
+
+    The parameters already live in the driver, so the files are written from
+    there with the file system of ``path``, in bounded pieces.
+    """
+    import pyarrow.parquet as pq
+
+    from clickspark.sources.fs import filesystem_and_path
+
+    fs, root = filesystem_and_path(path)
+    folder = f"{root}/epoch={epoch}"
+    fs.create_dir(folder, recursive=True)
+    for i, chunk in enumerate(_param_chunks(params, epoch, max_rows)):
+        name = chunk.column("param")[0].as_py()
+        pq.write_table(chunk.drop(["epoch"]), f"{folder}/{name}-{i:05d}.parquet", filesystem=fs)
 
 
 def load_params(df: DataFrame) -> dict:
     """Parameters back from a ``params_table`` of one epoch."""
     table = df.select("param", "row", "shape", "values").toArrow()
+    names = np.asarray(table.column("param").to_pylist(), dtype=object)
+    rows = table.column("row").to_numpy()
+    values = table.column("values").combine_chunks()
+    flat = values.flatten().to_numpy(zero_copy_only=False)
+    starts = values.offsets.to_numpy()[:-1]
+    shapes = table.column("shape").to_pylist()
     out: dict = {}
+    for name in dict.fromkeys(names):
+        sel = np.nonzero(names == name)[0]
+        shape = tuple(shapes[sel[0]])
+        width = int(np.prod(shape[1:])) if len(shape) > 1 else 1
+        arr = np.zeros((shape[0], width))
+        arr[rows[sel]] = flat[starts[sel][:, None] + np.arange(width)]
+        out[name] = arr.reshape(shape)
+    return out
+
+
+def read_params(path: str, epoch: int) -> dict:
+    """Parameters of one exported epoch, read from ``path/epoch=<n>/`` without a Spark job."""
+    import pyarrow.dataset as ds
+
+    from clickspark.sources.fs import filesystem_and_path
+
+    fs, root = filesystem_and_path(path)
+    table = ds.dataset(f"{root}/epoch={epoch}", filesystem=fs, format="parquet").to_table()
     names = np.asarray(table.column("param").to_pylist(), dtype=object)
     rows = table.column("row").to_numpy()
     values = table.column("values").combine_chunks()
     flat = values.flatten().to_numpy(zero_copy_only=False)
-    lengths = values.value_lengths().to_numpy()
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    starts = values.offsets.to_numpy()[:-1]
     shapes = table.column("shape").to_pylist()
+    out: dict = {}
     for name in dict.fromkeys(names):
         sel = np.nonzero(names == name)[0]
         shape = tuple(shapes[sel[0]])
         width = int(np.prod(shape[1:])) if len(shape) > 1 else 1
         arr = np.zeros((shape[0], width))
-        for i in sel:
-            arr[rows[i]] = flat[starts[i]:starts[i] + lengths[i]]
+        arr[rows[sel]] = flat[starts[sel][:, None] + np.arange(width)]
         out[name] = arr.reshape(shape)
     return out

@@ -171,18 +171,3 @@ def score_deepfm(spark: SparkSession, data_dir: str, mode: str = "both") -> Data
         params["w"][r["feature_index"], 0] = r["w"]
         params["V"][r["feature_index"]] = r["v"]
     return predict(samples, model, params, keep=("split",))
-
-
-def score_din(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickspark.plans.training import score_din as run
-    return run(spark, data_dir)
-
-
-def score_din_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickspark.plans.training import score_din_wide as run
-    return run(spark, data_dir)
-
-
-def score_wide_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clickspark.plans.training import score_wide_deep as run
-    return run(spark, data_dir)

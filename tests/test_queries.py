@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickspark.plans import columns, evaluation, features, io, samples, scoring
+from clickspark.plans import analysis, columns, evaluation, features, io, samples, scoring
 from clickspark.streaming import encode
 
 from .conftest import duck_rows, rows_of
@@ -68,6 +68,7 @@ CASES = [
     (evaluation.select_best_epoch, evaluation.SELECT_BEST_EPOCH_SQL),
     (scoring.fm_first_order, scoring.FM_FIRST_ORDER_SQL),
     (scoring.fm_second_order, scoring.FM_SECOND_ORDER_SQL),
+    (analysis.history_hit_rate, analysis.HISTORY_HIT_RATE_SQL),
 ]
 
 
