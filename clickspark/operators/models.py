@@ -179,6 +179,7 @@ class GatedDin(Model):
     hidden: tuple = (128, 80, 40)
     wide_sizes: tuple = (7, 3, 100)
     wdl_only: bool = False
+    emb_std: float = 0.05
     seed: int = 5
 
     def __post_init__(self):
@@ -191,7 +192,7 @@ class GatedDin(Model):
             nn.init_embedding(p, f"side.{f}", self.side_sizes[f], self.dim, rng)
         for h in HISTORY_COLUMNS:
             rows = (self.item_buckets if "items" in h else self.cate_buckets) + 1
-            nn.init_embedding(p, f"seq.{h}", rows, self.dim, rng)
+            nn.init_embedding(p, f"seq.{h}", rows, self.dim, rng, std=self.emb_std)
             nn.init_mlp(p, f"gate.{h}", 4 * self.dim, [*self.gate, 1], rng)
         n_in = len(SIDE_FIELDS) * self.dim + (0 if self.wdl_only else len(HISTORY_COLUMNS) * 2 * self.dim)
         nn.init_mlp(p, "top", n_in, list(self.hidden), rng)
@@ -238,6 +239,7 @@ class SoftmaxDin(Model):
     side_dim: int = 8
     attention: tuple = (80, 40, 1)
     hidden: tuple = (80, 40, 1)
+    emb_std: float = 0.05
     seed: int = 9
 
     def __post_init__(self):
@@ -246,8 +248,8 @@ class SoftmaxDin(Model):
     def init_params(self) -> dict:
         rng = np.random.default_rng(self.seed)
         p: dict = {}
-        nn.init_embedding(p, "emb.item", self.item_buckets + 1, self.half, rng)
-        nn.init_embedding(p, "emb.cate", self.cate_buckets + 1, self.half, rng)
+        nn.init_embedding(p, "emb.item", self.item_buckets + 1, self.half, rng, std=self.emb_std)
+        nn.init_embedding(p, "emb.cate", self.cate_buckets + 1, self.half, rng, std=self.emb_std)
         p["bias.item"] = np.zeros((self.item_buckets + 1, 1))
         for f in SIDE_FIELDS:
             nn.init_embedding(p, f"side.{f}", self.side_sizes[f], self.side_dim, rng)
