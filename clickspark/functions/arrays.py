@@ -54,3 +54,26 @@ def onehot_by_index(col: Column | str, dim: int, begin_index: int = 0,
 
 def zeros(dim: int) -> Column:
     return F.array_repeat(F.lit(0.0), dim)
+
+
+def array_to_vector(col: Column | str) -> Column:
+    """array<double> to an MLlib dense vector."""
+    from pyspark.ml.functions import array_to_vector as to_vector
+
+    return to_vector(as_column(col))
+
+
+def vector_to_columns(df, col: str, names: Sequence[str], element_type: str = "double"):
+    """One named column per vector element (dense or sparse vectors)."""
+    from pyspark.ml.functions import vector_to_array
+
+    values = vector_to_array(F.col(col))
+    rest = [c for c in df.columns if c != col]
+    return df.select(*rest, *[F.get(values, i).cast(element_type).alias(n) for i, n in enumerate(names)])
+
+
+def assemble_vector(df, cols: Sequence[str], out: str = "features"):
+    """Columns to one vector in field order (MLlib's assembler; may yield sparse vectors)."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)

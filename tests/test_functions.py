@@ -154,3 +154,15 @@ def test_onehot_and_positions(spark):
     for bad in (4, -1):
         with pytest.raises(Exception):
             spark.createDataFrame([(bad,)], "i bigint").select(onehot_by_index("i", 4)).collect()
+
+
+def test_vector_round_trip(spark):
+    from clickspark.functions.arrays import array_to_vector, assemble_vector, vector_to_columns
+
+    df = spark.createDataFrame([(1, 0.0, 2.5, 0.0), (2, -999.0, 0.0, 1.0)], "k int, a double, b double, c double")
+    assembled = assemble_vector(df, ["a", "b", "c"], "v").select("k", "v")
+    back = vector_to_columns(assembled, "v", ["a", "b", "c"]).orderBy("k").collect()
+    assert [tuple(r) for r in back] == [(1, 0.0, 2.5, 0.0), (2, -999.0, 0.0, 1.0)]
+    packed = df.select("k", array_to_vector(pack_columns(["a", "b", "c"])).alias("v"))
+    again = vector_to_columns(packed, "v", ["a", "b", "c"]).orderBy("k").collect()
+    assert [tuple(r) for r in again] == [(1, 0.0, 2.5, 0.0), (2, -999.0, 0.0, 1.0)]
