@@ -17,20 +17,22 @@ from clickspark.plans.common import all_rows, table
 GROUP = ["model_version", "epoch"]
 
 
-def eval_rows(spark: SparkSession, data_dir: str, with_day: bool = False) -> DataFrame:
-    """``model_version, epoch, y, p`` (and ``day``) for every evaluable served score."""
+def eval_rows(spark: SparkSession, data_dir: str, with_day: bool = False,
+              extra: tuple[str, ...] = ()) -> DataFrame:
+    """``model_version, epoch, y, p`` (then ``day`` and ``extra`` impression columns)
+    for every evaluable served score."""
     scores = (table(spark, data_dir, "served_scores")
               .select("trace_id", "model_version", "epoch", "score")
               .repartition("trace_id")
               .dropDuplicates(["trace_id", "model_version", "epoch"])
               .where(F.col("score").isNotNull() & ~F.isnan("score")))
     label_cols = ["trace_id", "label", "ts"] if with_day else ["trace_id", "label"]
-    labels = all_rows(spark, data_dir, label_cols, fill=False)
+    labels = all_rows(spark, data_dir, [*label_cols, *extra], fill=False)
     joined = scores.join(labels, "trace_id")
     cols = [*GROUP, F.col("label").alias("y"), F.col("score").alias("p")]
     if with_day:
         cols.append(F.to_date("ts").alias("day"))
-    return joined.select(*cols)
+    return joined.select(*cols, *extra)
 
 
 def logloss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,51 @@ def auc_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(metrics.exact_auc(rows, groups), groups).select(*groups, "n", "positives", "auc")
 
 
+SEGMENTS = ("age_level", "gender")
+
+
+def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC per model, epoch and user segment (age level, gender), to find
+    the groups a model ranks badly.  A missing segment value is a segment of its own."""
+    rows = eval_rows(spark, data_dir, extra=SEGMENTS)
+    # the distributed running totals behind the exact AUC need non-NULL keys, so each
+    # segment column becomes a (missing, value) pair with the value filled in
+    types = dict(rows.dtypes)
+    fill = {s: (F.lit("") if types[s] == "string" else F.lit(0).cast(types[s])) for s in SEGMENTS}
+    keys = [k for s in SEGMENTS for k in (f"{s}_missing", f"{s}_key")]
+    keyed = rows.select(*GROUP, "y", "p", *[c for s in SEGMENTS for c in (
+        F.col(s).isNull().alias(f"{s}_missing"), F.coalesce(F.col(s), fill[s]).alias(f"{s}_key"))])
+    groups = [*GROUP, *keys]
+    counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
+                                        F.sum(F.col("y").cast("bigint")).alias("positives"))
+    joined = counts.join(metrics.exact_auc(keyed, groups), groups)
+    return joined.select(*GROUP, *[F.when(~F.col(f"{s}_missing"), F.col(f"{s}_key")).alias(s) for s in SEGMENTS],
+                         "n", "positives", "auc")
+
+
+def calibration_by_bucket(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+    """Mean score against observed click rate in score deciles, per model and epoch.
+
+    A score's bucket is ``floor(buckets * below / n) + 1`` with ``below`` the rows of
+    its group scored strictly lower, so tied scores share a bucket and buckets follow
+    score order.  Rows are first combined per distinct score and the counts below come
+    from distributed running totals; no task holds a whole group.
+    """
+    counts = metrics.score_counts(eval_rows(spark, data_dir), GROUP)
+    totals = counts.groupBy(*GROUP).agg(F.sum(F.col("pos") + F.col("neg")).alias("_total"))
+    below = F.col("pos_before") + F.col("neg_before")
+    bucket = (F.floor(F.lit(buckets) * below / F.col("_total")) + 1).cast("int")
+    rows = F.col("pos") + F.col("neg")
+    agg = counts.join(totals, GROUP).groupBy(*GROUP, bucket.alias("bucket")).agg(
+        F.sum(rows).alias("n"), F.sum("pos").alias("positives"),
+        F.min("score").alias("score_min"), F.max("score").alias("score_max"),
+        F.sum(F.col("score") * rows).alias("_score_sum"))
+    mean = F.col("_score_sum") / F.col("n")
+    rate = F.col("positives") / F.col("n")
+    return agg.select(*GROUP, "bucket", "n", "positives", "score_min", "score_max",
+                      mean.alias("mean_score"), rate.alias("click_rate"), (mean - rate).alias("gap"))
+
+
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     per_epoch = metrics.exact_auc(eval_rows(spark, data_dir), GROUP)
     best = metrics.best_by(per_epoch, ["model_version"], "epoch", "auc")
@@ -196,3 +243,28 @@ SELECT model_version, CASE WHEN auc IS NULL THEN NULL ELSE epoch END AS best_epo
        CAST(n_epochs AS BIGINT) AS n_epochs
 FROM ranked WHERE rn = 1
 """
+
+SEGMENT_ROWS_SQL = """
+SELECT sc.model_version, sc.epoch, lab.label AS y, sc.score AS p, lab.age_level, lab.gender
+FROM (SELECT DISTINCT ON (trace_id, model_version, epoch) trace_id, model_version, epoch, score FROM served_scores) sc
+JOIN (SELECT DISTINCT ON (trace_id) trace_id, label, age_level, gender FROM impression_log) lab USING (trace_id)
+WHERE sc.score IS NOT NULL AND NOT isnan(sc.score)
+"""
+
+AUC_BY_SEGMENT_SQL = f"""
+WITH e AS ({SEGMENT_ROWS_SQL}), {_areas_sql("model_version, epoch, age_level, gender")},
+n AS (SELECT model_version, epoch, age_level, gender, count(*) AS n, sum(y) AS positives FROM e GROUP BY ALL)
+SELECT n.model_version, n.epoch, n.age_level, n.gender, n.n, CAST(n.positives AS BIGINT) AS positives, a.auc
+FROM n JOIN a ON n.model_version = a.model_version AND n.epoch = a.epoch
+  AND n.age_level IS NOT DISTINCT FROM a.age_level AND n.gender IS NOT DISTINCT FROM a.gender
+"""
+
+CALIBRATION_BY_BUCKET_SQL = f"""
+WITH e AS ({EVAL_ROWS_SQL}),
+r AS (SELECT *, rank() OVER (PARTITION BY model_version, epoch ORDER BY p) - 1 AS below,
+             count(*) OVER (PARTITION BY model_version, epoch) AS total FROM e),
+b AS (SELECT model_version, epoch, CAST(floor(10 * below / total) + 1 AS INTEGER) AS bucket, y, p FROM r)
+SELECT model_version, epoch, bucket, count(*) AS n, CAST(sum(y) AS BIGINT) AS positives,
+  min(p) AS score_min, max(p) AS score_max, avg(p) AS mean_score, avg(y) AS click_rate, avg(p) - avg(y) AS gap
+FROM b GROUP BY model_version, epoch, bucket
+"""

@@ -66,6 +66,8 @@ CASES = [
     (evaluation.eval_report, evaluation.EVAL_REPORT_SQL),
     (evaluation.auc_by_day, evaluation.AUC_BY_DAY_SQL),
     (evaluation.select_best_epoch, evaluation.SELECT_BEST_EPOCH_SQL),
+    (evaluation.auc_by_segment, evaluation.AUC_BY_SEGMENT_SQL),
+    (evaluation.calibration_by_bucket, evaluation.CALIBRATION_BY_BUCKET_SQL),
     (scoring.fm_first_order, scoring.FM_FIRST_ORDER_SQL),
     (scoring.fm_second_order, scoring.FM_SECOND_ORDER_SQL),
     (analysis.history_hit_rate, analysis.HISTORY_HIT_RATE_SQL),
