@@ -6,8 +6,9 @@ order does not depend on where a row lives) in mini-batches of
 ``batch_size / tasks`` rows and updates a local copy with the configured
 optimizer.  Each task emits its parameter change weighted by how many rows
 used each parameter row: all rows for dense layers, only the rows that looked
-an id up for embedding tables.  Spark sums those per (parameter, row) with a
-map-side partial aggregate, and the new value is the old one plus the
+an id up for embedding tables, one output row per first-axis row of a
+parameter.  Spark sums those per (parameter, row) with a map-side partial
+aggregate, and the new value is the old one plus the
 weighted mean change.  Samples never reach the driver; the model does, as in
 MLlib's own solvers.
 """
@@ -173,7 +174,10 @@ def _local_epoch(model: Model, shared, batch_rows: int, seed: int, epoch: int):
                 for r in rows:
                     out.append((name, int(r), float(uses[name][r]), (delta[r] * uses[name][r]).tolist()))
             elif n_rows:
-                out.append((name, -1, float(n_rows), (delta.ravel() * n_rows).tolist()))
+                # one row per first-axis slice, so no single reducer gets a whole layer per task
+                flat = delta.reshape(delta.shape[0], -1) * n_rows
+                for r in range(flat.shape[0]):
+                    out.append((name, r, float(n_rows), flat[r].tolist()))
         out.append(("__loss__", -1, float(n_rows), [loss_sum]))
         yield pd.DataFrame(out, columns=["param", "row", "weight", "values"])
     return run
@@ -218,10 +222,8 @@ def train_epoch(train: DataFrame, model: Model, params: dict, epoch: int, seed:
             if name == "__loss__":
                 losses.append(float(mean[0]))
                 weights.append(weight)
-            elif row < 0:
-                new[name] = new[name] + mean.reshape(new[name].shape)
             else:
-                new[name][row] += mean
+                new[name][row] += mean.reshape(new[name][row].shape)
         shared.unpersist()
         params = new
     loss = float(np.average(losses, weights=weights)) if weights else float("nan")
