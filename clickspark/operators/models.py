@@ -179,6 +179,7 @@ class GatedDin(Model):
     hidden: tuple = (128, 80, 40)
     wide_sizes: tuple = (7, 3, 100)
     wdl_only: bool = False
+    batch_norm: bool = True
     emb_std: float = 0.05
     seed: int = 5
 
@@ -193,9 +194,11 @@ class GatedDin(Model):
         for h in HISTORY_COLUMNS:
             rows = (self.item_buckets if "items" in h else self.cate_buckets) + 1
             nn.init_embedding(p, f"seq.{h}", rows, self.dim, rng, std=self.emb_std)
-            nn.init_mlp(p, f"gate.{h}", 4 * self.dim, [*self.gate, 1], rng)
+            nn.init_mlp(p, f"gate.{h}", 4 * self.dim, [*self.gate, 1], rng,
+                        norm_layers=len(self.gate) if self.batch_norm else 0)
         n_in = len(SIDE_FIELDS) * self.dim + (0 if self.wdl_only else len(HISTORY_COLUMNS) * 2 * self.dim)
-        nn.init_mlp(p, "top", n_in, list(self.hidden), rng)
+        nn.init_mlp(p, "top", n_in, list(self.hidden), rng,
+                    norm_layers=len(self.hidden) if self.batch_norm else 0)
         nn.init_dense(p, "out", self.hidden[-1], 1, rng)
         p["wide.w"] = np.zeros((sum(self.wide_sizes), 1))
         return p
@@ -203,7 +206,7 @@ class GatedDin(Model):
     def prepare(self, pdf: pd.DataFrame) -> dict:
         return _side_batch(pdf)
 
-    def block(self, nodes: dict, batch: dict, h: str) -> nn.Node:
+    def block(self, nodes: dict, batch: dict, h: str, rng=None) -> nn.Node:
         table = nodes[f"seq.{h}"]
         cand = batch["item"] if "items" in h else batch["cate"]
         ids = batch[h]
@@ -211,14 +214,14 @@ class GatedDin(Model):
         steps = nn.embed(table, ids)
         qt = repeat_steps(q, ids.shape[1])
         x = nn.concat([steps, nn.sub(steps, qt), qt, nn.mul(qt, steps)], axis=-1)
-        g = nn.sigmoid(run_mlp(nodes, x, f"gate.{h}", hidden="relu", last=None))
+        g = nn.sigmoid(run_mlp(nodes, x, f"gate.{h}", hidden="relu", last=None, rng=rng))
         g = nn.mul(g, nn.const((ids != 0)[..., None].astype(np.float64)))
         return nn.concat([nn.total(nn.mul(g, steps), axis=1), q], axis=-1)
 
     def forward(self, nodes: dict, batch: dict, rng) -> nn.Node:
         parts = [_side_embeddings(nodes, batch)]
         if not self.wdl_only:
-            parts += [self.block(nodes, batch, h) for h in HISTORY_COLUMNS]
+            parts += [self.block(nodes, batch, h, rng) for h in HISTORY_COLUMNS]
         top = run_mlp(nodes, nn.concat(parts, axis=-1), "top", hidden="relu", last="relu",
                       rate=self.dropout, rng=rng)
         top = nn.dropout(top, self.dropout, rng)

@@ -166,6 +166,39 @@ def dropout(a: Node, rate: float, rng: np.random.Generator | None) -> Node:
     return out
 
 
+def batch_norm(x: Node, gamma: Node, beta: Node, mean: Node, var: Node, training: bool,
+               momentum: float = 0.99, eps: float = 1e-3) -> Node:
+    """Normalise the last axis over all other axes.
+
+    In training the batch statistics are used and folded into the running
+    ``mean`` and ``var`` in place; when scoring the running values are used.
+    """
+    axes = tuple(range(x.v.ndim - 1))
+    if training:
+        mu, va = x.v.mean(axis=axes), x.v.var(axis=axes)
+        mean.v *= momentum
+        mean.v += (1.0 - momentum) * mu.reshape(mean.shape)
+        var.v *= momentum
+        var.v += (1.0 - momentum) * va.reshape(var.shape)
+    else:
+        mu, va = mean.v.reshape(-1), var.v.reshape(-1)
+    inv = 1.0 / np.sqrt(va + eps)
+    xhat = (x.v - mu) * inv
+    out = Node(xhat * gamma.v.reshape(-1) + beta.v.reshape(-1), (x, gamma, beta))
+
+    def back(g):
+        _acc(gamma, (g * xhat).sum(axis=axes).reshape(gamma.shape))
+        _acc(beta, g.sum(axis=axes).reshape(beta.shape))
+        dxhat = g * gamma.v.reshape(-1)
+        if training:
+            n = x.v.size // x.v.shape[-1]
+            _acc(x, inv / n * (n * dxhat - dxhat.sum(axis=axes) - xhat * (dxhat * xhat).sum(axis=axes)))
+        else:
+            _acc(x, dxhat * inv)
+    out.back = back
+    return out
+
+
 def bce_with_logits(logit: Node, y: np.ndarray) -> Node:
     """Mean binary cross-entropy of sigmoid(logit) against labels y."""
     x = logit.v.reshape(-1)
@@ -204,10 +237,16 @@ def dense(x: Node, params: dict, name: str) -> Node:
 
 def mlp(x: Node, params: dict, name: str, sizes, hidden="relu", last=None,
         rate: float = 0.0, rng=None) -> Node:
+    """Dense layers; a layer with ``.gamma`` parameters is batch-normalised before
+    its activation (batch statistics when ``rng`` is given, i.e. in training)."""
     act = {"relu": relu, "sigmoid": sigmoid, None: lambda n: n}
     h = x
     for i in range(len(sizes)):
-        h = dense(h, params, f"{name}.{i}")
+        layer = f"{name}.{i}"
+        h = dense(h, params, layer)
+        if f"{layer}.gamma" in params:
+            h = batch_norm(h, params[f"{layer}.gamma"], params[f"{layer}.beta"], params[f"{layer}.mean"],
+                           params[f"{layer}.var"], training=rng is not None)
         h = act[hidden if i < len(sizes) - 1 else last](h)
         if i < len(sizes) - 1:
             h = dropout(h, rate, rng)
@@ -220,9 +259,16 @@ def init_dense(params: dict, name: str, n_in: int, n_out: int, rng: np.random.Ge
     params[f"{name}.b"] = np.zeros((1, n_out))
 
 
-def init_mlp(params: dict, name: str, n_in: int, sizes, rng: np.random.Generator) -> None:
+def init_mlp(params: dict, name: str, n_in: int, sizes, rng: np.random.Generator,
+             norm_layers: int = 0) -> None:
+    """Dense layers; the first ``norm_layers`` of them get batch normalisation."""
     for i, n_out in enumerate(sizes):
         init_dense(params, f"{name}.{i}", n_in, n_out, rng)
+        if i < norm_layers:
+            params[f"{name}.{i}.gamma"] = np.ones((1, n_out))
+            params[f"{name}.{i}.beta"] = np.zeros((1, n_out))
+            params[f"{name}.{i}.mean"] = np.zeros((1, n_out))
+            params[f"{name}.{i}.var"] = np.ones((1, n_out))
         n_in = n_out
 
 

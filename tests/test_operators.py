@@ -130,3 +130,39 @@ def test_gradients_match_finite_differences():
     w[1, 2] += eps
     num = (loss_of({**p, "m.0.w": w}, emb)[0].v - loss.v) / eps
     assert nodes["m.0.w"].g[1, 2] == pytest.approx(num, rel=1e-3, abs=1e-6)
+
+
+@pytest.mark.parametrize("training", [True, False])
+def test_batch_norm_gradients_and_running_statistics(training):
+    rng = np.random.default_rng(4)
+    p = {}
+    nn.init_mlp(p, "m", 3, [4, 1], rng, norm_layers=1)
+    p["m.0.gamma"] = rng.uniform(0.5, 1.5, (1, 4))
+    p["m.0.var"] = rng.uniform(0.5, 2.0, (1, 4))
+    x = rng.normal(size=(2, 5, 3))
+    y = np.array([0.0, 1.0])
+    train_rng = np.random.default_rng(0) if training else None
+
+    def loss_of(params, inputs):
+        nodes = {k: nn.Node(v.copy()) for k, v in params.items()}
+        xs = nn.Node(inputs.copy())
+        h = nn.total(nn.mlp(xs, nodes, "m", [4, 1], hidden="relu", rng=train_rng), axis=1)
+        return nn.bce_with_logits(h, y), nodes, xs
+
+    loss, nodes, xs = loss_of(p, x)
+    nn.backward(loss)
+    eps = 1e-6
+    for idx in [(0, 0, 0), (1, 3, 2), (0, 4, 1)]:
+        bumped = x.copy()
+        bumped[idx] += eps
+        num = (loss_of(p, bumped)[0].v - loss.v) / eps
+        assert xs.g[idx] == pytest.approx(num, rel=1e-3, abs=1e-6)
+    for name, idx in [("m.0.gamma", (0, 2)), ("m.0.beta", (0, 1)), ("m.0.w", (1, 3))]:
+        bumped = p[name].copy()
+        bumped[idx] += eps
+        num = (loss_of({**p, name: bumped}, x)[0].v - loss.v) / eps
+        assert nodes[name].g[idx] == pytest.approx(num, rel=1e-3, abs=1e-6)
+    # running statistics move towards the batch only in training and take no gradient
+    assert nodes["m.0.mean"].g is None
+    moved = not np.allclose(nodes["m.0.mean"].v, p["m.0.mean"])
+    assert moved == training
