@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from clickspark.operators import metrics
 from clickspark.plans.common import all_rows, table
+from clickspark.session import work_dir
 
 GROUP = ["model_version", "epoch"]
 
 
 def eval_rows(spark: SparkSession, data_dir: str, with_day: bool = False,
-              extra: tuple[str, ...] = ()) -> DataFrame:
+              extra: tuple[str, ...] = (), reused: bool = False) -> DataFrame:
     """``model_version, epoch, y, p`` (then ``day`` and ``extra`` impression columns)
-    for every evaluable served score."""
+    for every evaluable served score.
+
+    With ``reused`` the rows are checkpointed to the shared folder, so reports that
+    read them more than once scan, de-duplicate and join the tables only once.
+    """
     scores = (table(spark, data_dir, "served_scores")
               .select("trace_id", "model_version", "epoch", "score")
               .repartition("trace_id")
@@ -32,7 +37,11 @@ def eval_rows(spark: SparkSession, data_dir: str, with_day: bool = False,
     cols = [*GROUP, F.col("label").alias("y"), F.col("score").alias("p")]
     if with_day:
         cols.append(F.to_date("ts").alias("day"))
-    return joined.select(*cols, *extra)
+    rows = joined.select(*cols, *extra)
+    if not reused:
+        return rows
+    work_dir(spark)
+    return rows.checkpoint()
 
 
 def logloss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_logloss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.ranking_logloss(eval_rows(spark, data_dir), GROUP)
+    return metrics.ranking_logloss(eval_rows(spark, data_dir, reused=True), GROUP)
 
 
 def false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +69,17 @@ def auc_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = eval_rows(spark, data_dir)
+    rows = eval_rows(spark, data_dir, reused=True)
     counts = metrics.basic_metrics(rows, GROUP).select(*GROUP, "n")
     return counts.join(metrics.exact_auc(rows, GROUP), GROUP).select(*GROUP, "n", "auc")
 
 
 def eval_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.eval_report(eval_rows(spark, data_dir), GROUP)
+    return metrics.eval_report(eval_rows(spark, data_dir, reused=True), GROUP)
 
 
 def auc_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = eval_rows(spark, data_dir, with_day=True)
+    rows = eval_rows(spark, data_dir, with_day=True, reused=True)
     groups = [*GROUP, "day"]
     counts = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
                                        F.sum(F.col("y").cast("bigint")).alias("positives"))
@@ -83,7 +92,7 @@ SEGMENTS = ("age_level", "gender")
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per model, epoch and user segment (age level, gender), to find
     the groups a model ranks badly.  A missing segment value is a segment of its own."""
-    rows = eval_rows(spark, data_dir, extra=SEGMENTS)
+    rows = eval_rows(spark, data_dir, extra=SEGMENTS, reused=True)
     # the distributed running totals behind the exact AUC need non-NULL keys, so each
     # segment column becomes a (missing, value) pair with the value filled in
     types = dict(rows.dtypes)
