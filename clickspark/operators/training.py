@@ -295,9 +295,8 @@ def write_params(spark, params: dict, epoch: int, path: str, max_rows: int = 50_
         pq.write_table(chunk.drop(["epoch"]), f"{folder}/{name}-{i:05d}.parquet", filesystem=fs)
 
 
-def load_params(df: DataFrame) -> dict:
-    """Parameters back from a ``params_table`` of one epoch."""
-    table = df.select("param", "row", "shape", "values").toArrow()
+def _params_from_arrow(table) -> dict:
+    """Parameter arrays from Arrow rows ``param, row, shape, values``."""
     names = np.asarray(table.column("param").to_pylist(), dtype=object)
     rows = table.column("row").to_numpy()
     values = table.column("values").combine_chunks()
@@ -315,6 +314,11 @@ def load_params(df: DataFrame) -> dict:
     return out
 
 
+def load_params(df: DataFrame) -> dict:
+    """Parameters back from a ``params_table`` of one epoch."""
+    return _params_from_arrow(df.select("param", "row", "shape", "values").toArrow())
+
+
 def read_params(path: str, epoch: int) -> dict:
     """Parameters of one exported epoch, read from ``path/epoch=<n>/`` without a Spark job."""
     import pyarrow.dataset as ds
@@ -322,19 +326,4 @@ def read_params(path: str, epoch: int) -> dict:
     from clickspark.sources.fs import filesystem_and_path
 
     fs, root = filesystem_and_path(path)
-    table = ds.dataset(f"{root}/epoch={epoch}", filesystem=fs, format="parquet").to_table()
-    names = np.asarray(table.column("param").to_pylist(), dtype=object)
-    rows = table.column("row").to_numpy()
-    values = table.column("values").combine_chunks()
-    flat = values.flatten().to_numpy(zero_copy_only=False)
-    starts = values.offsets.to_numpy()[:-1]
-    shapes = table.column("shape").to_pylist()
-    out: dict = {}
-    for name in dict.fromkeys(names):
-        sel = np.nonzero(names == name)[0]
-        shape = tuple(shapes[sel[0]])
-        width = int(np.prod(shape[1:])) if len(shape) > 1 else 1
-        arr = np.zeros((shape[0], width))
-        arr[rows[sel]] = flat[starts[sel][:, None] + np.arange(width)]
-        out[name] = arr.reshape(shape)
-    return out
+    return _params_from_arrow(ds.dataset(f"{root}/epoch={epoch}", filesystem=fs, format="parquet").to_table())
