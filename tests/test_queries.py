@@ -123,3 +123,21 @@ def test_odd_tables_run(spark):
         keys = [c for c in ("trace_id",) if c in df.columns]
         if keys and plan is not evaluation.eval_report:
             assert df.select(*keys).distinct().count() == df.count()
+
+
+def test_segment_report_keeps_missing_segments(spark):
+    import duckdb
+
+    from .conftest import PROJECT_TABLES
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    con = duckdb.connect()
+    for t in PROJECT_TABLES:
+        path = os.path.join(odd, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+    got = rows_of(evaluation.auc_by_segment(spark, odd))
+    assert got == duck_rows(con, evaluation.AUC_BY_SEGMENT_SQL)
+    assert any(r[2] is None or r[3] is None for r in got)
