@@ -71,6 +71,7 @@ CASES = [
     (scoring.fm_first_order, scoring.FM_FIRST_ORDER_SQL),
     (scoring.fm_second_order, scoring.FM_SECOND_ORDER_SQL),
     (analysis.history_hit_rate, analysis.HISTORY_HIT_RATE_SQL),
+    (analysis.feature_drift_by_day, analysis.FEATURE_DRIFT_BY_DAY_SQL),
 ]
 
 
