@@ -6,7 +6,8 @@ is computed in blocks, and only where a pair can still reach the threshold:
 
 1. A document needs ``threshold`` of its own n-grams in common with a partner,
    so documents with too few n-grams that occur elsewhere are settled at once.
-2. Documents with equal n-gram sets become one row of the matrix.
+2. Documents with equal n-gram sets become one row of the matrix, and step 1 is
+   repeated for the rows.
 3. Two similar sets must share an n-gram among the rarest of each, as many as
    the size bound leaves.  Rows connected by such n-grams form a group; rows of
    different groups cannot be similar.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.components import connected_components
-from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes
+from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes, text_hashes
 from clickspark.llm.tables import materialize
 from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
 
@@ -72,11 +73,34 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
                 [batch.column(id_col), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(sets, pa.list_(pa.int64()))], ["id", "n", "set_id", "ngrams"])
 
-    repeated = repeated_hashes(docs, text_col, hashes_of, filter_bits)
+    repeated = repeated_hashes(docs, text_col, hashes_of, text_hashes(docs, text_col), filter_bits)
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         short_or_long, "id long, n long, set_id long, ngrams array<long>")
 
 
+def _shared_with_other_sets(sets: DataFrame, percent: int, filter_bits: int) -> DataFrame:
+    """The sets that can still have a partner once equal sets count as one."""
+    def hashes_of(ngrams: pa.Array) -> np.ndarray:
+        return ngrams.flatten().to_numpy().view(np.uint64)
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("ngrams")
+            seen = repeated.contains(hashes_of(lists))
+            bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            left = np.diff(np.concatenate([[0], np.cumsum(seen)])[bounds])
+            enough = 100 * left >= percent * batch.column("n").to_numpy()
+            values = lists.flatten().filter(pa.array(seen))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(left)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), batch.column("n"), pa.ListArray.from_arrays(offsets, values)],
+                ["set_id", "n", "ngrams"]).filter(pa.array(enough))
+
+    total = sets.agg(F.sum(F.size("ngrams"))).first()[0] or 0
+    repeated = repeated_hashes(sets, "ngrams", hashes_of, total, filter_bits, blocks=lambda batches, _: batches)
+    return sets.mapInArrow(narrow, "set_id long, n long, ngrams array<long>")
+
+
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Group of every set that shares one of its rarest n-grams with another set."""
     postings = sets.select("set_id", "n", F.explode("ngrams").alias("ngram"))
@@ -219,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     documents = materialize(ngram_sets(docs, id_col, text_col, size, percent, filter_bits), "ngram-sets")
     sets = (documents.where("ngrams is not null").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams")))
-    sets = materialize(sets, "distinct-sets")
+    sets = materialize(_shared_with_other_sets(materialize(sets, "distinct-sets"), percent, filter_bits), "shared-sets")
     found = materialize(_tiles(sets, _candidate_groups(sets, percent)).groupBy("tile")
                         .applyInArrow(_multiply(percent), "set_id long, root long, links long"), "links")
     components = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))

@@ -40,41 +40,50 @@ class RepeatedHashes:
         return (self._map.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def repeated_hashes(docs: DataFrame, text_col: str, hashes_of: Callable[[pa.Array], np.ndarray],
-                    filter_bits: int = FILTER_BITS) -> RepeatedHashes:
-    """Find the hashes that ``hashes_of`` returns at least twice over all texts.
-
-    The hash range is cut into slices whose number follows the text size, so a
-    task holds a bounded part.  Each block of texts sends a hash at most twice,
-    so a hash that every document has adds little to its slice.
+def text_hashes(docs: DataFrame, text_col: str) -> int:
+    """About how many words, and so word windows, the texts have."""
+    return (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // 6
+
+
+def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray], total: int,
+                    filter_bits: int = FILTER_BITS,
+                    blocks: Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]] = text_blocks,
+                    ) -> RepeatedHashes:
+    """Find the hashes that ``hashes_of`` returns at least twice over all values of ``column``.
+
+    The hash range is cut into slices whose number follows the ``total`` of
+    hashes, so a task holds a bounded part.  Each block of rows sends a hash at
+    most twice, so a hash that every document has adds little to its slice.
+    Inside a slice 32 bits tell two hashes apart; at its size one in 2,000 unique
+    hashes passes for repeated.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    slice_bits = min(filter_bits - 3, max(4, math.ceil(math.log2(1 + size / 6 / HASHES_PER_SLICE))))
+    slice_bits = min(filter_bits - 3, max(4, math.ceil(math.log2(1 + total / HASHES_PER_SLICE))))
     edges = np.arange(1, 2 ** slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)
     cells = 2 ** (filter_bits - slice_bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text_col):
-            hashes = np.sort(hashes_of(block.column(text_col)))
+        for block in blocks(batches, column):
+            hashes = np.sort(hashes_of(block.column(column)))
             if len(hashes) > 2:
                 hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])]
-            parts = np.split(hashes, np.searchsorted(hashes, edges))
+            short = (hashes >> np.uint64(32 - slice_bits)).astype(np.uint32)
+            parts = np.split(short, np.searchsorted(hashes, edges))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
                 ["slice", "hashes"])
 
     def mark(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        hashes = np.sort(np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64))
+        hashes = np.sort(np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint32))
         again = hashes[1:][hashes[1:] == hashes[:-1]]
         marks = np.zeros(cells, dtype=bool)
-        marks[(again >> np.uint64(64 - filter_bits)) & np.uint64(cells - 1)] = True
+        marks[again >> np.uint32(32 + slice_bits - filter_bits)] = True
         return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()),
                          "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
 
-    slices = (docs.select(text_col).mapInArrow(send, "slice int, hashes binary")
+    slices = (rows.select(column).mapInArrow(send, "slice int, hashes binary")
               .groupBy("slice").applyInArrow(mark, "slice int, marks binary"))
     bit_map = np.zeros(2 ** (filter_bits - 3), np.uint8)
     # One row per slice; together they are exactly as large as the bit map.
     for row in slices.collect():
         bit_map[row["slice"] * cells // 8:(row["slice"] + 1) * cells // 8] = np.frombuffer(row["marks"], np.uint8)
-    return RepeatedHashes(docs.sparkSession, bit_map, filter_bits, slice_bits)
+    return RepeatedHashes(rows.sparkSession, bit_map, filter_bits, slice_bits)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes
+from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes, text_hashes
 from clickspark.llm.words import TextBlock, text_blocks, window_hashes
 
 #: A perfect difference set: each residue modulo 31 but zero is one difference of its members.
@@ -80,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def id_values(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
-    repeated = repeated_hashes(docs, text_col, anchors, filter_bits)
+    repeated = repeated_hashes(docs, text_col, anchors, text_hashes(docs, text_col), filter_bits)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     edges = np.arange(1, 2 ** repeated.slice_bits, dtype=np.uint64) << np.uint64(64 - repeated.slice_bits)
 
