@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.components import connected_components
-from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes, text_hashes
+from clickspark.llm.repeated_hashes import repeated_hashes, text_hashes
 from clickspark.llm.tables import materialize
 from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
 
@@ -43,8 +43,7 @@ def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
 
-def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int,
-               filter_bits: int) -> DataFrame:
+def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Per document: n-gram count, a hash of the set, and the set's repeated n-grams.
 
     ``ngrams`` is null where too few of them repeat for any partner.
@@ -73,12 +72,12 @@ def ngram_sets(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
                 [batch.column(id_col), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(sets, pa.list_(pa.int64()))], ["id", "n", "set_id", "ngrams"])
 
-    repeated = repeated_hashes(docs, text_col, hashes_of, text_hashes(docs, text_col), filter_bits)
+    repeated = repeated_hashes(docs, text_col, hashes_of, text_hashes(docs, text_col))
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         short_or_long, "id long, n long, set_id long, ngrams array<long>")
 
 
-def _shared_with_other_sets(sets: DataFrame, percent: int, filter_bits: int) -> DataFrame:
+def _shared_with_other_sets(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that can still have a partner once equal sets count as one."""
     def hashes_of(ngrams: pa.Array) -> np.ndarray:
         return ngrams.flatten().to_numpy().view(np.uint64)
@@ -97,7 +96,7 @@ def _shared_with_other_sets(sets: DataFrame, percent: int, filter_bits: int) ->
                 ["set_id", "n", "ngrams"]).filter(pa.array(enough))
 
     total = sets.agg(F.sum(F.size("ngrams"))).first()[0] or 0
-    repeated = repeated_hashes(sets, "ngrams", hashes_of, total, filter_bits, blocks=lambda batches, _: batches)
+    repeated = repeated_hashes(sets, "ngrams", hashes_of, total, blocks=lambda batches, _: batches)
     return sets.mapInArrow(narrow, "set_id long, n long, ngrams array<long>")
 
 
@@ -225,7 +224,7 @@ def _multiply(percent: int):
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                          percent: int = 75, filter_bits: int = FILTER_BITS) -> DataFrame:
+                          percent: int = 75) -> DataFrame:
     """Components of the documents linked by n-gram Jaccard similarity.
 
     Two documents link when ``100 * |shared n-grams| >= percent * |all their
@@ -240,10 +239,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     if not 72 <= percent <= 100:
         raise ValueError("percent must be between 72 and 100")
-    documents = materialize(ngram_sets(docs, id_col, text_col, size, percent, filter_bits), "ngram-sets")
+    documents = materialize(ngram_sets(docs, id_col, text_col, size, percent), "ngram-sets")
     sets = (documents.where("ngrams is not null").groupBy("set_id")
             .agg(F.first("n").alias("n"), F.first("ngrams").alias("ngrams")))
-    sets = materialize(_shared_with_other_sets(materialize(sets, "distinct-sets"), percent, filter_bits), "shared-sets")
+    sets = materialize(_shared_with_other_sets(materialize(sets, "distinct-sets"), percent), "shared-sets")
     found = materialize(_tiles(sets, _candidate_groups(sets, percent)).groupBy("tile")
                         .applyInArrow(_multiply(percent), "set_id long, root long, links long"), "links")
     components = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))

@@ -3,8 +3,9 @@
 Most word windows of a corpus occur once.  Operators that look for shared text
 first learn which hashes repeat, and then work on those only.  The filter is a
 bit map of fixed size: it never misses a repeated hash, and takes a unique one
-for repeated with a probability of about (repeated hashes) / 2**filter_bits.
-Callers stay exact, so a crowded filter costs time and changes no result.
+for repeated with a probability of (repeated hashes) / (cells).  The cells follow
+the size of the corpus up to ``MOST_BITS``.  Callers stay exact, so a filter that
+is crowded beyond that costs time and changes no result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickspark.llm.words import text_blocks
 
-FILTER_BITS = 28
+MOST_BITS = 28
 HASHES_PER_SLICE = 2_000_000
 
 
@@ -46,7 +47,7 @@ def text_hashes(docs: DataFrame, text_col: str) -> int:
 
 
 def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray], total: int,
-                    filter_bits: int = FILTER_BITS,
+                    cells_per_hash: int = 2,
                     blocks: Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]] = text_blocks,
                     ) -> RepeatedHashes:
     """Find the hashes that ``hashes_of`` returns at least twice over all values of ``column``.
@@ -57,6 +58,7 @@ def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array]
     Inside a slice 32 bits tell two hashes apart; at its size one in 2,000 unique
     hashes passes for repeated.
     """
+    filter_bits = min(MOST_BITS, max(16, math.ceil(math.log2(1 + cells_per_hash * total))))
     slice_bits = min(filter_bits - 3, max(4, math.ceil(math.log2(1 + total / HASHES_PER_SLICE))))
     edges = np.arange(1, 2 ** slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)
     cells = 2 ** (filter_bits - slice_bits)

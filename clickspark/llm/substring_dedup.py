@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.llm.repeated_hashes import FILTER_BITS, repeated_hashes, text_hashes
-from clickspark.llm.words import TextBlock, text_blocks, window_hashes
+from clickspark.llm.repeated_hashes import repeated_hashes, text_hashes
+from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
 
 #: A perfect difference set: each residue modulo 31 but zero is one difference of its members.
 PERIOD = 31
@@ -56,8 +56,11 @@ def _covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                             filter_bits: int = FILTER_BITS) -> DataFrame:
+def _pieces(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([v.tobytes() for v in np.split(values, starts[1:])], pa.binary())
+
+
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Drop every word that lies in a ``length``-word window of a document with a smaller id.
 
     Windows are judged on the input texts, so a passage stays whole in the
@@ -80,9 +83,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def id_values(batch: pa.RecordBatch) -> np.ndarray:
         return batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
-    repeated = repeated_hashes(docs, text_col, anchors, text_hashes(docs, text_col), filter_bits)
+    repeated = repeated_hashes(docs, text_col, anchors, text_hashes(docs, text_col) * len(COVER) // PERIOD, cells_per_hash=8)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    edges = np.arange(1, 2 ** repeated.slice_bits, dtype=np.uint64) << np.uint64(64 - repeated.slice_bits)
+    # There can be five times as many windows as anchors, so they get more slices.
+    slice_bits = repeated.slice_bits + 2
+    edges = np.arange(1, 2 ** slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -111,10 +116,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         hashes, owners = hashes[order], owners[order]
         first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         hashes, owners = hashes[first], owners[first]
+        # Sent on in one piece for each group of owners.
+        group = (mix(owners) >> np.uint64(64 - slice_bits)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        groups, starts = np.unique(group[order], return_index=True)
+        return pa.table({"owners_group": groups, "owners": _pieces(owners[order], starts),
+                         "hashes": _pieces(hashes[order], starts)})
+
+    def by_owner(table: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
+        owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
         order = np.argsort(owners, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        ids, starts = np.unique(owners, return_index=True)
-        return pa.table({"id": ids, "own": pa.array([h.tobytes() for h in np.split(hashes, starts[1:])], pa.binary())})
+        ids, starts = np.unique(owners[order], return_index=True)
+        return pa.table({"id": ids, "own": _pieces(hashes[order], starts)})
 
     def texts_to_edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -136,7 +150,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             bounds = np.searchsorted(starts, block.first_word)
             for d in np.flatnonzero(edit):
                 at = starts[bounds[d]:bounds[d + 1]]
-                own = np.frombuffer(b"".join(owned[int(d)].as_py() or []), np.uint64)
+                own = np.frombuffer(owned[int(d)].as_py() or b"", np.uint64)
                 at = at[~np.isin(windows[at], own)]
                 first, last = block.first_word[d], block.first_word[d + 1]
                 keep[first:last] = ~_covered(last - first, at - first, length)
@@ -150,10 +164,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                  pa.array(removed, pa.int64())], [id_col, "text", "n_words", "n_removed"])
 
     own = (docs.mapInArrow(send_windows, "slice int, hashes binary, owners binary")
-           .groupBy("slice").applyInArrow(first_owners, "id long, own binary")
-           .groupBy("id").agg(F.collect_list("own").alias("own")))
+           .groupBy("slice").applyInArrow(first_owners, "owners_group int, owners binary, hashes binary")
+           .groupBy("owners_group").applyInArrow(by_owner, "id long, own binary"))
     rows = docs.mapInArrow(texts_to_edit, "id long, doc long, text string, edit boolean")
     result = f"`{id_col}` long, text string, n_words long, n_removed long"
-    untouched = rows.where("not edit").withColumn("own", F.lit(None).cast("array<binary>"))
+    untouched = rows.where("not edit").withColumn("own", F.lit(None).cast("binary"))
     edited = rows.where("edit").join(own, "id", "left")
     return untouched.unionByName(edited).mapInArrow(drop_windows, result)
