@@ -19,3 +19,11 @@ def value_text(col: Column | str, null_text: str | None = None) -> Column:
     if null_text is None:
         return text
     return F.coalesce(text, F.lit(null_text))
+
+
+def decimal_number(text: Column) -> Column:
+    """A decimal number such as ``-1.5`` or ``2e-3`` as a double; NULL for any other text.
+
+    A plain cast would also take type suffixes (``1d``) and hexadecimal forms.
+    """
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))

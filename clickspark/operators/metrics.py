@@ -67,11 +67,16 @@ def ranking_logloss(df: DataFrame, groups: Sequence[str], y: str = "y", p: str =
     return both.select(*groups, "n", ((F.lit(1.0) + r) * F.col("logloss")).alias("ranking_logloss"))
 
 
-def score_counts(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p") -> DataFrame:
-    """Positives and negatives per group and distinct score, with the counts below each score."""
+def score_counts(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p",
+                 weight: str | None = None) -> DataFrame:
+    """Positives and negatives per group and distinct score, with those below each score.
+
+    With ``weight``, rows count by that column.
+    """
     yc = F.col(y).cast("bigint")
+    each = F.lit(1) if weight is None else F.col(weight).cast("double")
     per = df.groupBy(*groups, F.col(p).alias("score")).agg(
-        F.sum(yc).alias("pos"), F.sum(F.lit(1) - yc).alias("neg"))
+        F.sum(yc * each).alias("pos"), F.sum((F.lit(1) - yc) * each).alias("neg"))
     return running_totals(per, groups, ["score"], ["pos", "neg"])
 
 
@@ -91,8 +96,9 @@ def exact_areas(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return agg.select(*groups, auc.alias("auc"), ap.alias("pr_auc"))
 
 
-def exact_auc(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p") -> DataFrame:
-    return exact_areas(score_counts(df, groups, y, p), groups).select(*groups, "auc")
+def exact_auc(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p",
+              weight: str | None = None) -> DataFrame:
+    return exact_areas(score_counts(df, groups, y, p, weight), groups).select(*groups, "auc")
 
 
 def grid_bin(p: Column, steps: int = 999) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.operators.joins import broadcast_if_small
 from clickspark.session import work_dir
 
 _PART = "_part"
@@ -87,7 +88,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     offsets = totals.select(_PART, *keys, *[
         F.coalesce(F.sum(v).over(earlier), F.lit(0)).cast(df.schema[v].dataType).alias(f"{v}__offset")
         for v in values])
-    joined = local.join(offsets, [_PART, *keys])
+    # A few rows per task; shipping them leaves the numbered rows where they are.
+    joined = local.join(broadcast_if_small(offsets), [_PART, *keys])
     return joined.select(*df.columns, *[
         (F.col(f"{v}__local") + F.col(f"{v}__offset")).cast(df.schema[v].dataType).alias(f"{v}{suffix}")
         for v in values])

@@ -141,7 +141,8 @@ def exact_quantile_splits(df: DataFrame, features: Sequence[str],
     before, cnt, n = F.col("cnt_before"), F.col("cnt"), F.col("n")
     first_i = F.floor(before * buckets / n) + 1
     last_i = F.least(F.floor((before + cnt) * buckets / n), F.lit(buckets - 1))
-    edges = (ranked.join(totals, "feature")
+    # One row per feature, so every task can hold the totals.
+    edges = (ranked.join(F.broadcast(totals), "feature")
                    .where(first_i <= last_i)
                    .groupBy("feature")
                    .agg(F.array_sort(F.collect_set("value")).alias("edges")))

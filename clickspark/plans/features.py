@@ -17,7 +17,7 @@ from clickspark.operators import encoders, stats
 from clickspark.plans.common import (DISTINCT_SQL, FILLED_SQL, SPLIT_SQL, TRAIN_SQL, all_rows,
                                      fresh_dir, impressions, samples, train_rows)
 from clickspark.sources.impressions import impression_scan as scan_impressions
-from clickspark.sources.state import StateStore, save_json_lists, save_json_rows
+from clickspark.sources.state import StateStore, save_json_lists, save_json_vocabulary
 from clickspark.plans.common import table_path
 from clickspark.spec import (CATEGORICAL, CONTINUOUS, NUMERIC_COLUMNS, QUANTILE_FEATURES,
                              SAMPLE_COLUMNS, SENTINEL, TEST_DATES, TRAIN_DATES)
@@ -245,11 +245,11 @@ FROM e GROUP BY feature
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training vocabulary of each categorical field, saved as JSON rows."""
+    """Training vocabulary of each categorical field, saved as JSON as well."""
     vocab = stats.vocabulary(train_rows(spark, data_dir, ["trace_id", "dt", *CATEGORICAL]), CATEGORICAL)
     store = StateStore(spark, fresh_dir(spark, "vocabulary"))
     saved = store.put("vocabulary", vocab)
-    save_json_rows(saved.orderBy("field", "pos"), store.path("vocabulary_json"))
+    save_json_vocabulary(saved, store.path("vocabulary_json"))
     return saved
 
 

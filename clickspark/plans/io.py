@@ -19,7 +19,7 @@ from clickspark.plans.samples import (DIN_COLUMNS, SCALED_FIELDS, TEST_DATES, TR
                                       run_wide_deep)
 from clickspark.sources.files import select_files
 from clickspark.sources.libsvm import count_records, parse_libsvm_lines
-from clickspark.sources.tfrecord import read_tfrecords, write_tfrecords
+from clickspark.sources.tfrecord import count_tfrecords, read_tfrecords, write_tfrecords
 from clickspark.sources.tsv import parse_tsv_lines, read_tsv
 
 SPLITS = ("train", "test")
@@ -129,8 +129,8 @@ def tfrecord_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfrecord_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of framed records in each written split folder."""
     out = _index_record_dirs(spark, data_dir)
-    counts = [read_tfrecords(spark, f"{out}/{s}", "trace_id string").agg(
-        F.lit(s).alias("split"), F.count(F.lit(1)).alias("n_records")) for s in SPLITS]
+    counts = [count_tfrecords(spark, f"{out}/{s}").agg(
+        F.lit(s).alias("split"), F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records")) for s in SPLITS]
     return counts[0].unionByName(counts[1])
 
 

@@ -29,7 +29,7 @@ from clickspark.plans.common import (SPLIT_SQL, TRAIN_SQL, fresh_dir, table, tab
 from clickspark.plans.features import FEATURE_INDEX_SQL, _vocab_sql
 from clickspark.session import prepare_session
 from clickspark.sources.impressions import distinct_impressions, read_impressions, split_samples
-from clickspark.sources.state import MissingState, StateStore, save_json_lists, save_json_rows
+from clickspark.sources.state import StateStore, save_json_lists, save_json_vocabulary
 from clickspark.sources.tfrecord import write_tfrecords
 from clickspark.sources.tsv import write_tsv
 from clickspark.spec import (AGE_LEVELS, CATEGORICAL, CONTINUOUS, DAY_OF_WEEK_BUCKETS, HISTORIES,
@@ -58,34 +58,39 @@ WIDE_DEEP_COLUMNS = ["trace_id", "split", "label", "age_level", "day_of_week", "
                      "city_tier_original", "amount", "coupon_rate", "city_tier"]
 
 
+WIDE_DEEP_TEXT = ["age_level", "day_of_week", "poi", "gender", "order_cnt", "cate_id"]
+
+
 def fit_scaler(train: DataFrame, features: Sequence[str] = CONTINUOUS) -> DataFrame:
     """``feature, stddev``: the scaler's divisors from training rows."""
     return stats.continuous_stats(train, features).select("feature", "stddev")
 
 
-def wide_deep_transform(rows: DataFrame, std: dict[str, float | None]) -> DataFrame:
-    scaled = [encoders.scaled(c, std.get(c)).cast("float").alias(c) for c in CONTINUOUS]
+def wide_deep_transform(rows: DataFrame, std: dict[str, float | None], categorical: Sequence[str] = WIDE_DEEP_TEXT,
+                        continuous: Sequence[str] = CONTINUOUS) -> DataFrame:
+    scaled = [encoders.scaled(c, std.get(c)).cast("float").alias(c) for c in continuous]
     return rows.select("trace_id", "split", F.col("label").cast("double").alias("label"),
-                       "age_level", "day_of_week", "poi", "gender", "order_cnt", "cate_id",
-                       *[F.col(c).alias(f"{c}_original") for c in CONTINUOUS], *scaled)
+                       *categorical, *[F.col(c).alias(f"{c}_original") for c in continuous], *scaled)
 
 
 def run_wide_deep(spark: SparkSession, rows: DataFrame, out_dir: str, train_run: bool,
-                  poi_catalog: DataFrame | None = None) -> DataFrame:
+                  poi_catalog: DataFrame | None = None, categorical: Sequence[str] = WIDE_DEEP_TEXT,
+                  continuous: Sequence[str] = CONTINUOUS) -> DataFrame:
     """One run of the wide & deep sample job over ``rows`` of a single split.
 
     The training run fits and saves the scaler and exports the poi vocabulary;
     the test run reloads the scaler.  Samples go to ``out_dir/<split>/``.
     """
     store = StateStore(spark, f"{out_dir}/state")
+    rows = rows.checkpoint()
     if train_run:
-        scaler = store.put("scaler", fit_scaler(rows))
+        scaler = store.put("scaler", fit_scaler(rows, continuous))
         if poi_catalog is not None:
             export_poi_vocabulary(spark, poi_catalog, f"{out_dir}/poi_vocabulary")
     else:
         scaler = store.get("scaler")
     std = {r["feature"]: r["stddev"] for r in scaler.collect()}
-    samples = wide_deep_transform(rows, std)
+    samples = wide_deep_transform(rows, std, categorical, continuous)
     split = "train" if train_run else "test"
     write_tsv(samples.drop("split"), f"{out_dir}/{split}")
     return samples
@@ -165,14 +170,15 @@ WIDE_DEEP_INPUTS_SQL = _wide_inputs_sql()
 SCALED_FIELDS = CATEGORICAL + CONTINUOUS
 
 
-def fit_scaled_state(spark: SparkSession, train: DataFrame, store: StateStore) -> None:
+def fit_scaled_state(spark: SparkSession, train: DataFrame, store: StateStore,
+                     categorical: Sequence[str] = CATEGORICAL, continuous: Sequence[str] = CONTINUOUS) -> None:
     """Fit and save deviations, vocabularies, the dictionary and the field order."""
-    store.put("scaler", fit_scaler(train))
-    vocab = store.put("vocabulary", stats.vocabulary(train, CATEGORICAL))
-    save_json_rows(vocab.orderBy("field", "pos"), store.path("vocabulary_json"))
-    dictionary = encoders.feature_dictionary(spark, vocab, SCALED_FIELDS, continuous=CONTINUOUS)
-    store.put("dictionary", dictionary)
-    store.put_text("field_order", ", ".join(SCALED_FIELDS))
+    fields = [*categorical, *continuous]
+    store.put("scaler", fit_scaler(train, continuous))
+    vocab = store.put("vocabulary", stats.vocabulary(train, categorical))
+    save_json_vocabulary(vocab, store.path("vocabulary_json"))
+    store.put("dictionary", encoders.feature_dictionary(spark, vocab, fields, continuous=continuous))
+    store.put_text("field_order", ", ".join(fields))
 
 
 def load_index_state(store: StateStore, fields: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -181,41 +187,43 @@ def load_index_state(store: StateStore, fields: Sequence[str]) -> tuple[DataFram
     if order != ", ".join(fields):
         raise ValueError(f"saved field order '{order}' differs from the requested fields "
                          f"'{', '.join(fields)}'")
-    dictionary = store.get("dictionary")
-    try:
-        std = {r["feature"]: r["stddev"] for r in store.get("scaler").collect()}
-    except MissingState:
-        std = {}
-    return dictionary, std
+    return store.get("dictionary"), {r["feature"]: r["stddev"] for r in store.get("scaler").collect()}
 
 
-def encode_scaled(rows: DataFrame, dictionary: DataFrame, std: dict) -> DataFrame:
-    values = {c: encoders.scaled(c, std.get(c)) for c in CONTINUOUS}
-    return encoders.index_value_encode(rows, dictionary, SCALED_FIELDS, values)
+def encode_scaled(rows: DataFrame, dictionary: DataFrame, std: dict, categorical: Sequence[str] = CATEGORICAL,
+                  continuous: Sequence[str] = CONTINUOUS) -> DataFrame:
+    values = {c: encoders.scaled(c, std.get(c)) for c in continuous}
+    return encoders.index_value_encode(rows, dictionary, [*categorical, *continuous], values)
 
 
 def write_index_records(df: DataFrame, path: str, shards: int = DEEPFM_SHARDS) -> None:
     write_tfrecords(df.select("trace_id", "feature_index", "feature_value", "label"), path, files=shards)
 
 
-def run_deepfm_scaled(spark: SparkSession, rows: DataFrame, out_dir: str, train_run: bool,
-                      write: bool = True) -> DataFrame:
-    """One run of the scaled index/value job over the rows of one split."""
+def run_deepfm_scaled(spark: SparkSession, rows: DataFrame, out_dir: str, train_run: bool, write: bool = True,
+                      categorical: Sequence[str] = CATEGORICAL,
+                      continuous: Sequence[str] = CONTINUOUS) -> DataFrame:
+    """One run of the scaled index/value job over the rows of one split.
+
+    The training run reads its rows three times, so they are de-duplicated once
+    and written to the shared folder first.
+    """
     store = StateStore(spark, f"{out_dir}/state")
     if train_run:
-        fit_scaled_state(spark, rows, store)
-    dictionary, std = load_index_state(store, SCALED_FIELDS)
-    encoded = encode_scaled(rows, dictionary, std).checkpoint()
+        rows = rows.checkpoint()
+        fit_scaled_state(spark, rows, store, categorical, continuous)
+    dictionary, std = load_index_state(store, [*categorical, *continuous])
+    encoded = encode_scaled(rows, dictionary, std, categorical, continuous).checkpoint()
     if write:
         write_index_records(encoded, f"{out_dir}/{'train' if train_run else 'test'}")
     return encoded
 
 
-def deepfm_samples_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def deepfm_samples_scaled(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Field-wise index/value samples with scaled continuous fields, both splits."""
     out = fresh_dir(spark, "deepfm_scaled")
-    train = run_deepfm_scaled(spark, _rows(spark, data_dir, TRAIN_DATES), out, True)
-    test = run_deepfm_scaled(spark, _rows(spark, data_dir, TEST_DATES), out, False)
+    train = run_deepfm_scaled(spark, _rows(spark, data_dir, TRAIN_DATES), out, True, write)
+    test = run_deepfm_scaled(spark, _rows(spark, data_dir, TEST_DATES), out, False, write)
     return train.unionByName(test).select("trace_id", "split", "feature_index", "feature_value", "label")
 
 
@@ -283,7 +291,7 @@ def fit_bucketed_state(spark: SparkSession, train: DataFrame, store: StateStore)
     save_json_lists(splits, "feature", "splits", store.path("splits_json"))
     edges = encoders.splits_map(splits)
     vocab = store.put("vocabulary", stats.vocabulary(train, CATEGORICAL))
-    save_json_rows(vocab.orderBy("field", "pos"), store.path("vocabulary_json"))
+    save_json_vocabulary(vocab, store.path("vocabulary_json"))
     bucket_fields = [f"bucket_{c}" for c in CONTINUOUS if c in edges]
     sizes = {f"bucket_{c}": len(edges[c]) - 1 for c in CONTINUOUS if c in edges}
     order = bucket_fields + CATEGORICAL
@@ -308,6 +316,7 @@ def run_deepfm_bucketed(spark: SparkSession, rows: DataFrame, out_dir: str, trai
                         write: bool = True) -> DataFrame:
     store = StateStore(spark, f"{out_dir}/state")
     if train_run:
+        rows = rows.checkpoint()
         fit_bucketed_state(spark, rows, store)
     order, edges, dictionary = load_bucketed_state(store)
     encoded = encode_bucketed(rows, order, edges, dictionary).checkpoint()
@@ -388,6 +397,7 @@ def run_din_samples(spark: SparkSession, rows: DataFrame, out_dir: str, train_ru
     """One run of the sequence sample job over the rows of one split."""
     store = StateStore(spark, f"{out_dir}/state")
     if train_run:
+        rows = rows.checkpoint()
         splits = store.put("quantile_splits", stats.approx_quantile_splits(rows, QUANTILE_FEATURES))
         save_json_lists(splits, "feature", "splits", store.path("quantile_splits_json"))
     edges = encoders.splits_map(store.get("quantile_splits"))

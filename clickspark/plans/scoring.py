@@ -35,12 +35,12 @@ VECTOR_DIM = 8
 # ------------------------------------------------------------------ FM terms
 
 def fm_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = fm_terms(deepfm_samples_scaled(spark, data_dir), table(spark, data_dir, "fm_weights"), FM_DIM)
+    terms = fm_terms(deepfm_samples_scaled(spark, data_dir, write=False), table(spark, data_dir, "fm_weights"), FM_DIM)
     return terms.select("trace_id", "first")
 
 
 def fm_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = fm_terms(deepfm_samples_scaled(spark, data_dir), table(spark, data_dir, "fm_weights"), FM_DIM)
+    terms = fm_terms(deepfm_samples_scaled(spark, data_dir, write=False), table(spark, data_dir, "fm_weights"), FM_DIM)
     return terms.select("trace_id", "second")
 
 

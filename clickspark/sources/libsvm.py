@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickspark.functions.text import decimal_number
+
 _WS_TRIM = r"^\s+|\s+$"
 
 
@@ -36,8 +38,8 @@ def parse_libsvm_lines(lines: DataFrame) -> DataFrame:
     pairs = F.transform(F.slice("tok", 2, 1 << 30), lambda x: F.split(x, ":", 2))
     t = t.select("path", "line_no", F.col("tok")[0].alias("label_text"), pairs.alias("pairs"))
     idx = F.transform("pairs", lambda p: F.get(p, 0).try_cast("bigint"))
-    val = F.transform("pairs", lambda p: F.get(p, 1).try_cast("double"))
-    parsed = t.select("path", "line_no", F.col("label_text").try_cast("double").alias("label"),
+    val = F.transform("pairs", lambda p: decimal_number(F.get(p, 1)))
+    parsed = t.select("path", "line_no", decimal_number(F.col("label_text")).alias("label"),
                       "pairs", idx.alias("idx"), val.alias("val"))
     where = F.concat(F.col("path"), F.lit(":"), F.col("line_no").cast("string"), F.lit(": "))
     no_colon = F.exists("pairs", lambda p: F.size(p) < 2)

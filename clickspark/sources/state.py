@@ -51,9 +51,17 @@ def save_json_lists(df: DataFrame, key: str, values: str, path: str) -> None:
       .coalesce(1).write.mode("overwrite").text(path)
 
 
-def save_json_rows(df: DataFrame, path: str) -> None:
-    """Rows as JSON lines, for state of any size (vocabularies, dictionaries)."""
-    df.write.mode("overwrite").json(path)
+def save_json_vocabulary(vocabulary: DataFrame, path: str, chunk: int = 10_000) -> None:
+    """``field, value, pos`` as JSON lines ``{field: [values...]}``, values in order.
+
+    A field with more than ``chunk`` values takes several lines, one after the
+    other, so no task holds a whole vocabulary.
+    """
+    lines = (vocabulary.groupBy("field", F.floor(F.col("pos") / chunk).alias("part"))
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("entries"))
+             .orderBy("field", "part")
+             .select(F.to_json(F.create_map("field", F.transform("entries", lambda e: e["value"]))).alias("value")))
+    lines.write.mode("overwrite").text(path)
 
 
 class StateStore:

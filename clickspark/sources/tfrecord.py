@@ -18,6 +18,7 @@ import json
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,37 @@ class CorruptRecord(ValueError):
     """A frame or record that does not fit the file format or the schema."""
 
 
+def read_records(stream, source: str, piece: int = 8 << 20) -> Iterator[bytes]:
+    """Records of an open file, read and checked in pieces of about ``piece`` bytes."""
+    rest = b""
+    while data := stream.read(piece):
+        data, whole = rest + data, 0
+        while whole + 12 <= len(data):
+            end = whole + 16 + struct.unpack_from("<Q", data, whole)[0]
+            if end > len(data):
+                break
+            whole = end
+        yield from unframe_records(data[:whole], source)
+        rest = data[whole:]
+    yield from unframe_records(rest, source)
+
+
+def count_frames(stream, source: str) -> int:
+    """Number of records, from their length headers alone."""
+    count = 0
+    while header := stream.read(12):
+        if len(header) < 12:
+            raise CorruptRecord(f"{source}: truncated frame header after record {count}")
+        left = struct.unpack_from("<Q", header)[0] + 4
+        while left:
+            skipped = len(stream.read(min(left, 8 << 20)))
+            if not skipped:
+                raise CorruptRecord(f"{source}: truncated record {count}")
+            left -= skipped
+        count += 1
+    return count
+
+
 def unframe_records(data: bytes, source: str) -> list[bytes]:
     """Split a file into records, verifying both checksums of every frame."""
     headers, payloads, head_crc, data_crc = [], [], [], []
@@ -325,7 +357,8 @@ class _FilePartition(InputPartition):
 
 
 class TFRecordReader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType, lengths: dict[str, int], root_is_local: str):
+    def __init__(self, path: str, schema: StructType, lengths: dict[str, int], count_only: bool):
+        self.count_only = count_only
         self.path = path
         self.schema = schema
         self.lengths = lengths
@@ -334,15 +367,19 @@ class TFRecordReader(DataSourceReader):
         return [_FilePartition(p) for p in _data_files(self.path)]
 
     def read(self, partition):
+        if partition is None:  # a folder without record files
+            return
         fs, _ = filesystem_and_path(self.path)
-        with fs.open_input_stream(partition.path) as f:
-            data = f.read()
-        for i, payload in enumerate(unframe_records(data, partition.path)):
-            try:
-                feats = decode_example(payload)
-            except (IndexError, CorruptRecord, UnicodeDecodeError) as exc:
-                raise CorruptRecord(f"{partition.path}: record {i} is not an Example: {exc}") from exc
-            yield _row_values(self.schema, feats, self.lengths, partition.path, i)
+        with fs.open_input_stream(partition.path, buffer_size=1 << 20) as f:
+            if self.count_only:
+                yield (count_frames(f, partition.path),)
+                return
+            for i, payload in enumerate(read_records(f, partition.path)):
+                try:
+                    feats = decode_example(payload)
+                except (IndexError, CorruptRecord, UnicodeDecodeError) as exc:
+                    raise CorruptRecord(f"{partition.path}: record {i} is not an Example: {exc}") from exc
+                yield _row_values(self.schema, feats, self.lengths, partition.path, i)
 
 
 class _Written(WriterCommitMessage):
@@ -371,23 +408,28 @@ class TFRecordWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        payloads = []
         names = self.schema.fieldNames()
-        for batch in iterator:
-            for row in batch.to_pylist():
-                payloads.append(encode_example(_row_features(self.schema, {n: row.get(n) for n in names})))
-        if not payloads:
+        batches = (b for b in iterator if b.num_rows)
+        first = next(batches, None)
+        if first is None:
             return _Written(None, None, 0)
         fs, root = filesystem_and_path(self.path)
         final = f"{root}/part-{part:05d}-{self.job}.tfrecord"
         temp = f"{root}/_temporary/{self.job}/{part:05d}-{attempt}"
         fs.create_dir(f"{root}/_temporary/{self.job}", recursive=True)
+        rows = 0
         with fs.open_output_stream(temp) as out:
-            out.write(frame_records(payloads))
-        return _Written(temp, final, len(payloads))
+            for batch in chain([first], batches):
+                for start in range(0, batch.num_rows, 1000):
+                    payloads = [encode_example(_row_features(self.schema, {n: row.get(n) for n in names}))
+                                for row in batch.slice(start, 1000).to_pylist()]
+                    out.write(frame_records(payloads))
+                    rows += len(payloads)
+        return _Written(temp, final, rows)
 
     def commit(self, messages) -> None:
         fs, root = filesystem_and_path(self.path)
+        fs.create_dir(f"{root}/_temporary/{self.job}", recursive=True)  # a split without rows made none
         for m in messages:
             if m is not None and m.temp:
                 fs.move(m.temp, m.final)
@@ -420,7 +462,7 @@ class TFRecordDataSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         lengths = json.loads(self.options.get("lengths", "{}"))
-        return TFRecordReader(self.options["path"], schema, lengths, "")
+        return TFRecordReader(self.options["path"], schema, lengths, self.options.get("countOnly") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> TFRecordWriter:
         return TFRecordWriter(self.options["path"], schema, overwrite)
@@ -447,6 +489,12 @@ def write_tfrecords(df, path: str, max_files: int | None = None, files: int | No
     df.write.format("tfrecord").mode("append").save(path)
 
 
+def count_tfrecords(spark, path: str):
+    """``n_records`` for every file, counted without decoding the records."""
+    register(spark)
+    return spark.read.schema("n_records bigint").format("tfrecord").option("countOnly", "true").load(path)
+
+
 def read_tfrecords(spark, path: str, schema: StructType | str, lengths: dict[str, int] | None = None):
     register(spark)
     reader = spark.read.schema(schema).format("tfrecord")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.functions.text import decimal_number
+
 _COMMON = dict(sep="\t", header=True, quote='"', escape='"',
                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="")
 _WRITE = dict(_COMMON, emptyValue='""', lineSep="\n")
@@ -58,8 +60,8 @@ def parse_tsv_lines(lines: DataFrame, columns: Sequence[str], numeric: Sequence[
     for i, name in enumerate(columns):
         raw = F.get(F.col("f"), i)
         if name in numeric:
-            value = F.when(raw == "", F.lit(0.0)).otherwise(F.expr(f"try_cast(get(f, {i}) as double)"))
-            bad_number = bad_number | ((raw != "") & F.expr(f"try_cast(get(f, {i}) as double)").isNull())
+            value = F.when(raw == "", F.lit(0.0)).otherwise(decimal_number(raw))
+            bad_number = bad_number | ((raw != "") & decimal_number(raw).isNull())
             exprs.append(value.alias(name))
         else:
             exprs.append(F.when(raw == "", F.lit("0")).otherwise(raw).alias(name))
