@@ -116,7 +116,7 @@ class ToxicityChain:
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], id_col: str = "doc_id",
-              text_col: str = "text", max_rows: int = 12_000, folds: int = 3) -> ToxicityChain:
+              text_col: str = "text", max_rows: int = 6_000, folds: int = 3) -> ToxicityChain:
     """Train one model per category, in the order of ``categories``.
 
     ``categories`` maps a name to a SQL condition on ``labels``.  Trains on at most
