@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.operators.joins import broadcast_if_small
 from clickspark.operators.ranking import running_totals
+from clickspark.session import work_dir
 
 EPS = 1e-7
 
@@ -32,6 +34,15 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def _per_group(df: DataFrame) -> DataFrame:
+    """Totals per group, computed once and shipped to the rows they belong to.
+
+    The rows stay where they are: shuffled by group, a model's scores would meet in one task.
+    """
+    work_dir(df.sparkSession)
+    return broadcast_if_small(df.checkpoint())
+
+
 def basic_metrics(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p",
                   threshold: float = 0.5) -> DataFrame:
     """Counts, log loss, MSE, alert rates and confusion counts in one aggregate."""
@@ -56,9 +67,9 @@ def ranking_logloss(df: DataFrame, groups: Sequence[str], y: str = "y", p: str =
     q = _clipped(F.col(p))
     z = F.ln(q / (F.lit(1.0) - q))
     scored = df.select(*groups, yc.alias("_y"), z.alias("_z"), logloss_term(yc, F.col(p)).alias("_ll"))
-    first = scored.groupBy(*groups).agg(
+    first = _per_group(scored.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("_pos"), F.avg("_ll").alias("logloss"),
-        F.max(F.when(F.col("_y") == 0, F.col("_z"))).alias("_m"))
+        F.max(F.when(F.col("_y") == 0, F.col("_z"))).alias("_m")))
     penal = F.pow(F.least(F.lit(0.0), F.greatest(F.lit(-100.0), F.col("_z") - F.col("_m"))), 2)
     second = scored.join(first.select(*groups, "_m"), list(groups)).groupBy(*groups).agg(
         F.sum(F.when((F.col("_y") == 1) & F.col("_m").isNotNull(), penal).otherwise(F.lit(0.0))).alias("_pen"))
@@ -82,7 +93,7 @@ def score_counts(df: DataFrame, groups: Sequence[str], y: str = "y", p: str = "p
 
 def exact_areas(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Exact ROC AUC (ties count one half) and average precision per group."""
-    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    totals = _per_group(counts.groupBy(*groups).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")))
     j = counts.join(totals, list(groups))
     tp_ge = F.col("_P") - F.col("pos_before")
     fp_ge = F.col("_N") - F.col("neg_before")

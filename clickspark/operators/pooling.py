@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.operators.joins import broadcast_if_small
+from clickspark.operators.joins import broadcast_if_small, spread_padding
 
 
 def masked_sum_pool(df: DataFrame, key: str, ids: str, table: DataFrame, table_key: str,
@@ -22,9 +22,10 @@ def masked_sum_pool(df: DataFrame, key: str, ids: str, table: DataFrame, table_k
     ``count`` is the number of non-padding positions.
     """
     right = broadcast_if_small(table.select(F.col(table_key).alias("_pk"), F.col(vec).alias("_pv")))
-    used = F.size(F.filter(F.coalesce(F.col(ids), F.array().cast("array<bigint>")), lambda x: x != 0))
-    steps = df.select(key, used.cast("int").alias(count), F.explode_outer(ids).alias("_id"))
-    joined = steps.join(right, (F.col("_id") == F.col("_pk")) & (F.col("_id") != 0), "left")
+    used = F.filter(F.coalesce(F.col(ids), F.array().cast("array<bigint>")), lambda x: x != 0)
+    steps = (df.select(key, F.size(used).cast("int").alias(count), F.explode_outer(used).alias("_id"))
+             .withColumn("_jk", spread_padding("_id", key)))
+    joined = steps.join(right, (F.col("_jk") == F.col("_pk")) & F.col("_id").isNotNull(), "left")
     sums = [F.sum(F.coalesce(F.get(F.col("_pv"), k), F.lit(0.0))).alias(f"_s{k}") for k in range(dim)]
     folded = joined.groupBy(key, count).agg(*sums)
     return folded.select(key, F.array(*[F.col(f"_s{k}") for k in range(dim)]).alias(out), count)
@@ -38,8 +39,9 @@ def remap_sequence(df: DataFrame, key: str | list[str], ids: str, mapping: DataF
     """
     keys = [key] if isinstance(key, str) else list(key)
     right = broadcast_if_small(mapping.select(F.col(raw).alias("_rk"), F.col(dense).alias("_rv")))
-    steps = df.select(*keys, F.posexplode(ids).alias("_pos", "_id"))
-    joined = steps.join(right, F.col("_id") == F.col("_rk"), "left").select(
+    steps = (df.select(*keys, F.posexplode(ids).alias("_pos", "_id"))
+             .withColumn("_jk", spread_padding("_id", keys[0])))
+    joined = steps.join(right, (F.col("_jk") == F.col("_rk")) & (F.col("_id") != 0), "left").select(
         *keys, "_pos",
         F.when(F.col("_id") == 0, F.lit(0).cast("bigint"))
          .otherwise(F.coalesce(F.col("_rv"), F.lit(unknown).cast("bigint"))).alias("_new"))

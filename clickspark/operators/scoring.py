@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickspark.operators.joins import broadcast_if_small
+from clickspark.operators.joins import broadcast_if_small, spread_padding
 
 
 def fm_terms(samples: DataFrame, weights: DataFrame, dim: int, key: str = "trace_id",
@@ -56,7 +56,8 @@ def gather_history(rows: DataFrame, key: str, steps: list[tuple[str, DataFrame,
     exploded = exploded.select(key, "_pos", *[F.col(f"_z._id{j}").alias(f"_id{j}") for j in range(len(steps))])
     for j, (_, table, tkey, vec) in enumerate(steps):
         right = broadcast_if_small(table.select(F.col(tkey).alias(f"_k{j}"), F.col(vec).alias(f"_v{j}")))
-        exploded = exploded.join(right, (F.col(f"_id{j}") == F.col(f"_k{j}")) & (F.col(f"_id{j}") != 0), "left")
+        exploded = (exploded.withColumn(f"_jk{j}", spread_padding(f"_id{j}", key))
+                    .join(right, (F.col(f"_jk{j}") == F.col(f"_k{j}")) & (F.col(f"_id{j}") != 0), "left"))
     zero = F.array_repeat(F.lit(0.0), dim)
     step = F.concat(*[F.coalesce(F.col(f"_v{j}"), zero) for j in range(len(steps))])
     folded = exploded.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(

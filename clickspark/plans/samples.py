@@ -191,9 +191,9 @@ def load_index_state(store: StateStore, fields: Sequence[str]) -> tuple[DataFram
 
 
 def encode_scaled(rows: DataFrame, dictionary: DataFrame, std: dict, categorical: Sequence[str] = CATEGORICAL,
-                  continuous: Sequence[str] = CONTINUOUS) -> DataFrame:
+                  continuous: Sequence[str] = CONTINUOUS, keep: Sequence[str] = ("split", "label")) -> DataFrame:
     values = {c: encoders.scaled(c, std.get(c)) for c in continuous}
-    return encoders.index_value_encode(rows, dictionary, [*categorical, *continuous], values)
+    return encoders.index_value_encode(rows, dictionary, [*categorical, *continuous], values, keep)
 
 
 def write_index_records(df: DataFrame, path: str, shards: int = DEEPFM_SHARDS) -> None:

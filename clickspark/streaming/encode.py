@@ -48,8 +48,12 @@ def _stream_location(source: str) -> tuple[str, str | None]:
 
 
 def encode_stream(spark: SparkSession, source: str, state_dir: str, sink: str, checkpoint: str,
-                  dates: tuple[str, str], max_files_per_trigger: int = 1):
-    """Start the streaming encoder; returns the running query (``availableNow`` trigger)."""
+                  dates: tuple[str, str], max_files_per_trigger: int = 1000):
+    """Start the streaming encoder; returns the running query (``availableNow`` trigger).
+
+    Every micro-batch reads the ids that its dates already have in the sink, so few
+    large batches cost less than many small ones.
+    """
     store = StateStore(spark, state_dir)
     dictionary, std = load_index_state(store, SCALED_FIELDS)
     dictionary = dictionary.cache()
@@ -64,17 +68,16 @@ def encode_stream(spark: SparkSession, source: str, state_dir: str, sink: str, c
               .select(*SAMPLE_COLUMNS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = fill_missing(batch.dropDuplicates(["trace_id"]),
-                            [c for c in SAMPLE_COLUMNS if c in NUMERIC_COLUMNS])
-        dts = [r["dt"] for r in rows.select("dt").distinct().collect()]
+        dts = [r["dt"] for r in batch.select("dt").distinct().collect()]
         if not dts:
             return
+        rows = fill_missing(batch.dropDuplicates(["trace_id"]),
+                            [c for c in SAMPLE_COLUMNS if c in NUMERIC_COLUMNS])
         existing = _existing_ids(batch.sparkSession, sink, dts)
         if existing is not None:
             rows = rows.join(existing, "trace_id", "left_anti")
-        encoded = encode_scaled(rows.withColumn("split", F.lit("test")), dictionary, std)
-        with_dt = encoded.join(rows.select("trace_id", "dt"), "trace_id")
-        (with_dt.select("trace_id", "feature_index", "feature_value", "label", "dt")
+        encoded = encode_scaled(rows, dictionary, std, keep=("label", "dt"))
+        (encoded.select("trace_id", "feature_index", "feature_value", "label", "dt")
          .write.mode("append").partitionBy("dt").parquet(sink))
 
     return (stream.writeStream.foreachBatch(process)
