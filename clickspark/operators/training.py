@@ -7,9 +7,8 @@ order does not depend on where a row lives) in mini-batches of
 optimizer.  Each task emits its parameter change weighted by how many rows
 used each parameter row: all rows for dense layers, only the rows that looked
 an id up for embedding tables, one output row per first-axis row of a
-parameter.  Spark sums those per (parameter, row) with a map-side partial
-aggregate, and the new value is the old one plus the
-weighted mean change.  Samples never reach the driver; the model does, as in
+parameter.  Spark sums those per (parameter, row), one vector from each task,
+and the new value is the old one plus the weighted mean change.  Samples never reach the driver; the model does, as in
 MLlib's own solvers.
 """
 

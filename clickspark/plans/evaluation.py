@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.operators import metrics
+from clickspark.operators.joins import broadcast_if_small
 from clickspark.plans.common import all_rows, table
 from clickspark.session import work_dir
 
@@ -74,6 +75,21 @@ def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(metrics.exact_auc(rows, GROUP), GROUP).select(*GROUP, "n", "auc")
 
 
+def auc_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC in which every passenger has the same total weight.
+
+    Rows without a passenger weigh 1.
+    """
+    rows = eval_rows(spark, data_dir, extra=("passenger_id",), reused=True)
+    counts = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+    known = rows.where(F.col("passenger_id").isNotNull())
+    passengers = [*GROUP, "passenger_id"]
+    weights = known.groupBy(*passengers).agg((1 / F.count(F.lit(1))).alias("w"))
+    weighted = (known.join(broadcast_if_small(weights), passengers).select(*rows.columns, "w")
+                .union(rows.where(F.col("passenger_id").isNull()).withColumn("w", F.lit(1.0))))
+    return counts.join(metrics.exact_auc(weighted, GROUP, weight="w"), GROUP).select(*GROUP, "n", "auc")
+
+
 def eval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.eval_report(eval_rows(spark, data_dir, reused=True), GROUP)
 
@@ -277,3 +293,19 @@ SELECT model_version, epoch, bucket, count(*) AS n, CAST(sum(y) AS BIGINT) AS po
   min(p) AS score_min, max(p) AS score_max, avg(p) AS mean_score, avg(y) AS click_rate, avg(p) - avg(y) AS gap
 FROM b GROUP BY model_version, epoch, bucket
 """
+
+AUC_WEIGHTED_SQL = f"""
+WITH e AS (
+  SELECT model_version, epoch, i.label AS y, s.score AS p, i.passenger_id
+  FROM (SELECT DISTINCT trace_id, model_version, epoch, score FROM served_scores) s
+  JOIN (SELECT DISTINCT trace_id, label, passenger_id FROM impression_log) i USING (trace_id)
+  WHERE s.score IS NOT NULL AND NOT isnan(s.score)),
+w AS (SELECT *, CASE WHEN passenger_id IS NULL THEN 1.0::DOUBLE ELSE 1.0::DOUBLE
+        / count(*) OVER (PARTITION BY model_version, epoch, passenger_id) END AS w FROM e),
+c AS (SELECT model_version, epoch, p, count(*) AS n, sum(w * y) AS pos, sum(w * (1 - y)) AS neg FROM w GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_version, epoch ORDER BY p
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+SELECT model_version, epoch, CAST(sum(n) AS BIGINT) AS n,
+  CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL ELSE sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY model_version, epoch
+"""

@@ -276,7 +276,8 @@ def _scaled_slots_sql() -> str:
     return f"{cat} UNION ALL {cont}"
 
 
-DEEPFM_SAMPLES_SCALED_SQL = _index_value_sql(_scaled_dictionary_sql(), _scaled_slots_sql())
+SCALED_DICTIONARY_SQL = _scaled_dictionary_sql()
+DEEPFM_SAMPLES_SCALED_SQL = _index_value_sql(SCALED_DICTIONARY_SQL, _scaled_slots_sql())
 
 SAMPLES_FROM_SAVED_STATE_SQL = (
     f"SELECT trace_id, feature_index, feature_value, label FROM ({DEEPFM_SAMPLES_SCALED_SQL}) "

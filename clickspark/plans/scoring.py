@@ -6,10 +6,9 @@
   form (sigmoid gates, unnormalised sum, followed by the candidate's vector).
   The relevance networks use fixed, seed-generated weights unless trained
   parameters are passed.
-* Click probabilities of the factorization-machine-plus-network model.
 
-Scoring with trained wide-and-deep and attention models lives with their
-training jobs in :mod:`clickspark.plans.training`.
+Scoring with trained models lives with their training jobs in
+:mod:`clickspark.plans.training`.
 """
 
 from __future__ import annotations
@@ -22,9 +21,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.history import history_pad
 from clickspark.operators import nn
 from clickspark.operators.encoders import vector_lookup
-from clickspark.operators.models import DeepFM
 from clickspark.operators.scoring import fm_terms, gather_history, map_batches, stack
-from clickspark.operators.training import predict
 from clickspark.plans.common import all_rows, table
 from clickspark.plans.samples import DEEPFM_SAMPLES_SCALED_SQL, deepfm_samples_scaled
 
@@ -148,26 +145,3 @@ def attention_pool_gated(spark: SparkSession, data_dir: str, params: dict | None
     params = params or gated_attention_params(2 * VECTOR_DIM)
     return map_batches(rows, _pool_batch("gated"),
                        "trace_id string, pooled array<double>, n_used int", params)
-
-
-# ------------------------------------------------------------------ DeepFM scores
-
-def score_deepfm(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFrame:
-    """Click probabilities of the scaled index/value samples, both splits.
-
-    The FM part uses the given parameter table (``w`` and the 8 factors ``v``);
-    the network and the mixing weights use seed-generated values unless a
-    trained model is scored through :mod:`clickspark.plans.training`.
-    ``mode`` keeps the FM terms, the network, or both.
-    """
-    samples = deepfm_samples_scaled(spark, data_dir)
-    weights = table(spark, data_dir, "fm_weights")
-    n_fields = len(samples.first()["feature_index"])
-    n_index = weights.agg(F.max("feature_index")).first()[0] + 1
-    model = DeepFM(n_index=n_index, n_fields=n_fields, k=FM_DIM, mode=mode)
-    params = model.init_params()
-    # The parameter table has one row per feature index and a fixed size.
-    for r in weights.select("feature_index", "w", "v").toLocalIterator():
-        params["w"][r["feature_index"], 0] = r["w"]
-        params["V"][r["feature_index"]] = r["v"]
-    return predict(samples, model, params, keep=("split",))

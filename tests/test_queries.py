@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from clickspark.plans import analysis, columns, evaluation, features, io, samples, scoring
+from clickspark.plans import (analysis, columns, custom_samples, evaluation, features, histories, io, samples,
+                              scoring)
 from clickspark.streaming import encode
 
 from .conftest import duck_rows, rows_of
@@ -72,6 +73,10 @@ CASES = [
     (scoring.fm_second_order, scoring.FM_SECOND_ORDER_SQL),
     (analysis.history_hit_rate, analysis.HISTORY_HIT_RATE_SQL),
     (analysis.feature_drift_by_day, analysis.FEATURE_DRIFT_BY_DAY_SQL),
+    (evaluation.auc_weighted, evaluation.AUC_WEIGHTED_SQL),
+    (histories.user_histories, histories.USER_HISTORIES_SQL),
+    (custom_samples.configured_samples, custom_samples.CONFIGURED_SAMPLES_SQL),
+    (custom_samples.extend_feature_index, custom_samples.EXTEND_FEATURE_INDEX_SQL),
 ]
 
 
