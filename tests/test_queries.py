@@ -124,7 +124,8 @@ def test_odd_tables_run(spark):
         pytest.skip("no odd tables")
     for plan in (features.impression_scan, features.vocabulary, samples.deepfm_samples_scaled,
                  samples.din_samples, columns.masked_sum_pool, columns.item_id_remap,
-                 evaluation.eval_report, io.tsv_scan):
+                 evaluation.eval_report, io.tsv_scan, evaluation.auc_weighted, histories.user_histories,
+                 custom_samples.configured_samples, custom_samples.extend_feature_index):
         df = plan(spark, odd)
         keys = [c for c in ("trace_id",) if c in df.columns]
         if keys and plan is not evaluation.eval_report:

@@ -9,7 +9,8 @@ from clickspark.session import run_dir
 from clickspark.sources.state import StateStore
 from clickspark.spec import TEST_DATES
 from clickspark.streaming.encode import encode_stream
-from tests.conftest import rows_of
+
+from .conftest import rows_of
 
 
 @pytest.fixture(scope="module")
