@@ -30,8 +30,9 @@ from clickspark.llm.repeated_hashes import repeated_hashes, text_hashes
 from clickspark.llm.tables import materialize
 from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
 
-#: N-grams of one tile of the product, and columns that are multiplied at a time.
+#: N-grams of one tile of the product, and rows and columns that are multiplied at a time.
 TILE_NGRAMS = 1_000_000
+ROWS = 2048
 COLUMNS = 4096
 
 
@@ -154,71 +155,77 @@ def _tiles(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return small_rows.union(large_rows)
 
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Shared n-grams of every pair, accumulated over blocks of columns."""
-    rows = np.concatenate(left + right)
-    columns = np.unique(rows, return_inverse=True)[1]
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], least: int = 1) -> np.ndarray:
+    """Shared n-grams of every pair, accumulated over blocks of columns.
+
+    N-grams that fewer than ``least`` rows of either side have are left out.
+    """
+    columns = np.unique(np.concatenate(left + right), return_inverse=True)[1]
     owner = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in left + right])
-    shared = np.bincount(columns) > 1
+    in_left = np.bincount(columns[owner < len(left)], minlength=columns.max(initial=-1) + 1)
+    shared = np.minimum(in_left, np.bincount(columns) - in_left) >= least
     keep = shared[columns]
     columns, owner = (np.cumsum(shared) - 1)[columns[keep]], owner[keep]
     order = np.argsort(columns, kind="stable")
     columns, owner = columns[order], owner[order]
     counts = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, int(shared.sum()), COLUMNS):
+    n_columns = int(shared.sum())
+    for first in range(0, n_columns, COLUMNS):
         a, b = np.searchsorted(columns, [first, first + COLUMNS])
-        block = np.zeros((len(left) + len(right), COLUMNS), np.float32)
+        block = np.zeros((len(left) + len(right), min(COLUMNS, n_columns - first)), np.float32)
         block[owner[a:b], columns[a:b] - first] = 1
         counts += block[:len(left)] @ block[len(left):].T
-    return counts
+    return counts.astype(np.int64)
 
 
-def _spanning_links(linked: np.ndarray) -> np.ndarray:
-    """Smallest row reachable from each row of a symmetric 0/1 matrix."""
-    roots = np.arange(len(linked))
+def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Roots of all rows once each ``a[k]`` is linked with ``b[k]``; the smaller root stays."""
     while True:
-        nearest = np.minimum(roots, np.where(linked, roots[None, :], len(roots)).min(axis=1))
-        nearest = nearest[nearest]
-        if (nearest == roots).all():
+        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
+        if (low == high).all():
             return roots
-        roots = nearest
+        target = np.arange(len(roots))
+        np.minimum.at(target, high, low)
+        while (target[target] != target).any():
+            target = target[target]
+        roots = target[roots]
 
 
 def _multiply(percent: int):
-    def one(ids, sizes, ngrams, is_low, square):
+    def one(sizes, ngrams, is_low, square):
+        """Smallest row reachable from each row of a group, and how many rows each links with."""
         left = np.flatnonzero(is_low)
         right = left if square else np.flatnonzero(~is_low)
-        if not len(left) or not len(right):
-            return
-        shared = _overlaps([ngrams[i] for i in left], [ngrams[i] for i in right])
-        union = sizes[left][:, None] + sizes[right][None, :] - shared
-        hit = 100 * shared >= percent * union
-        linked = np.zeros((len(ids), len(ids)), dtype=bool)
-        linked[np.ix_(left, right)] = hit
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked.sum(axis=1)
-        order = np.argsort(ids)
-        roots = _spanning_links(linked[np.ix_(order, order)])
-        root_ids = np.empty_like(ids)
-        root_ids[order] = ids[order][roots]
-        yield from zip(ids[links > 0], root_ids[links > 0], links[links > 0])
+        roots, links = np.arange(len(sizes)), np.zeros(len(sizes), np.int64)
+        for i in range(0, len(left), ROWS):
+            for j in range(i if square else 0, len(right), ROWS):
+                a, b, same = left[i:i + ROWS], right[j:j + ROWS], square and i == j
+                shared = _overlaps([ngrams[k] for k in a], [ngrams[k] for k in b], 2 if same else 1)
+                linked = 100 * shared >= percent * (sizes[a][:, None] + sizes[b][None, :] - shared)
+                if same:
+                    np.fill_diagonal(linked, False)
+                else:
+                    links[b] += linked.sum(axis=0)
+                links[a] += linked.sum(axis=1)
+                x, y = np.nonzero(linked & (roots[a][:, None] != roots[b][None, :]))
+                roots = _join_roots(roots, a[x], b[y])
+        return roots, links
 
     def tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by("group").combine_chunks()
+        table = table.sort_by([("group", "ascending"), ("set_id", "ascending")]).combine_chunks()
         groups = table.column("group").to_numpy()
         ids, sizes = table.column("set_id").to_numpy(), table.column("n").to_numpy()
         lists = table.column("ngrams").combine_chunks()
         values, at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         is_low = table.column("is_low").to_numpy()
         square = table.column("square").to_numpy()
-        found = []
+        roots, links = ids.copy(), np.zeros(len(ids), np.int64)
         cuts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
         for a, b in zip(cuts[:-1], cuts[1:]):
             ngrams = [values[at[i]:at[i + 1]] for i in range(a, b)]
-            found += one(ids[a:b], sizes[a:b], ngrams, is_low[a:b], bool(square[a]))
-        columns = list(zip(*found)) if found else [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], ["set_id", "root", "links"])
+            nearest, links[a:b] = one(sizes[a:b], ngrams, is_low[a:b], bool(square[a]))
+            roots[a:b] = ids[a:b][nearest]
+        return pa.table({"set_id": ids, "root": roots, "links": links}).filter(pa.array(links > 0))
 
     return tile
 

@@ -56,10 +56,11 @@ def expected_groups(rows):
     return sorted((rows[k][0], len(sets[k]), smallest[group[k]]) for k in range(len(rows)))
 
 
-@pytest.mark.parametrize("tile", [ngram_join.TILE_NGRAMS, 400])
-def test_near_duplicates_match_brute_force(docs, tile, monkeypatch):
-    """Also with tiles so small that every group is cut into bands and pairs of tiles."""
+@pytest.mark.parametrize("tile, rows", [(ngram_join.TILE_NGRAMS, ngram_join.ROWS), (ngram_join.TILE_NGRAMS, 2), (400, 1)])
+def test_near_duplicates_match_brute_force(docs, tile, rows, monkeypatch):
+    """Also with tiles so small that every group is cut into bands and pairs of tiles, and blocks of a row or two."""
     monkeypatch.setattr(ngram_join, "TILE_NGRAMS", tile)
+    monkeypatch.setattr(ngram_join, "ROWS", rows)
     found = ngram_join.near_duplicate_groups(docs).collect()
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected_groups(built_documents())
 
