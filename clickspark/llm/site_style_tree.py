@@ -10,9 +10,9 @@ removed from every page.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,18 @@ from clickspark.llm.words import text_blocks
 #: Elements without article text.
 SKIPPED = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title", "iframe",
            "object", "svg", "canvas", "button", "select", "textarea", "dialog", "menu", "audio", "video"}
-#: Words in a class, id or role that mark such elements.
-SKIPPED_WORDS = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
+#: Classes, ids and roles of such elements.  They count as whole names: ``has-sidebar`` describes a page with a sidebar.
+SKIPPED_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
                  "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search", "menu", "nav",
                  "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "sidebar",
                  "complementary", "contentinfo", "widget", "related", "recommended", "share", "sharing", "social",
-                 "comment", "comments", "disqus", "respond"}
+                 "comment", "comments", "disqus", "respond", "ad-banner", "ad-container", "ad-slot", "banner-ad",
+                 "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "newsletter-signup", "search-form",
+                 "main-menu", "main-nav", "main-navigation", "nav-menu", "site-navigation", "page-footer", "site-footer",
+                 "widget-area", "related-articles", "related-posts", "share-buttons", "social-links", "social-share",
+                 "comment-list", "comments-area", "disqus-thread"}
+#: Elements that hold the text a page is about.
+ARTICLES = ("article", "main")
 #: Elements that start a new block of text.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p",
@@ -42,20 +48,34 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SCOPES = {"ul", "ol", "dl", "table", "html", "body"}
 
 
+class _Open(NamedTuple):
+    tag: str
+    branch: str
+    skipped: bool  # by its tag or that of an element around it
+    named: bool  # has one of SKIPPED_NAMES
+    aside: bool  # in such an element, counted from the nearest article
+
+
 class _Page(HTMLParser):
-    """Collects blocks of text as (branch, inside the article, text)."""
+    """Collects blocks of text as (branch, article, text).
+
+    ``article`` is the tag of the nearest article and the number of elements around
+    it that have one of ``SKIPPED_NAMES``, or None outside of articles.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, branch, skipped
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.open: list[_Open] = []
+        self.blocks: list[tuple[str, tuple[str, int] | None, str]] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            branch = next((b for tag, b, _ in reversed(self.open) if tag in BLOCKS), "")
-            self.blocks.append((branch, any(tag in ("article", "main") for tag, _, _ in self.open), text))
+            branch = next((x.branch for x in reversed(self.open) if x.tag in BLOCKS), "")
+            at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k].tag in ARTICLES), None)
+            article = None if at is None else (self.open[at].tag, sum(x.named for x in self.open[:at]))
+            self.blocks.append((branch, article, text))
         self.text = []
 
     def close(self) -> None:
@@ -72,46 +92,54 @@ class _Page(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == "p" or self.open[k][0] in ENDED_BY.get(tag, ()):
+                if self.open[k].tag == "p" or self.open[k].tag in ENDED_BY.get(tag, ()):
                     self._pop_to(k)
-                elif self.open[k][0] in SCOPES:
+                elif self.open[k].tag in SCOPES:
                     break
         if tag in VOID:
             return
         attributes = {k: v or "" for k, v in attrs}
-        named = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
-        inherited = self.open[-1] if self.open else ("", "", False)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        skipped = (inherited[2] or tag in SKIPPED or tag == "header" and not in_article or "hidden" in attributes
-                   or tag not in ("html", "body", "article", "main")
-                   and not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", named)))
-        branch = inherited[1]
+        names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().replace("_", "-").split()
+        around = self.open[-1] if self.open else _Open("", "", False, False, False)
+        in_article = any(x.tag in ARTICLES for x in self.open)
+        skipped = around.skipped or tag in SKIPPED or tag == "header" and not in_article or "hidden" in attributes
+        named = (tag not in ("html", "body", *ARTICLES)
+                 and any(n.rstrip("-0123456789") in SKIPPED_NAMES for n in names))
+        branch = around.branch
         if tag in BLOCKS:
             branch += "/" + ".".join([tag, *sorted(attributes.get("class", "").split())])
-        self.open.append((tag, branch, skipped))
+        self.open.append(_Open(tag, branch, skipped, named, tag not in ARTICLES and (named or around.aside)))
 
     def handle_endtag(self, tag):
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 if tag in BLOCKS:
                     self._pop_to(k)
                 else:
                     del self.open[k]
                 return
-            if self.open[k][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[k].tag in BLOCKS and tag not in BLOCKS:
                 return
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and (self.open[-1].skipped or self.open[-1].aside)):
             self.text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """Blocks of text as (branch, text): those of the article where the page marks one."""
+    """Blocks of text as (branch, text): those of the article where the page marks one.
+
+    Articles in an element named as a side part, such as comments or teasers, do not
+    count, unless all articles of the page are in one: then it is a part of the layout.
+    """
     page = _Page()
     page.feed(html or "")
     page.close()
-    marked = [(b, t) for b, inside, t in page.blocks if inside]
+    least: dict[str, int] = {}
+    for _, article, _ in page.blocks:
+        if article:
+            least[article[0]] = min(article[1], least.get(*article))
+    marked = [(b, t) for b, article, t in page.blocks if article and article[1] == least[article[0]]]
     return marked or [(b, t) for b, _, t in page.blocks]
 
 

@@ -127,6 +127,19 @@ def test_main_text_without_site_furniture(spark):
     assert [found[k]["text"] for k in (50, 51, 53)] == ["", "", "b"]
 
 
+@pytest.mark.parametrize("wrapper", ["class='has-sidebar'", "class='page no-sidebar'", "class='with-menu'",
+                                     "id='search-results'", "class='sidebar'"])
+def test_article_in_a_wrapper_named_after_a_side_part(wrapper):
+    """Pages made up for the test."""
+    side = "<div class='comments'><article>Nice!</article></div><div id='comment-12'>Me too</div>"
+    for article in ("<article><p>Story<p class='share'>Share</article>", "<main><p>Story</main>"):
+        found = site_style_tree.page_blocks(f"<body><div {wrapper}>{article}</div></body>")
+        assert [text for _, text in found] == ["Story"]
+    found = site_style_tree.page_blocks(f"<body><div {wrapper}><article><p>Story</article>{side}</div></body>")
+    assert [text for _, text in found] == ["Story"]
+    assert site_style_tree.page_blocks(f"<body><nav><div {wrapper}><article>Menu</article></div></nav></body>") == []
+
+
 def test_archives_round_trip(spark):
     """Payloads made up for the test, one of which looks like an archive itself."""
     odd = "x\r\n\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"
