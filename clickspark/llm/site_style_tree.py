@@ -4,8 +4,8 @@ Elements that are never article text by their meaning (menus, forms, adverts,
 comments) are left out while a page is parsed.  What remains is merged over all
 pages of a host into a style tree: a branch is a path of block elements with
 their classes.  A branch matters if its pages differ, in their layout below it or
-in their text; notices and teasers that a site repeats have low entropy and are
-removed from every page.
+in their text; where they hardly do, the texts that most of them share, such as
+notices, are removed from every page.
 """
 
 from __future__ import annotations
@@ -126,8 +126,8 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """Blocks of text as (branch, text): those of the article where the page marks one.
+def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
+    """Blocks of text as (branch, text, main): main are those of the article where the page marks one, or else all.
 
     Articles in an element named as a side part, such as comments or teasers, do not
     count, unless all articles of the page are in one: then it is a part of the layout.
@@ -139,8 +139,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     for _, article, _ in page.blocks:
         if article:
             least[article[0]] = min(article[1], least.get(*article))
-    marked = [(b, t) for b, article, t in page.blocks if article and article[1] == least[article[0]]]
-    return marked or [(b, t) for b, _, t in page.blocks]
+    return [(b, t, not least or article is not None and article[1] == least[article[0]])
+            for b, article, t in page.blocks]
 
 
 def host_of(url: Column) -> Column:
@@ -152,40 +152,49 @@ def _parse(pages: DataFrame, html_col: str) -> DataFrame:
     names = pages.columns
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("main", pa.bool_())]))
         for batch in text_blocks(batches, html_col):
-            blocks = [[{"branch": b, "text": t} for b, t in page_blocks(h.as_py())] for h in batch.column(html_col)]
+            blocks = [[{"branch": b, "text": t, "main": m} for b, t, m in page_blocks(h.as_py())]
+                      for h in batch.column(html_col)]
             kept = [c for n, c in zip(names, batch.columns) if n != html_col]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(blocks, kind)], [*[n for n in names if n != html_col], "blocks"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != html_col)
-    return pages.mapInArrow(parse, f"{fields}, blocks array<struct<branch:string,text:string>>")
+    return pages.mapInArrow(parse, f"{fields}, blocks array<struct<branch:string,text:string,main:boolean>>")
 
 
-def repeated_branches(parsed: DataFrame, least_importance: float = 0.3, least_pages: int = 8) -> DataFrame:
-    """Branches (``host``, ``branches``: array) whose pages hardly differ.
+def _text_key(block: Column) -> Column:
+    return F.xxhash64(block["branch"], block["text"])
 
-    ``parsed`` has ``host`` and ``blocks``.  The importance of a branch is one
-    minus the mean entropy of its texts over the pages, 0 if every page has the
-    same text there and 1 if no two have, or the entropy of the numbers of blocks
-    below it if that is larger.  Pages with the same text throughout count as one
-    page.  Branches of fewer than ``least_pages`` pages stay.
+
+def repeated_texts(parsed: DataFrame, least_importance: float = 0.3, least_pages: int = 8) -> DataFrame:
+    """Texts (``host``, ``repeated``: array of keys of branch and text) that a site repeats.
+
+    ``parsed`` has ``host`` and ``blocks``.  The importance of a branch is one minus
+    the mean share of its pages that carry the very same text there, or one minus
+    the share that have as many texts there if that is larger.  Neither depends on
+    how many pages a host has.  In branches below ``least_importance``, texts count
+    as repeated whose own share leaves them below it too.  Pages with the same main
+    text count as one page.  Branches of fewer than ``least_pages`` pages stay.
     """
-    texts = F.transform("blocks", lambda b: b["text"])
-    page = F.xxhash64(texts)
-    per_page = (parsed.where(F.size("blocks") > 0).select("host", page.alias("page"), F.explode("blocks").alias("b"))
-                .groupBy("host", "page", F.col("b.branch").alias("branch"), F.xxhash64("b.text").alias("text"))
+    main = F.transform(F.filter("blocks", lambda b: b["main"]), lambda b: b["text"])
+    per_page = (parsed.where(F.size("blocks") > 0)
+                .select("host", F.xxhash64(main).alias("page"), F.explode("blocks").alias("b"))
+                .groupBy("host", "page", F.col("b.branch").alias("branch"), _text_key(F.col("b")).alias("text"))
                 .agg(F.lit(1).alias("one")))
-    content = (per_page.groupBy("host", "branch", "text").agg(F.count("*").alias("c"))
-               .groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("c")).alias("entropy")))
+    texts = per_page.groupBy("host", "branch", "text").agg(F.count("*").cast("double").alias("c"))
+    content = texts.groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("c")).alias("alike"))
     layout = (per_page.groupBy("host", "branch", "page").agg(F.count("*").alias("size"))
-              .groupBy("host", "branch", "size").agg(F.count("*").alias("c"))
-              .groupBy("host", "branch").agg(F.sum("c").alias("pages"), F.sum(F.col("c") * F.log("c")).alias("alike")))
-    share = F.col("entropy") / F.col("n") / F.log("pages")
-    variety = 1 - F.col("alike") / F.col("pages") / F.log("pages")
-    return (content.join(layout, ["host", "branch"]).where(F.col("pages") >= least_pages)
-            .where(F.greatest(1 - share, variety) < least_importance)
-            .groupBy("host").agg(F.collect_set("branch").alias("branches")))
+              .groupBy("host", "branch", "size").agg(F.count("*").cast("double").alias("c"))
+              .groupBy("host", "branch").agg(F.sum("c").alias("pages"), F.sum(F.col("c") * F.col("c")).alias("as_many")))
+    difference = 1 - F.col("alike") / F.col("n") / F.col("pages")
+    variety = 1 - F.col("as_many") / F.col("pages") / F.col("pages")
+    branches = (content.join(layout, ["host", "branch"]).where(F.col("pages") >= least_pages)
+                .where(F.greatest(difference, variety) < least_importance).select("host", "branch", "pages"))
+    # Texts of too few pages for any branch go first, so that a large site sends few rows to the join.
+    return (texts.where(F.col("c") > (1 - least_importance) * least_pages).join(branches, ["host", "branch"])
+            .where(1 - F.col("c") / F.col("pages") < least_importance)
+            .groupBy("host").agg(F.collect_list("text").alias("repeated")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -200,8 +209,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     parsed = _parse(pages, "html")
     # Written first, so that Spark knows its size and ships it to the pages if it is small.
-    repeated = materialize(repeated_branches(parsed, least_importance, least_pages), "repeated-branches")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("branches", b["branch"]), F.lit(False)))
+    repeated = materialize(repeated_texts(parsed, least_importance, least_pages), "repeated-texts")
+    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.array_contains("repeated", _text_key(b)), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return (parsed.join(repeated, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -134,12 +134,25 @@ def test_article_in_a_wrapper_named_after_a_side_part(wrapper):
     side = "<div class='comments'><article>Nice!</article></div><div id='comment-12'>Me too</div>"
     for article in ("<article><p>Story<p class='share'>Share</article>", "<main><p>Story</main>"):
         found = site_style_tree.page_blocks(f"<body><div {wrapper}>{article}</div></body>")
-        assert [text for _, text in found] == ["Story"]
+        assert [text for _, text, main in found if main] == ["Story"]
     found = site_style_tree.page_blocks(f"<body><div {wrapper}><article><p>Story</article>{side}</div></body>")
-    assert [text for _, text in found] == ["Story"]
+    assert [text for _, text, main in found if main] == ["Story"]
     assert site_style_tree.page_blocks(f"<body><nav><div {wrapper}><article>Menu</article></div></nav></body>") == []
 
 
+def test_common_headings_stay_however_large_a_site_is(spark):
+    """Pages made up for the test: five headings, one a page, and a notice in every article."""
+    box = "<div class='box'>Call us today</div>"
+    page = F.concat(F.lit(f"<body>{box}<article><h2>Heading "), F.col("id") % 5, F.lit("</h2><p>Story "), "id",
+                    F.lit("</p><div class='note'>All rights reserved</div></article>"))
+    pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.lit("http://large.org/").alias("url"), page.alias("html"))
+    plain = spark.createDataFrame([(-1, "http://large.org/", f"<body>{box}<p>No article</p>")], pages.schema)
+    found = site_style_tree.extract_text(pages.union(plain)).cache()
+    right = F.concat(F.lit("Heading "), F.col("page_id") % 5, F.lit("\n\nStory "), "page_id")
+    assert found.where("page_id >= 0").where(F.col("text") != right).count() == 0
+    assert found.where("page_id < 0").first()["text"] == "No article"
+
+
 def test_archives_round_trip(spark):
     """Payloads made up for the test, one of which looks like an archive itself."""
     odd = "x\r\n\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"
