@@ -35,9 +35,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, taken from the large sources; no document is used twice."""
+    """Every document once, so sources keep their natural shares: flatter ones would drop or repeat documents."""
     prepare_session(spark)
-    return mixing.mix_sources(docs, budget_share=0.9, max_repetition=1.0).select(*docs.columns)
+    return mixing.mix_sources(docs, max_repetition=1.0).select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickspark.llm import (language_id, length_buckets, mixing, quality_cascade, site_style_tree, toxicity, warc)
 from clickspark.session import run_dir
 
@@ -140,6 +141,13 @@ def test_article_in_a_wrapper_named_after_a_side_part(wrapper):
     assert site_style_tree.page_blocks(f"<body><nav><div {wrapper}><article>Menu</article></div></nav></body>") == []
 
 
+@pytest.mark.parametrize("sources", [["a"], ["a", "b"], ["a", "a", "a", "a", "b", None]])
+def test_pipeline_mixture_keeps_every_document(spark, sources):
+    rows = [(k, "word " * (k // len(sources) % 7 + 1), sources[k % len(sources)]) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == rows
+
+
 def test_common_headings_stay_however_large_a_site_is(spark):
     """Pages made up for the test: five headings, one a page, and a notice in every article."""
     box = "<div class='box'>Call us today</div>"
