@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.tables import materialize
 
 
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Roots of all rows of a block once each ``a[k]`` is linked with ``b[k]``; the smaller root stays."""
+    while True:
+        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
+        if (low == high).all():
+            return roots
+        target = np.arange(len(roots))
+        np.minimum.at(target, high, low)
+        while (target[target] != target).any():
+            target = target[target]
+        roots = target[roots]
+
+
 def _toward_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Link the neighbours of every node ``a`` to the smallest node among them and ``a``.
 

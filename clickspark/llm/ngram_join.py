@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.llm.components import connected_components
+from clickspark.llm.components import connected_components, join_roots
 from clickspark.llm.repeated_hashes import repeated_hashes, text_hashes
 from clickspark.llm.tables import materialize
 from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
@@ -178,19 +178,6 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray], least: int = 1) -
     return counts.astype(np.int64)
 
 
-def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Roots of all rows once each ``a[k]`` is linked with ``b[k]``; the smaller root stays."""
-    while True:
-        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
-        if (low == high).all():
-            return roots
-        target = np.arange(len(roots))
-        np.minimum.at(target, high, low)
-        while (target[target] != target).any():
-            target = target[target]
-        roots = target[roots]
-
-
 def _multiply(percent: int):
     def one(sizes, ngrams, is_low, square):
         """Smallest row reachable from each row of a group, and how many rows each links with."""
@@ -208,7 +195,7 @@ def _multiply(percent: int):
                     links[b] += linked.sum(axis=0)
                 links[a] += linked.sum(axis=1)
                 x, y = np.nonzero(linked & (roots[a][:, None] != roots[b][None, :]))
-                roots = _join_roots(roots, a[x], b[y])
+                roots = join_roots(roots, a[x], b[y])
         return roots, links
 
     def tile(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

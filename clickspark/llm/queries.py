@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.llm import (digest_index, language_id, length_buckets, mixing, ngram_join, quality_cascade,
-                            site_style_tree, substring_dedup, toxicity, warc)
+from clickspark.llm import (digest_index, language_id, length_buckets, lexical_search, mixing, ngram_join,
+                            quality_cascade, site_style_tree, substring_dedup, toxicity, vector_groups, warc)
 from clickspark.session import prepare_session, run_dir
 
 #: Categories of the labelled documents, in the order in which the chain predicts them.
@@ -90,3 +90,13 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write_archives(warc.resolve_revisits(_table(spark, sf_dir, "pages")), folder, CAPTURE_DATE)
     return (warc.resolve_reading(warc.read_archives(spark, folder))
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best: where its text may have leaked into the corpus."""
+    return lexical_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), k=20)
+
+
+def vector_groups_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly the same."""
+    return vector_groups.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.98)

@@ -24,6 +24,10 @@ LONG_RUN = 512
 _IS_SEPARATOR = np.zeros(256, dtype=bool)
 _IS_SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Separators of terms: every ASCII character that is not a letter or a digit.
+NOT_ALPHANUMERIC = np.zeros(256, dtype=bool)
+NOT_ALPHANUMERIC[:128] = [not chr(c).isalnum() for c in range(128)]
+
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -69,10 +73,10 @@ class TextBlock:
     """Consecutive texts: their bytes, and the words in them.
 
     ``first_word[d]:first_word[d + 1]`` are the words of text ``d``.  A missing
-    text counts as empty.
+    text counts as empty.  ``separators`` says which bytes stand between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SEPARATOR):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -82,7 +86,7 @@ class TextBlock:
             self.data = _TO_LOWER[self.data]
         self.bounds = bounds - bounds[0]
         self.n_texts = len(texts)
-        separator = _IS_SEPARATOR[self.data]
+        separator = separators[self.data]
         edge = np.zeros(len(self.data) + 1, dtype=bool)
         edge[self.bounds] = True
         before = np.ones(len(self.data), dtype=bool)
