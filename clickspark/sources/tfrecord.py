@@ -1,12 +1,14 @@
 """TFRecord files of ``tf.train.Example`` records as a Spark data source.
 
-Spark has no built-in TFRecord format, so this is a Python data source:
-reading makes one input partition per file (record files are not splittable),
+Spark has no built-in TFRecord format, so this is a Python data source;
 writing makes one file per task.  Each record is framed as an 8-byte
 little-endian length, the masked CRC-32C of the length, the serialized
 Example, and the masked CRC-32C of the data.  Checksums are computed with
 NumPy over a whole batch of records at a time.
 
+Large files are read in byte ranges, one task each.  A range holds the records
+that begin in it; its task finds the first one by the checksum of its length.
+
 Column mapping: bigint/int to an int64 list, float/double to a float list,
 string to a bytes list; arrays keep their order and scalars are lists of one.
 A NULL scalar is written as an empty list and read back as NULL.
@@ -97,35 +99,90 @@ class CorruptRecord(ValueError):
     """A frame or record that does not fit the file format or the schema."""
 
 
+def whole_frames(stream, source: str, start: int = 0, stop: int | None = None,
+                 piece: int = 8 << 20) -> Iterator[tuple[bytes, int]]:
+    """Frames of an open file in pieces of about ``piece`` bytes, and how many frames each piece has.
+
+    ``start`` is the stream's position, where a frame begins; frames that begin at ``stop`` or later are left out.
+    """
+    data, missing = b"", piece
+    while more := stream.read(max(piece, missing)):
+        data, end, count = data + more, 0, 0
+        while end + 12 <= len(data) and (stop is None or start + end < stop):
+            after = end + 16 + struct.unpack_from("<Q", data, end)[0]
+            if after > len(data):
+                break
+            end, count = after, count + 1
+        if count:
+            yield data[:end], count
+        start, data = start + end, data[end:]
+        if stop is not None and start >= stop:
+            return
+        missing = 16 + struct.unpack_from("<Q", data)[0] - len(data) if len(data) >= 12 else piece
+        if missing > 1 << 40:
+            break
+    if data:
+        raise CorruptRecord(f"{source}: truncated record or broken length at byte {start}")
+
+
 def read_records(stream, source: str, piece: int = 8 << 20) -> Iterator[bytes]:
     """Records of an open file, read and checked in pieces of about ``piece`` bytes."""
-    rest = b""
-    while data := stream.read(piece):
-        data, whole = rest + data, 0
-        while whole + 12 <= len(data):
-            end = whole + 16 + struct.unpack_from("<Q", data, whole)[0]
-            if end > len(data):
-                break
-            whole = end
-        yield from unframe_records(data[:whole], source)
-        rest = data[whole:]
-    yield from unframe_records(rest, source)
+    for data, _ in whole_frames(stream, source, piece=piece):
+        yield from unframe_records(data, source)
 
 
 def count_frames(stream, source: str) -> int:
     """Number of records, from their length headers alone."""
-    count = 0
-    while header := stream.read(12):
-        if len(header) < 12:
-            raise CorruptRecord(f"{source}: truncated frame header after record {count}")
-        left = struct.unpack_from("<Q", header)[0] + 4
-        while left:
-            skipped = len(stream.read(min(left, 8 << 20)))
-            if not skipped:
-                raise CorruptRecord(f"{source}: truncated record {count}")
-            left -= skipped
-        count += 1
-    return count
+    return sum(count for _, count in whole_frames(stream, source))
+
+
+def _is_header(data: bytes) -> np.ndarray:
+    """Whether a length and its checksum stand at each byte that 12 bytes follow."""
+    n = max(0, len(data) - 11)
+    codes = np.frombuffer(data, np.uint8)
+    crc = np.full(n, 0xFFFFFFFF, np.uint32)
+    for j in range(8):
+        crc = _TABLE[(crc ^ codes[j:j + n]) & 0xFF] ^ (crc >> 8)
+    stored = sum(codes[8 + j:8 + j + n].astype(np.uint32) << np.uint32(8 * j) for j in range(4))
+    return mask_crc(crc ^ np.uint32(0xFFFFFFFF)) == stored
+
+
+def next_frame(file, start: int, size: int, piece: int = 1 << 20) -> int:
+    """First byte from ``start`` on at which a frame begins, or ``size``.
+
+    A frame has a valid header and is followed by another one or by the end of the file.
+    """
+    while start + 12 <= size:
+        file.seek(start)
+        data = file.read(piece + 11)
+        for at in np.flatnonzero(_is_header(data)).tolist():
+            end = start + at + 16 + struct.unpack_from("<Q", data, at)[0]
+            if end < size:
+                file.seek(end)
+                if _is_header(file.read(12)).any():
+                    return start + at
+            elif end == size:
+                return start + at
+        start += piece
+    return size
+
+
+def frames_in_range(file, source: str, start: int, stop: int, size: int) -> Iterator[tuple[bytes, int]]:
+    """Frames that begin in a byte range of a file of ``size`` bytes.
+
+    Where the range ends inside a record, the task of the next range looks for the first frame
+    behind it.  That must be the frame that follows here, or records would be lost or read twice;
+    it is not if a length is damaged or a record itself holds framed records.
+    """
+    begin = next_frame(file, start, size) if start else 0
+    if begin < stop:
+        file.seek(begin)
+        for data, count in whole_frames(file, source, begin, stop):
+            begin += len(data)
+            yield data, count
+    if begin != next_frame(file, stop, size):
+        raise CorruptRecord(f"{source}: no clear start of a record behind byte {stop}; a length checksum is wrong, or "
+                            "records hold framed records and the file must be read whole (splitBytes 0)")
 
 
 def unframe_records(data: bytes, source: str) -> list[bytes]:
@@ -335,51 +392,80 @@ def _row_values(schema: StructType, feats: dict, lengths: dict[str, int], source
 
 # ------------------------------------------------------------------ data source
 
-def _data_files(path: str) -> list[str]:
+#: Bytes of a record file that one task reads.
+SPLIT_BYTES = 128 << 20
+
+
+def _data_files(path: str) -> list[tuple[str, int]]:
+    """Record files at ``path`` with their sizes."""
     import pyarrow.fs as pafs
 
     fs, root = filesystem_and_path(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
-        return [path]
+        return [(root, info.size)]
     if info.type == pafs.FileType.NotFound:
         raise FileNotFoundError(f"no TFRecord files at {path}")
     files = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    names = sorted(f.path for f in files if f.type == pafs.FileType.File
-                   and not f.base_name.startswith(("_", ".")))
-    return names
+    return sorted((f.path, f.size) for f in files if f.type == pafs.FileType.File
+                  and not f.base_name.startswith(("_", ".")))
+
 
+#: Suffixes of files that are decompressed while they are read.
+COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
 
-class _FilePartition(InputPartition):
-    def __init__(self, path: str):
+
+class _FileRange(InputPartition):
+    """Records of a file that begin in a byte range; ``stop`` is None for a whole file."""
+
+    def __init__(self, path: str, size: int, start: int = 0, stop: int | None = None):
         super().__init__(path)
-        self.path = path
+        self.path, self.size, self.start, self.stop = path, size, start, stop
 
 
 class TFRecordReader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType, lengths: dict[str, int], count_only: bool):
+    def __init__(self, path: str, schema: StructType, lengths: dict[str, int], count_only: bool, split_bytes: int):
         self.count_only = count_only
         self.path = path
         self.schema = schema
         self.lengths = lengths
+        self.split_bytes = split_bytes
 
     def partitions(self):
-        return [_FilePartition(p) for p in _data_files(self.path)]
+        ranges = []
+        for path, size in _data_files(self.path):
+            if not 0 < self.split_bytes < size or path.endswith(COMPRESSED):
+                ranges.append(_FileRange(path, size))
+                continue
+            ranges += [_FileRange(path, size, start, min(start + self.split_bytes, size))
+                       for start in range(0, size, self.split_bytes)]
+        return ranges
+
+    def _frames(self, part: _FileRange) -> Iterator[tuple[bytes, int]]:
+        fs, _ = filesystem_and_path(self.path)
+        if part.stop is None:
+            with fs.open_input_stream(part.path, buffer_size=1 << 20) as f:
+                yield from whole_frames(f, part.path)
+        else:
+            with fs.open_input_file(part.path) as f:
+                yield from frames_in_range(f, part.path, part.start, part.stop, part.size)
 
     def read(self, partition):
         if partition is None:  # a folder without record files
             return
-        fs, _ = filesystem_and_path(self.path)
-        with fs.open_input_stream(partition.path, buffer_size=1 << 20) as f:
-            if self.count_only:
-                yield (count_frames(f, partition.path),)
-                return
-            for i, payload in enumerate(read_records(f, partition.path)):
+        if self.count_only:
+            yield (sum(count for _, count in self._frames(partition)),)
+            return
+        source = f"{partition.path} from byte {partition.start}" if partition.start else partition.path
+        i = 0
+        for data, count in self._frames(partition):
+            for i, payload in enumerate(unframe_records(data, source), i):
                 try:
                     feats = decode_example(payload)
                 except (IndexError, CorruptRecord, UnicodeDecodeError) as exc:
-                    raise CorruptRecord(f"{partition.path}: record {i} is not an Example: {exc}") from exc
-                yield _row_values(self.schema, feats, self.lengths, partition.path, i)
+                    raise CorruptRecord(f"{source}: record {i} is not an Example: {exc}") from exc
+                yield _row_values(self.schema, feats, self.lengths, source, i)
+            i += 1
 
 
 class _Written(WriterCommitMessage):
@@ -451,6 +537,9 @@ class TFRecordDataSource(DataSource):
     Option ``lengths``: a JSON object of column name to the exact number of
     values a record must hold (arrays) or that the column must be present
     (scalars); records that differ fail the job, naming the file.
+
+    Option ``splitBytes``: larger files are read by several tasks, each about this
+    many bytes; 0 reads every file in one task.  Compressed files are never split.
     """
 
     @classmethod
@@ -462,7 +551,8 @@ class TFRecordDataSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         lengths = json.loads(self.options.get("lengths", "{}"))
-        return TFRecordReader(self.options["path"], schema, lengths, self.options.get("countOnly") == "true")
+        return TFRecordReader(self.options["path"], schema, lengths, self.options.get("countOnly") == "true",
+                              int(self.options.get("splitBytes", SPLIT_BYTES)))
 
     def writer(self, schema: StructType, overwrite: bool) -> TFRecordWriter:
         return TFRecordWriter(self.options["path"], schema, overwrite)
@@ -489,15 +579,17 @@ def write_tfrecords(df, path: str, max_files: int | None = None, files: int | No
     df.write.format("tfrecord").mode("append").save(path)
 
 
-def count_tfrecords(spark, path: str):
-    """``n_records`` for every file, counted without decoding the records."""
+def count_tfrecords(spark, path: str, split_bytes: int = SPLIT_BYTES):
+    """``n_records`` for every file or part of one, counted without decoding the records."""
     register(spark)
-    return spark.read.schema("n_records bigint").format("tfrecord").option("countOnly", "true").load(path)
+    return (spark.read.schema("n_records bigint").format("tfrecord").option("countOnly", "true")
+            .option("splitBytes", split_bytes).load(path))
 
 
-def read_tfrecords(spark, path: str, schema: StructType | str, lengths: dict[str, int] | None = None):
+def read_tfrecords(spark, path: str, schema: StructType | str, lengths: dict[str, int] | None = None,
+                   split_bytes: int = SPLIT_BYTES):
     register(spark)
-    reader = spark.read.schema(schema).format("tfrecord")
+    reader = spark.read.schema(schema).format("tfrecord").option("splitBytes", split_bytes)
     if lengths:
         reader = reader.option("lengths", json.dumps(lengths))
     return reader.load(path)

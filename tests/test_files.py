@@ -1,9 +1,11 @@
 """Record and text formats: round trips, checksums and malformed input."""
 
+import io
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickspark.sources import tfrecord
 from clickspark.sources.libsvm import count_records, parse_libsvm_lines
@@ -43,6 +45,51 @@ def test_tfrecord_round_trip_and_failures(spark):
         tfrecord.read_tfrecords(spark, out, schema).collect()
 
 
+def _records():
+    """Payloads made up for the test, of no bytes up to more than a read-ahead."""
+    return [b"", b"a", b"\x00" * 40, bytes(range(256)), b"", b"end" * 9]
+
+
+@pytest.mark.parametrize("piece", [8 << 20, 7])
+def test_records_of_a_file_cut_anywhere(piece, monkeypatch):
+    payloads = _records()
+    data = tfrecord.frame_records(payloads)
+    monkeypatch.setattr(tfrecord.next_frame, "__defaults__", (piece,))
+    for cut in range(1, len(data)):
+        found = []
+        for start, stop in ((0, cut), (cut, len(data))):
+            for frames, count in tfrecord.frames_in_range(io.BytesIO(data), "f", start, stop, len(data)):
+                own = tfrecord.unframe_records(frames, "f")
+                assert len(own) == count
+                found += own
+        assert found == payloads, cut
+
+
+def test_a_cut_that_could_lose_records_fails():
+    """A record that holds framed records, and a damaged length behind the cut."""
+    inner = tfrecord.frame_records([b"x" * 30] * 3)
+    nested = tfrecord.frame_records([b"first", inner, b"last"])
+    with pytest.raises(tfrecord.CorruptRecord, match="behind byte 40"):
+        list(tfrecord.frames_in_range(io.BytesIO(nested), "f", 0, 40, len(nested)))
+    damaged = bytearray(tfrecord.frame_records([b"x" * 30] * 3))
+    damaged[46] ^= 1  # a deliberately corrupted length
+    with pytest.raises(tfrecord.CorruptRecord, match="behind byte 40"):
+        list(tfrecord.frames_in_range(io.BytesIO(bytes(damaged)), "f", 0, 40, len(damaged)))
+
+
+def test_several_tasks_read_one_record_file(spark):
+    rows = [(k, "v" * (k % 50)) for k in range(500)]
+    out = os.path.join(_fresh(), "records")
+    tfrecord.write_tfrecords(spark.createDataFrame(rows, "k bigint, v string"), out, files=1)
+    parts = tfrecord.read_tfrecords(spark, out, "k bigint, v string", split_bytes=2000)
+    by_task = parts.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(by_task) > 5 and max(r["count"] for r in by_task) < 100
+    assert sorted(map(tuple, parts.collect())) == rows
+    counted = tfrecord.count_tfrecords(spark, out, split_bytes=2000)
+    assert counted.count() > 5 and counted.agg(F.sum("n_records")).first()[0] == 500
+    assert tfrecord.count_tfrecords(spark, out).collect() == [(500,)]
+
+
 def test_tsv_round_trip_odd_text(spark):
     # made-up field values for the round trip: tabs, quotes, line breaks, spaces, NULL and ''
     rows = [("1", "x\ty", 1.5), ("2", 'q"q', None), ("3", "r\rs\nt", 2.0), ("4", "  sp ", 0.0),
