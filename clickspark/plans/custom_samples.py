@@ -92,11 +92,11 @@ CONFIGURED_SAMPLES_SQL = _configured_sql()
 
 # ------------------------------------------------------------------ growing dictionary
 
-def extend_dictionary(dictionary: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the values of ``rows`` that a feature dictionary lacks; existing indices stay.
+def new_slots(dictionary: DataFrame, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Slots for the values of ``rows`` that a feature dictionary lacks.
 
-    New values follow the last index by the day (``dt``) that brought them, then field,
-    NULL first, then code-point order.  ``added_dt`` holds that day.
+    They follow its last index by the day (``dt``) that brought them, then field, NULL
+    first, then code-point order.  ``added_dt`` holds that day.
     """
     values = rows.select("dt", F.inline(F.array(*[
         F.struct(F.lit(f).alias("field"), value_text(f).alias("value")) for f in fields])))
@@ -108,17 +108,30 @@ def extend_dictionary(dictionary: DataFrame, rows: DataFrame, fields: Sequence[s
                  dictionary.where(F.col("field").isin(list(fields))).select("field", "field_pos").distinct().collect()}
     place = F.create_map(*[F.lit(x) for pair in positions.items() for x in pair])[F.col("field")]
     following = dictionary.agg(F.max("index")).first()[0] + 1
-    added = dense_positions(new.withColumn("field_pos", place), [], ["added_dt", "field_pos", "value"]).select(
+    return dense_positions(new.withColumn("field_pos", place), [], ["added_dt", "field_pos", "value"]).select(
         "field", "field_pos", "value", F.lit(False).alias("is_unknown"), (F.col("pos") + following).alias("index"), "added_dt")
-    return dictionary.withColumn("added_dt", F.lit(None).cast("string")).unionByName(added)
+
+
+def extend_dictionary(store: StateStore, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the new values of ``rows`` to a saved feature dictionary and return all of it.
+
+    Existing slots keep their index and the day that added them (NULL for those of the
+    first fit), and days that were added before change nothing.  Later encoding runs
+    load the extended dictionary.
+    """
+    store.extend("dictionary", new_slots(store.get("dictionary"), rows, fields))
+    dictionary = store.get("dictionary")
+    if "added_dt" not in dictionary.columns:
+        dictionary = dictionary.withColumn("added_dt", F.lit(None).cast("string"))
+    return dictionary
 
 
 def extend_feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary of the scaled samples, extended by the values of the test days and saved again."""
     store = StateStore(spark, f"{fresh_dir(spark, 'extended_index')}/state")
     fit_scaled_state(spark, _rows(spark, data_dir, TRAIN_DATES).checkpoint(), store)
-    extended = extend_dictionary(store.get("dictionary"), _rows(spark, data_dir, TEST_DATES), CATEGORICAL)
-    return store.put("extended_dictionary", extended).select("field", "value", "is_unknown", "index", "added_dt")
+    extended = extend_dictionary(store, _rows(spark, data_dir, TEST_DATES), CATEGORICAL)
+    return extended.select("field", "value", "is_unknown", "index", "added_dt")
 
 
 EXTEND_FEATURE_INDEX_SQL = f"""

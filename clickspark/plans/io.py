@@ -98,13 +98,21 @@ DIN_FILE_SCHEMA = T.StructType([
     for c in DIN_COLUMNS if c != "split"])
 
 
-def tfrecord_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequence samples written as TFRecord files per split, read back with checksums verified."""
-    out = fresh_dir(spark, "tfrecord_sink")
+def write_sequence_records(spark: SparkSession, data_dir: str) -> str:
+    """Write the sequence samples of both splits as TFRecord files; returns their folder."""
+    out = fresh_dir(spark, "sequence_records")
     run_din_samples(spark, _rows(spark, data_dir, TRAIN_DATES), out, True)
     run_din_samples(spark, _rows(spark, data_dir, TEST_DATES), out, False)
-    back = _read_splits(out, lambda p: read_tfrecords(spark, p, DIN_FILE_SCHEMA))
-    return back.select(*DIN_COLUMNS)
+    return out
+
+
+def read_sequence_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _read_splits(folder, lambda p: read_tfrecords(spark, p, DIN_FILE_SCHEMA)).select(*DIN_COLUMNS)
+
+
+def tfrecord_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequence samples written as TFRecord files per split, read back with checksums verified."""
+    return read_sequence_records(spark, write_sequence_records(spark, data_dir))
 
 
 INDEX_FILE_SCHEMA = "trace_id string, feature_index array<bigint>, feature_value array<double>, label bigint"

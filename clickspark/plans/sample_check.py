@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.operators.joins import broadcast_if_small
-from clickspark.plans.common import fresh_dir
-from clickspark.plans.io import tfrecord_sink
+from clickspark.plans.io import read_sequence_records, write_sequence_records
 from clickspark.plans.samples import DIN_COLUMNS
-from clickspark.sources.state import save_text
+from clickspark.sources.state import load_text, save_text
 from clickspark.spec import HISTORIES
 
 HISTORY_LENGTH = 20
+SCHEMA_FILE = "input_schema"
 #: Name, type and number of values of each model input.
 INPUT_SCHEMA = [(c, "string" if c == "age_level" else "int64", HISTORY_LENGTH if c in HISTORIES else 1)
                 for c in DIN_COLUMNS if c not in ("trace_id", "split")]
@@ -72,9 +72,19 @@ def check_samples(train: DataFrame, test: DataFrame, schema: Sequence[tuple[str,
         F.when(F.col("feature").isin([name for name, _ in known]), F.coalesce("found", F.lit(0))).alias("unseen_rows"))
 
 
+def save_input_schema(spark: SparkSession, folder: str, schema: Sequence[tuple[str, str, int]] = INPUT_SCHEMA) -> None:
+    """Save the model's input schema as JSON beside what is stored in ``folder``."""
+    save_text(spark, json.dumps([{"feature": f, "type": t, "length": n} for f, t, n in schema]), f"{folder}/{SCHEMA_FILE}")
+
+
+def load_input_schema(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    return [(e["feature"], e["type"], e["length"]) for e in json.loads(load_text(spark, f"{folder}/{SCHEMA_FILE}"))]
+
+
 def check_samples_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the attention model's input schema and check the stored test samples against it."""
-    stored = tfrecord_sink(spark, data_dir).checkpoint()
-    entries = [{"feature": f, "type": t, "length": n} for f, t, n in INPUT_SCHEMA]
-    save_text(spark, json.dumps(entries), f"{fresh_dir(spark, 'din_model')}/input_schema")
-    return check_samples(stored.where(F.col("split") == "train"), stored.where(F.col("split") == "test"))
+    """Save the attention model's input schema beside its stored samples and check the test samples against it."""
+    folder = write_sequence_records(spark, data_dir)
+    save_input_schema(spark, folder)
+    stored = read_sequence_records(spark, folder).checkpoint()
+    return check_samples(stored.where(F.col("split") == "train"), stored.where(F.col("split") == "test"),
+                         load_input_schema(spark, folder))

@@ -181,13 +181,16 @@ def fit_scaled_state(spark: SparkSession, train: DataFrame, store: StateStore,
     store.put_text("field_order", ", ".join(fields))
 
 
-def load_index_state(store: StateStore, fields: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Reload a saved dictionary and scaler; the saved field order must match ``fields``."""
+def load_index_state(store: StateStore, fields: Sequence[str], version: int | None = None) -> tuple[DataFrame, dict]:
+    """Reload a saved dictionary and scaler; the saved field order must match ``fields``.
+
+    A dictionary that has been extended since comes with all new slots, or as it was at ``version``.
+    """
     order = store.get_text("field_order")
     if order != ", ".join(fields):
         raise ValueError(f"saved field order '{order}' differs from the requested fields "
                          f"'{', '.join(fields)}'")
-    return store.get("dictionary"), {r["feature"]: r["stddev"] for r in store.get("scaler").collect()}
+    return store.get("dictionary", version), {r["feature"]: r["stddev"] for r in store.get("scaler").collect()}
 
 
 def encode_scaled(rows: DataFrame, dictionary: DataFrame, std: dict, categorical: Sequence[str] = CATEGORICAL,

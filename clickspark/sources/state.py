@@ -65,7 +65,11 @@ def save_json_vocabulary(vocabulary: DataFrame, path: str, chunk: int = 10_000)
 
 
 class StateStore:
-    """A folder of named state tables and texts."""
+    """A folder of named state tables and texts.
+
+    A table can grow: :meth:`extend` appends rows as its next version and leaves
+    older rows as they are, so whoever still reads an older version is not disturbed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,11 +79,41 @@ class StateStore:
         return f"{self.root}/{name}"
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
+        if self.version(name):
+            raise FileExistsError(f"{self.path(name)} has been extended; save a new table in another folder")
         save_table(df, self.path(name))
         return self.get(name)
 
-    def get(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.path(name))
+    def _added(self, name: str) -> DataFrame | None:
+        try:
+            return load_table(self.spark, f"{self.path(name)}_added")
+        except MissingState:
+            return None
+
+    def version(self, name: str) -> int:
+        """How often the table has been extended."""
+        added = self._added(name)
+        return 0 if added is None else added.agg(F.max("version")).first()[0]
+
+    def extend(self, name: str, rows: DataFrame) -> int:
+        """Append ``rows`` as the next version and return its number.
+
+        Without rows the version stays.  Of two writers at the same time one fails.
+        """
+        version, rows = self.version(name), rows.checkpoint()
+        if rows.isEmpty():
+            return version
+        rows.write.mode("error").parquet(f"{self.path(name)}_added/version={version + 1}")
+        return version + 1
+
+    def get(self, name: str, version: int | None = None) -> DataFrame:
+        """The table with all extensions, or those up to ``version`` (0: none)."""
+        table, added = load_table(self.spark, self.path(name)), self._added(name)
+        if added is None:
+            return table
+        if version is not None:
+            added = added.where(F.col("version") <= version)
+        return table.unionByName(added.drop("version"), allowMissingColumns=True)
 
     def put_text(self, name: str, text: str) -> None:
         save_text(self.spark, text, self.path(name))
