@@ -2,18 +2,23 @@
 
 The impression table is read as a file stream.  Each micro-batch keeps the
 rows of the configured date range, collapses copies inside the batch, drops
-trace ids the sink already holds (an anti-join against only the ``dt``
-partitions the batch touches), encodes with the saved dictionary and scaler,
-and appends to the sample folder partitioned by ``dt``.  Progress is
-checkpointed; because the append is idempotent per trace id, a batch replayed
-after a failure adds nothing twice.  State is memory-free: de-duplication
-lives in the sink, so it does not grow with a state store.
+trace ids the sink already holds, encodes with the saved dictionary and scaler,
+and appends to the sample folder.  Progress is checkpointed; because the append
+is idempotent per trace id, a batch replayed after a failure adds nothing twice.
+
+The sample folder is its own index of the ids seen so far: it is partitioned by
+``dt`` and by a hash bucket of the trace id, and a batch reads the ids of only
+those buckets that its rows fall into.  So a few late rows cost little however
+many impressions their day has, and rows and ids are always written together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.functions.missing import fill_missing
@@ -26,12 +31,24 @@ from clickspark.sources.state import StateStore
 from clickspark.spec import NUMERIC_COLUMNS, SAMPLE_COLUMNS, TEST_DATES, TRAIN_DATES
 
 
-def _existing_ids(spark: SparkSession, sink: str, dts: list[str]) -> DataFrame | None:
+#: Buckets of trace ids a day.  A sample folder must be continued with the number it was started with.
+ID_BUCKETS = 256
+
+
+def id_bucket(trace_id: str = "trace_id") -> Column:
+    return F.pmod(F.xxhash64(trace_id), F.lit(ID_BUCKETS)).cast("int")
+
+
+def existing_ids(rows: DataFrame, sink: str) -> DataFrame | None:
+    """Ids that the sink holds in the buckets of ``rows`` (``dt`` and ``bucket``), or None before the first write."""
     try:
-        done = spark.read.parquet(sink)
+        done = rows.sparkSession.read.parquet(sink)
     except AnalysisException:
         return None
-    return done.where(F.col("dt").isin(dts)).select("trace_id")
+    # At most one row per day and bucket.
+    touched = rows.groupBy("dt").agg(F.collect_set("bucket").alias("buckets")).collect()
+    wanted = reduce(or_, [(F.col("dt") == r["dt"]) & F.col("bucket").isin(r["buckets"]) for r in touched], F.lit(False))
+    return done.where(wanted).select("trace_id")
 
 
 def _stream_location(source: str) -> tuple[str, str | None]:
@@ -51,8 +68,7 @@ def encode_stream(spark: SparkSession, source: str, state_dir: str, sink: str, c
                   dates: tuple[str, str], max_files_per_trigger: int = 1000):
     """Start the streaming encoder; returns the running query (``availableNow`` trigger).
 
-    Every micro-batch reads the ids that its dates already have in the sink, so few
-    large batches cost less than many small ones.
+    The sink gets the columns ``trace_id, feature_index, feature_value, label, dt, bucket``.
     """
     store = StateStore(spark, state_dir)
     dictionary, std = load_index_state(store, SCALED_FIELDS)
@@ -68,17 +84,14 @@ def encode_stream(spark: SparkSession, source: str, state_dir: str, sink: str, c
               .select(*SAMPLE_COLUMNS))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dts = [r["dt"] for r in batch.select("dt").distinct().collect()]
-        if not dts:
-            return
-        rows = fill_missing(batch.dropDuplicates(["trace_id"]),
-                            [c for c in SAMPLE_COLUMNS if c in NUMERIC_COLUMNS])
-        existing = _existing_ids(batch.sparkSession, sink, dts)
+        rows = batch.dropDuplicates(["trace_id"]).withColumn("bucket", id_bucket())
+        existing = existing_ids(rows, sink)
         if existing is not None:
             rows = rows.join(existing, "trace_id", "left_anti")
-        encoded = encode_scaled(rows, dictionary, std, keep=("label", "dt"))
-        (encoded.select("trace_id", "feature_index", "feature_value", "label", "dt")
-         .write.mode("append").partitionBy("dt").parquet(sink))
+        rows = fill_missing(rows, [c for c in SAMPLE_COLUMNS if c in NUMERIC_COLUMNS])
+        encoded = encode_scaled(rows, dictionary, std, keep=("label", "dt", "bucket"))
+        (encoded.select("trace_id", "feature_index", "feature_value", "label", "dt", "bucket")
+         .repartition("dt", "bucket").write.mode("append").partitionBy("dt", "bucket").parquet(sink))
 
     return (stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)

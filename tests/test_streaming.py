@@ -1,5 +1,7 @@
 """The streaming encoder over several input files: restart, replay and copies that arrive later."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from clickspark.plans.common import all_rows, table
 from clickspark.session import run_dir
 from clickspark.sources.state import StateStore
 from clickspark.spec import TEST_DATES
-from clickspark.streaming.encode import encode_stream
+from clickspark.streaming.encode import encode_stream, existing_ids, id_bucket
 
 from .conftest import rows_of
 
@@ -44,3 +46,16 @@ def test_restart_replay_and_late_copies(spark, sf_dir, arrived):
     assert everything == rows_of(wanted.select(*names))
     # Progress that was lost makes the stream read all files again.
     assert run("lost-progress") == everything
+
+
+def test_a_small_delivery_reads_few_ids(spark):
+    """Two late rows of a day with 5,000 impressions."""
+    sink = f"{run_dir(spark, 'stream-ids')}/samples"
+    rows = spark.range(5000).select(F.concat(F.lit("t"), "id").alias("trace_id"), F.lit("20191015").alias("dt"))
+    late = rows.where("trace_id in ('t7', 't4000')").withColumn("bucket", id_bucket())
+    assert existing_ids(late, sink) is None
+    rows.withColumn("bucket", id_bucket()).repartition("dt", "bucket").write.partitionBy("dt", "bucket").parquet(sink)
+    read = existing_ids(late, sink)
+    found = {r["trace_id"] for r in read.collect()}
+    assert {"t7", "t4000"} <= found and len(found) < 100
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", read._jdf.queryExecution().executedPlan().toString())
