@@ -2,20 +2,15 @@
 
 FM terms are pure Spark: records are unpivoted to one row per field, joined
 to the parameter table and folded back per row with map-side partial sums.
-Attention pools need small dense networks per row; rows are assembled with
-joins (candidate and history vectors) and the network runs on Arrow batches
-in ``mapInPandas``, with parameters shipped once as a broadcast variable.
+Attention pools get their vectors by joins and weigh them with array functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickspark.operators.joins import broadcast_if_small, spread_padding
 
@@ -66,25 +61,34 @@ def gather_history(rows: DataFrame, key: str, steps: list[tuple[str, DataFrame,
                          F.transform("_s", lambda s: s["_m"]).alias(f"{out}_mask"))
 
 
-def stack(series: pd.Series, width: int | None = None) -> np.ndarray:
-    """Arrow list column to a 2-D (or 3-D for nested lists) float array."""
-    if len(series) == 0:
-        return np.zeros((0, width or 0))
-    first = series.iloc[0]
-    if len(first) and isinstance(first[0], (list, np.ndarray)):
-        return np.stack([np.stack(list(x)) for x in series]).astype(np.float64)
-    return np.stack(list(series)).astype(np.float64)
-
-
-def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
-                params: dict | None = None) -> DataFrame:
-    """Run ``fn(batch, params)`` on Arrow batches; params travel as one broadcast."""
-    sc = df.sparkSession.sparkContext
-    shared = sc.broadcast(params or {})
-
-    def run(batches):
-        p = shared.value
-        for pdf in batches:
-            if len(pdf):
-                yield fn(pdf, p)
-    return df.mapInPandas(run, schema)
+def relevance(candidate: Column, step: Column, dim: int) -> Column:
+    """Inner product of two vectors over the square root of their length."""
+    products = F.zip_with(candidate, step, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / math.sqrt(dim)
+
+
+def attention_pool(rows: DataFrame, key: str, dim: int, gated: bool = False) -> DataFrame:
+    """Weighted sum of each row's history vectors, by relevance to its candidate.
+
+    ``rows`` has the candidate's vector ``q``, the history ``hist`` and ``hist_mask``,
+    which is false on padding.  Weights are a softmax over the history, or with
+    ``gated`` each step's own sigmoid; the candidate's vector then follows the sum.
+    An empty history gives zeros.  ``n_used`` counts the steps that took part.
+    """
+    used = F.transform(F.filter(F.arrays_zip("hist", "hist_mask"), lambda s: s["hist_mask"]), lambda s: s["hist"])
+    rows = rows.select(key, "q", used.alias("steps")).withColumn(
+        "scores", F.transform("steps", lambda h: relevance(F.col("q"), h, dim)))
+    if gated:
+        weights = F.transform("scores", lambda s: 1 / (1 + F.exp(-s)))
+    else:
+        highest = F.array_max("scores")
+        weights = F.transform("scores", lambda s: F.exp(s - highest))
+    rows = rows.withColumn("weights", weights)
+    pooled = F.aggregate(F.zip_with("steps", "weights", lambda h, w: F.transform(h, lambda x: x * w)),
+                         F.array_repeat(F.lit(0.0), dim), lambda total, h: F.zip_with(total, h, lambda a, b: a + b))
+    if gated:
+        pooled = F.concat(pooled, "q")
+    else:
+        whole = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w)
+        pooled = F.transform(pooled, lambda x: F.when(whole > 0, x / whole).otherwise(0.0))
+    return rows.select(key, pooled.alias("pooled"), F.size("steps").alias("n_used"))

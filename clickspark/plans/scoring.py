@@ -1,28 +1,20 @@
-"""Scoring samples with model parameters.
+"""Scoring samples with given model parameters.
 
-* FM terms from the given factorization-machine parameter table.
-* Attention pools of behaviour histories over the given item and category
-  vectors: the softmax form (weights from a relevance network) and the gated
-  form (sigmoid gates, unnormalised sum, followed by the candidate's vector).
-  The relevance networks use fixed, seed-generated weights unless trained
-  parameters are passed.
-
-Scoring with trained models lives with their training jobs in
-:mod:`clickspark.plans.training`.
+* FM terms from a factorization-machine parameter table.
+* Attention pools of behaviour histories over item and category vectors.  How
+  relevant a clicked item is to the candidate follows from their trained vectors.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.functions.history import history_pad
-from clickspark.operators import nn
 from clickspark.operators.encoders import vector_lookup
-from clickspark.operators.scoring import fm_terms, gather_history, map_batches, stack
-from clickspark.plans.common import all_rows, table
+from clickspark.operators.scoring import attention_pool, fm_terms, gather_history
+from clickspark.plans.columns import history_pad_sql
+from clickspark.plans.common import DISTINCT_SQL, all_rows, table
 from clickspark.plans.samples import DEEPFM_SAMPLES_SCALED_SQL, deepfm_samples_scaled
 
 FM_DIM = 8
@@ -70,78 +62,34 @@ def candidate_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cand.join(hist, "trace_id")
 
 
-def softmax_attention_params(dim: int, seed: int = 7, sizes=(80, 40, 1)) -> dict:
-    rng = np.random.default_rng(seed)
-    p: dict = {}
-    nn.init_mlp(p, "att", 4 * dim, sizes, rng)
-    return p
-
-
-def gated_attention_params(dim: int, seed: int = 11, sizes=(32, 16, 1)) -> dict:
-    rng = np.random.default_rng(seed)
-    p: dict = {}
-    nn.init_mlp(p, "gate", 4 * dim, sizes, rng)
-    return p
-
-
-def softmax_pool(p: dict, q: nn.Node, h: nn.Node, mask: np.ndarray, name: str = "att",
-                 rate: float = 0.0, rng=None) -> nn.Node:
-    """u = sum_t softmax(a_t / sqrt(d)) h_t with a_t = MLP([q, h_t, q - h_t, q * h_t])."""
-    b, t, d = h.shape
-    qt = nn.Node(np.broadcast_to(q.v[:, None, :], (b, t, d)).copy(), (q,))
-    qt.back = lambda g: nn._acc(q, g.sum(axis=1))
-    x = nn.concat([qt, h, nn.sub(qt, h), nn.mul(qt, h)], axis=-1)
-    params = {k: v if isinstance(v, nn.Node) else nn.const(v) for k, v in p.items()}
-    sizes = [params[f"{name}.{i}.b"].shape[1] for i in range(_depth(p, name))]
-    a = nn.mlp(x, params, name, sizes, hidden="sigmoid", last=None, rate=rate, rng=rng)
-    scores = nn.scale(nn.reshape(a, (b, t)), 1.0 / np.sqrt(d))
-    w = nn.masked_softmax(scores, mask)
-    return nn.total(nn.mul(nn.reshape(w, (b, t, 1)), h), axis=1)
-
-
-def gated_pool(p: dict, q: nn.Node, h: nn.Node, mask: np.ndarray, name: str = "gate") -> nn.Node:
-    """[sum_t g_t h_t, q] with g_t = sigmoid(MLP([h_t, h_t - q, q, q * h_t])), padding masked."""
-    b, t, d = h.shape
-    qt = nn.Node(np.broadcast_to(q.v[:, None, :], (b, t, d)).copy(), (q,))
-    qt.back = lambda g: nn._acc(q, g.sum(axis=1))
-    x = nn.concat([h, nn.sub(h, qt), qt, nn.mul(qt, h)], axis=-1)
-    params = {k: v if isinstance(v, nn.Node) else nn.const(v) for k, v in p.items()}
-    sizes = [params[f"{name}.{i}.b"].shape[1] for i in range(_depth(p, name))]
-    g = nn.sigmoid(nn.mlp(x, params, name, sizes, hidden="relu", last=None))
-    g = nn.mul(g, nn.const(mask[..., None].astype(np.float64)))
-    pooled = nn.total(nn.mul(g, h), axis=1)
-    return nn.concat([pooled, q], axis=-1)
-
-
-def _depth(p: dict, name: str) -> int:
-    i = 0
-    while f"{name}.{i}.w" in p:
-        i += 1
-    return i
-
-
-def _pool_batch(kind: str):
-    def run(pdf: pd.DataFrame, p: dict) -> pd.DataFrame:
-        q = nn.const(stack(pdf["q"]))
-        h = nn.const(stack(pdf["hist"]))
-        mask = np.stack([np.asarray(m, dtype=bool) for m in pdf["hist_mask"]])
-        out = softmax_pool(p, q, h, mask) if kind == "softmax" else gated_pool(p, q, h, mask)
-        return pd.DataFrame({"trace_id": pdf["trace_id"].values, "pooled": list(out.v),
-                             "n_used": mask.sum(axis=1).astype(np.int32)})
-    return run
-
-
-def attention_pool_softmax(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
-    """Softmax-attention pool of each impression's last 20 positive history steps."""
-    rows = candidate_and_history(spark, data_dir)
-    params = params or softmax_attention_params(2 * VECTOR_DIM)
-    return map_batches(rows, _pool_batch("softmax"),
-                       "trace_id string, pooled array<double>, n_used int", params)
-
-
-def attention_pool_gated(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
-    """Gated pool of the history followed by the candidate's vector."""
-    rows = candidate_and_history(spark, data_dir)
-    params = params or gated_attention_params(2 * VECTOR_DIM)
-    return map_batches(rows, _pool_batch("gated"),
-                       "trace_id string, pooled array<double>, n_used int", params)
+def attention_pool_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each impression's last 20 clicked items as one vector, weighted by how near they are to the candidate."""
+    return attention_pool(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM)
+
+
+def attention_pool_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the last 20 clicked items, each let through as far as it fits the candidate, then the candidate."""
+    return attention_pool(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM, gated=True)
+
+
+_ZERO_SQL = f"list_resize([]::DOUBLE[], {VECTOR_DIM}, 0.0)"
+
+
+def _attention_sql(weight: str, whole: str, pooled: str) -> str:
+    sums = [f"coalesce(sum(w * v[{k + 1}]) / {whole}, 0)" for k in range(2 * VECTOR_DIM)]
+    return f"""
+WITH d AS (SELECT trace_id, item_id, cate_id, {history_pad_sql('hist_items')} AS items, {history_pad_sql('hist_cates')} AS cates
+           FROM ({DISTINCT_SQL})),
+q AS (SELECT trace_id, list_concat(coalesce(i.vec, {_ZERO_SQL}), coalesce(c.vec, {_ZERO_SQL})) AS q
+      FROM d LEFT JOIN item_vectors i USING (item_id) LEFT JOIN cate_vectors c ON d.cate_id = c.cate_id),
+e AS (SELECT trace_id, unnest(items) AS item_id, unnest(cates) AS cate_id FROM d),
+h AS (SELECT e.trace_id, list_concat(coalesce(i.vec, {_ZERO_SQL}), coalesce(c.vec, {_ZERO_SQL})) AS v
+      FROM e LEFT JOIN item_vectors i USING (item_id) LEFT JOIN cate_vectors c ON e.cate_id = c.cate_id WHERE e.item_id <> 0),
+r AS (SELECT trace_id, v, list_dot_product(q, v) / sqrt({2 * VECTOR_DIM}) AS s FROM h JOIN q USING (trace_id)),
+p AS (SELECT q.trace_id, q.q, v, {weight} AS w FROM q LEFT JOIN r USING (trace_id))
+SELECT trace_id, {pooled.format(sums=", ".join(sums))} AS pooled, CAST(count(v) AS INTEGER) AS n_used FROM p GROUP BY trace_id, q
+"""
+
+
+ATTENTION_POOL_SOFTMAX_SQL = _attention_sql("exp(s)", "sum(w)", "[{sums}]")
+ATTENTION_POOL_GATED_SQL = _attention_sql("1 / (1 + exp(-s))", "1", "list_concat([{sums}], q)")

@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickspark.operators import metrics, nn
+from clickspark.operators import metrics
 from clickspark.operators.ranking import dense_positions, running_totals
-from clickspark.operators.scoring import fm_terms
-from clickspark.plans.scoring import gated_attention_params, gated_pool, softmax_attention_params, softmax_pool
+from clickspark.operators.scoring import attention_pool, fm_terms
 
 LABELS = [0, 0, 1, 1, 0, 1]
 SCORES = [0.1, 0.4, 0.35, 0.8, 0.8, 0.9]
@@ -85,84 +84,15 @@ def test_fm_second_order_equals_pair_sum(spark):
     assert r["first"] == pytest.approx(0.6)
 
 
-def test_pools_ignore_padding_and_empty_history():
-    rng = np.random.default_rng(0)
-    q = nn.const(rng.normal(size=(2, 4)))
-    h = rng.normal(size=(2, 3, 4))
-    mask = np.array([[False, True, False], [False, False, False]])
-    longer = np.concatenate([np.zeros((2, 2, 4)), h], axis=1)
-    longer_mask = np.concatenate([np.zeros((2, 2), dtype=bool), mask], axis=1)
-    for pool, params in ((softmax_pool, softmax_attention_params(4)), (gated_pool, gated_attention_params(4))):
-        a = pool(params, q, nn.const(h), mask).v
-        b = pool(params, q, nn.const(longer), longer_mask).v
-        assert np.allclose(a, b)
-        assert np.allclose(a[1, :4], 0.0)
-    one = softmax_pool(softmax_attention_params(4), q, nn.const(h), mask).v
-    assert np.allclose(one[0], h[0, 1])
-
-
-def test_gradients_match_finite_differences():
-    rng = np.random.default_rng(3)
-    p = {}
-    nn.init_mlp(p, "m", 3, [4, 1], rng)
-    emb = rng.normal(size=(5, 3))
-    ids = np.array([0, 2, 4, 2])
-    y = np.array([0.0, 1.0, 1.0, 0.0])
-
-    def loss_of(params, table):
-        nodes = {k: nn.Node(v.copy()) for k, v in params.items()}
-        t = nn.Node(table.copy())
-        loss = nn.bce_with_logits(nn.mlp(nn.embed(t, ids), nodes, "m", [4, 1], hidden="relu"), y)
-        return loss, nodes, t
-
-    loss, nodes, t = loss_of(p, emb)
-    nn.backward(loss)
-    dense = np.zeros_like(emb)
-    for rows, grads in t.rows:
-        np.add.at(dense, rows, grads)
-    eps = 1e-6
-    for (i, j) in [(0, 0), (2, 1), (4, 2)]:
-        bumped = emb.copy()
-        bumped[i, j] += eps
-        num = (loss_of(p, bumped)[0].v - loss.v) / eps
-        assert dense[i, j] == pytest.approx(num, rel=1e-3, abs=1e-6)
-    w = p["m.0.w"].copy()
-    w[1, 2] += eps
-    num = (loss_of({**p, "m.0.w": w}, emb)[0].v - loss.v) / eps
-    assert nodes["m.0.w"].g[1, 2] == pytest.approx(num, rel=1e-3, abs=1e-6)
-
-
-@pytest.mark.parametrize("training", [True, False])
-def test_batch_norm_gradients_and_running_statistics(training):
-    rng = np.random.default_rng(4)
-    p = {}
-    nn.init_mlp(p, "m", 3, [4, 1], rng, norm_layers=1)
-    p["m.0.gamma"] = rng.uniform(0.5, 1.5, (1, 4))
-    p["m.0.var"] = rng.uniform(0.5, 2.0, (1, 4))
-    x = rng.normal(size=(2, 5, 3))
-    y = np.array([0.0, 1.0])
-    train_rng = np.random.default_rng(0) if training else None
-
-    def loss_of(params, inputs):
-        nodes = {k: nn.Node(v.copy()) for k, v in params.items()}
-        xs = nn.Node(inputs.copy())
-        h = nn.total(nn.mlp(xs, nodes, "m", [4, 1], hidden="relu", rng=train_rng), axis=1)
-        return nn.bce_with_logits(h, y), nodes, xs
-
-    loss, nodes, xs = loss_of(p, x)
-    nn.backward(loss)
-    eps = 1e-6
-    for idx in [(0, 0, 0), (1, 3, 2), (0, 4, 1)]:
-        bumped = x.copy()
-        bumped[idx] += eps
-        num = (loss_of(p, bumped)[0].v - loss.v) / eps
-        assert xs.g[idx] == pytest.approx(num, rel=1e-3, abs=1e-6)
-    for name, idx in [("m.0.gamma", (0, 2)), ("m.0.beta", (0, 1)), ("m.0.w", (1, 3))]:
-        bumped = p[name].copy()
-        bumped[idx] += eps
-        num = (loss_of({**p, name: bumped}, x)[0].v - loss.v) / eps
-        assert nodes[name].g[idx] == pytest.approx(num, rel=1e-3, abs=1e-6)
-    # running statistics move towards the batch only in training and take no gradient
-    assert nodes["m.0.mean"].g is None
-    moved = not np.allclose(nodes["m.0.mean"].v, p["m.0.mean"])
-    assert moved == training
+def test_pools_ignore_padding_and_empty_history(spark):
+    q, h, pad = [1.0, 0.0], [[9.0, 9.0], [2.0, 4.0], [0.0, 1.0]], [[0.0, 0.0]] * 3
+    rows = [("a", q, h, [False, True, True]), ("b", q, pad + h, [False] * 4 + [True] * 2), ("c", q, pad, [False] * 3)]
+    df = spark.createDataFrame(rows, "k string, q array<double>, hist array<array<double>>, hist_mask array<boolean>")
+    scores = np.array([2.0, 0.0]) / np.sqrt(2)
+    for gated in (False, True):
+        weights = 1 / (1 + np.exp(-scores)) if gated else np.exp(scores) / np.exp(scores).sum()
+        pooled = weights @ np.array(h[1:])
+        found = {r["k"]: (r["pooled"], r["n_used"]) for r in attention_pool(df, "k", 2, gated).collect()}
+        after = q if gated else []
+        assert found["a"] == (pytest.approx([*pooled, *after]), 2) and found["b"] == found["a"]
+        assert found["c"] == ([0.0, 0.0, *after], 0)

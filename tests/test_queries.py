@@ -88,6 +88,16 @@ def test_plan_matches_sql(spark, sf_dir, duck, plan, sql):
     assert rows_of(df) == duck_rows(duck, sql)
 
 
+@pytest.mark.parametrize("plan, sql", [(scoring.attention_pool_softmax, scoring.ATTENTION_POOL_SOFTMAX_SQL),
+                                       (scoring.attention_pool_gated, scoring.ATTENTION_POOL_GATED_SQL)])
+def test_attention_pools_match_sql(spark, sf_dir, duck, plan, sql):
+    found = {r["trace_id"]: (r["pooled"], r["n_used"]) for r in plan(spark, sf_dir).collect()}
+    expected = duck.sql(sql).fetchall()
+    assert len(found) == len(expected)
+    for trace_id, pooled, n_used in expected:
+        assert found[trace_id] == (pytest.approx(pooled, abs=1e-9), n_used)
+
+
 def test_tsv_sink_reads_back_unchanged(spark, sf_dir):
     written = samples.wide_deep_samples(spark, sf_dir)
     back = io.tsv_sink(spark, sf_dir)
