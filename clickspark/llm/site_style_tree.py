@@ -1,15 +1,20 @@
 """Main text of web pages, cleaned with what the pages of a site have in common.
 
 Elements that are never article text by their meaning (menus, forms, adverts,
-comments) are left out while a page is parsed.  What remains is merged over all
-pages of a host into a style tree: a branch is a path of block elements with
-their classes.  A branch matters if its pages differ, in their layout below it or
-in their text; where they hardly do, the texts that most of them share, such as
-notices, are removed from every page.
+comments) are left out while a page is parsed.  The containers that remain are merged
+over all pages of a host into a style tree: a node is a path of block elements with
+their classes.  A node matters as far as its pages differ, in their layout below it
+(presentation) and in their text (content), both measured by entropy.  Nodes that
+hardly matter, such as boxes with the same notice on every page, are removed where a
+page has in them what most others have.
+
+Headings, paragraphs, lists and tables are no nodes of their own but share the lot of
+their container: a subheading that every article has stays with its article.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -24,16 +29,19 @@ from clickspark.llm.words import text_blocks
 #: Elements without article text.
 SKIPPED = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "title", "iframe",
            "object", "svg", "canvas", "button", "select", "textarea", "dialog", "menu", "audio", "video"}
-#: Classes, ids and roles of such elements.  They count as whole names: ``has-sidebar`` describes a page with a sidebar.
-SKIPPED_NAMES = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
-                 "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search", "menu", "nav",
-                 "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer", "sidebar",
-                 "complementary", "contentinfo", "widget", "related", "recommended", "share", "sharing", "social",
-                 "comment", "comments", "disqus", "respond", "ad-banner", "ad-container", "ad-slot", "banner-ad",
-                 "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "newsletter-signup", "search-form",
-                 "main-menu", "main-nav", "main-navigation", "nav-menu", "site-navigation", "page-footer", "site-footer",
-                 "widget-area", "related-articles", "related-posts", "share-buttons", "social-links", "social-share",
-                 "comment-list", "comments-area", "disqus-thread"}
+#: Words in the classes, ids and roles of such elements: ``user-comments``, ``left-sidebar``, ``ad_wrapper``.
+SKIPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsored", "promo", "banner",
+                 "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup",
+                 "login", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "footer",
+                 "sidebar", "complementary", "contentinfo", "widget", "comment", "comments", "discussion", "disqus",
+                 "respond"}
+#: Whole names of such elements whose words have other uses too.
+SKIPPED_NAMES = {"search", "share", "sharing", "social", "search-form", "related-articles", "related-posts",
+                 "share-buttons", "social-links", "social-share"}
+#: Words that make a name tell about the page instead: ``has-sidebar``, ``page-with-menu``.
+ABOUT_THE_PAGE = {"has", "no", "with", "without", "hide", "show"}
+#: Elements that can be nodes of the style tree.
+CONTAINERS = {"div", "section", "header", "center", "details", "fieldset", "figure"}
 #: Elements that hold the text a page is about.
 ARTICLES = ("article", "main")
 #: Elements that start a new block of text.
@@ -48,34 +56,72 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 SCOPES = {"ul", "ol", "dl", "table", "html", "body"}
 
 
+class _Part:
+    """One container of a page: its node in the style tree, and what stands in it."""
+
+    def __init__(self, branch: str):
+        self.branch = branch
+        self.texts, self.layout = hashlib.blake2b(digest_size=8), hashlib.blake2b(digest_size=8)
+
+    def add(self, branch: str, text: str) -> None:
+        self.texts.update(text.encode("utf-8", "surrogatepass") + b"\n")
+        self.layout.update(branch[len(self.branch):].encode("utf-8", "surrogatepass") + b"\n")
+
+    def keys(self) -> dict[str, int]:
+        node = hashlib.blake2b(self.branch.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        content = hashlib.blake2b(node + self.texts.digest(), digest_size=8).digest()
+        return {name: int.from_bytes(digest, "little", signed=True) for name, digest in
+                (("node", node), ("content", content), ("layout", self.layout.digest()))}
+
+
 class _Open(NamedTuple):
     tag: str
     branch: str
     skipped: bool  # by its tag or that of an element around it
-    named: bool  # has one of SKIPPED_NAMES
+    named: bool  # named as a side part
     aside: bool  # in such an element, counted from the nearest article
+    part: _Part | None
+
+
+def _is_side_part(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is named as a part that is no article text.
+
+    The id of a heading or paragraph is only an anchor.  An article is a comment if it is called just that.
+    """
+    kinds = ("class", "id", "role") if tag in CONTAINERS or tag not in BLOCKS else ("class", "role")
+    names = " ".join(attributes.get(k, "") for k in kinds).lower().replace("_", "-").split()
+    if tag in ARTICLES:
+        return "comment" in names
+    for name in names:
+        words = name.rstrip("-0123456789").split("-")
+        if name in SKIPPED_NAMES or not SKIPPED_WORDS.isdisjoint(words) and ABOUT_THE_PAGE.isdisjoint(words):
+            return True
+    return False
 
 
 class _Page(HTMLParser):
-    """Collects blocks of text as (branch, article, text).
+    """Collects blocks of text as (parts, article, text).
 
-    ``article`` is the tag of the nearest article and the number of elements around
-    it that have one of ``SKIPPED_NAMES``, or None outside of articles.
+    ``parts`` are the containers around the text.  ``article`` is the tag of the nearest
+    article and the number of side parts around it, or None outside of articles.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[_Open] = []
-        self.blocks: list[tuple[str, tuple[str, int] | None, str]] = []
+        self.blocks: list[tuple[list[_Part], tuple[str, int] | None, str]] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             branch = next((x.branch for x in reversed(self.open) if x.tag in BLOCKS), "")
+            parts = [x.part for x in self.open if x.part]
+            for part in parts:
+                part.add(branch, text)
             at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k].tag in ARTICLES), None)
             article = None if at is None else (self.open[at].tag, sum(x.named for x in self.open[:at]))
-            self.blocks.append((branch, article, text))
+            self.blocks.append((parts, article, text))
         self.text = []
 
     def close(self) -> None:
@@ -99,16 +145,15 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         attributes = {k: v or "" for k, v in attrs}
-        names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().replace("_", "-").split()
-        around = self.open[-1] if self.open else _Open("", "", False, False, False)
+        around = self.open[-1] if self.open else _Open("", "", False, False, False, None)
         in_article = any(x.tag in ARTICLES for x in self.open)
         skipped = around.skipped or tag in SKIPPED or tag == "header" and not in_article or "hidden" in attributes
-        named = (tag not in ("html", "body", *ARTICLES)
-                 and any(n.rstrip("-0123456789") in SKIPPED_NAMES for n in names))
+        named = tag not in ("html", "body") and _is_side_part(tag, attributes)
         branch = around.branch
         if tag in BLOCKS:
             branch += "/" + ".".join([tag, *sorted(attributes.get("class", "").split())])
-        self.open.append(_Open(tag, branch, skipped, named, tag not in ARTICLES and (named or around.aside)))
+        aside = named or around.aside and tag not in ARTICLES
+        self.open.append(_Open(tag, branch, skipped, named, aside, _Part(branch) if tag in CONTAINERS else None))
 
     def handle_endtag(self, tag):
         for k in range(len(self.open) - 1, -1, -1):
@@ -126,8 +171,8 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
-    """Blocks of text as (branch, text, main): main are those of the article where the page marks one, or else all.
+def page_blocks(html: str | None) -> list[tuple[list[_Part], str, bool]]:
+    """Blocks of text as (containers, text, main): main are those of the article where the page marks one, or else all.
 
     Articles in an element named as a side part, such as comments or teasers, do not
     count, unless all articles of the page are in one: then it is a part of the layout.
@@ -139,8 +184,8 @@ def page_blocks(html: str | None) -> list[tuple[str, str, bool]]:
     for _, article, _ in page.blocks:
         if article:
             least[article[0]] = min(article[1], least.get(*article))
-    return [(b, t, not least or article is not None and article[1] == least[article[0]])
-            for b, article, t in page.blocks]
+    return [(p, t, not least or article is not None and article[1] == least[article[0]])
+            for p, article, t in page.blocks]
 
 
 def host_of(url: Column) -> Column:
@@ -148,57 +193,58 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), r"^[a-z][a-z0-9+.-]*://(?:www\.)?([^/?#:]*)", 1)
 
 
-def _parse(pages: DataFrame, html_col: str) -> DataFrame:
-    names = pages.columns
+def _parse(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``blocks`` (text, main, contents of the containers around it) and ``parts`` (the containers)."""
+    block = pa.struct([("text", pa.string()), ("main", pa.bool_()), ("contents", pa.list_(pa.int64()))])
+    part = pa.struct([("node", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string()), ("main", pa.bool_())]))
-        for batch in text_blocks(batches, html_col):
-            blocks = [[{"branch": b, "text": t, "main": m} for b, t, m in page_blocks(h.as_py())]
-                      for h in batch.column(html_col)]
-            kept = [c for n, c in zip(names, batch.columns) if n != html_col]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(blocks, kind)], [*[n for n in names if n != html_col], "blocks"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != html_col)
-    return pages.mapInArrow(parse, f"{fields}, blocks array<struct<branch:string,text:string,main:boolean>>")
-
-
-def _text_key(block: Column) -> Column:
-    return F.xxhash64(block["branch"], block["text"])
-
-
-def repeated_texts(parsed: DataFrame, least_importance: float = 0.3, least_pages: int = 8) -> DataFrame:
-    """Texts (``host``, ``repeated``: array of keys of branch and text) that a site repeats.
-
-    ``parsed`` has ``host`` and ``blocks``.  The importance of a branch is one minus
-    the mean share of its pages that carry the very same text there, or one minus
-    the share that have as many texts there if that is larger.  Neither depends on
-    how many pages a host has.  In branches below ``least_importance``, texts count
-    as repeated whose own share leaves them below it too.  Pages with the same main
-    text count as one page.  Branches of fewer than ``least_pages`` pages stay.
+        for batch in text_blocks(batches, "html"):
+            blocks, parts = [], []
+            for html in batch.column("html"):
+                found = page_blocks(html.as_py())
+                keys = {id(p): p.keys() for around, _, _ in found for p in around}
+                blocks.append([{"text": t, "main": m, "contents": [keys[id(p)]["content"] for p in around]}
+                               for around, t, m in found])
+                parts.append(list(keys.values()))
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("page_id", "url", "host")], pa.array(blocks, pa.list_(block)),
+                 pa.array(parts, pa.list_(part))], ["page_id", "url", "host", "blocks", "parts"])
+
+    kept = ", ".join(f"{c} {t}" for c, t in pages.dtypes if c != "html")
+    return pages.mapInArrow(parse, f"{kept}, blocks array<struct<text:string,main:boolean,contents:array<long>>>, "
+                                   "parts array<struct<node:long,content:long,layout:long>>")
+
+
+def repeated_parts(parsed: DataFrame, least_importance: float = 0.3, least_pages: int = 4) -> DataFrame:
+    """Contents of containers (``host``, ``repeated``: array of their keys) that a site repeats.
+
+    The entropy is that of order 2, minus the logarithm of the chance that two pages
+    agree: unlike Shannon's, it does not change as a site grows.  A node's importance is
+    the mean of ``1 - exp(-entropy)`` over layout and text, from 0 for a node that is
+    always the same towards 1.  In nodes below ``least_importance``, contents are
+    repeated that more than ``1 - least_importance`` of the node's pages have.  Pages
+    with the same main text count as one.  Nodes of fewer than ``least_pages`` pages stay.
     """
     main = F.transform(F.filter("blocks", lambda b: b["main"]), lambda b: b["text"])
-    per_page = (parsed.where(F.size("blocks") > 0)
-                .select("host", F.xxhash64(main).alias("page"), F.explode("blocks").alias("b"))
-                .groupBy("host", "page", F.col("b.branch").alias("branch"), _text_key(F.col("b")).alias("text"))
-                .agg(F.lit(1).alias("one")))
-    texts = per_page.groupBy("host", "branch", "text").agg(F.count("*").cast("double").alias("c"))
-    content = texts.groupBy("host", "branch").agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("c")).alias("alike"))
-    layout = (per_page.groupBy("host", "branch", "page").agg(F.count("*").alias("size"))
-              .groupBy("host", "branch", "size").agg(F.count("*").cast("double").alias("c"))
-              .groupBy("host", "branch").agg(F.sum("c").alias("pages"), F.sum(F.col("c") * F.col("c")).alias("as_many")))
-    difference = 1 - F.col("alike") / F.col("n") / F.col("pages")
-    variety = 1 - F.col("as_many") / F.col("pages") / F.col("pages")
-    branches = (content.join(layout, ["host", "branch"]).where(F.col("pages") >= least_pages)
-                .where(F.greatest(difference, variety) < least_importance).select("host", "branch", "pages"))
-    # Texts of too few pages for any branch go first, so that a large site sends few rows to the join.
-    return (texts.where(F.col("c") > (1 - least_importance) * least_pages).join(branches, ["host", "branch"])
-            .where(1 - F.col("c") / F.col("pages") < least_importance)
-            .groupBy("host").agg(F.collect_list("text").alias("repeated")))
+    seen = (parsed.select("host", F.xxhash64(main).alias("page"), F.inline("parts"))
+            .groupBy("host", "node", "content", "page").agg(F.min("layout").alias("layout")))
+    contents = seen.groupBy("host", "node", "content", "layout").agg(F.count("*").cast("double").alias("c"))
+    pages = seen.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
+    layouts = contents.groupBy("host", "node", "layout").agg(
+        F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("alike"))
+    agree = [F.sum(x) / F.sum("c") / F.sum("c") for x in (F.col("alike"), F.col("c") * F.col("c"))]
+    nodes = (layouts.groupBy("host", "node").agg(*[x.alias(n) for x, n in zip(agree, ("same_text", "same_layout"))])
+             .where((2 - F.col("same_text") - F.col("same_layout")) / 2 < least_importance)
+             .join(pages.where(F.col("pages") >= least_pages), ["host", "node"]))
+    # Contents of too few pages for any node go first, so that a large site sends few rows to the join.
+    return (contents.where(F.col("c") > (1 - least_importance) * least_pages).join(nodes, ["host", "node"])
+            .where(F.col("c") > (1 - least_importance) * F.col("pages"))
+            .groupBy("host").agg(F.collect_set("content").alias("repeated")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 least_importance: float = 0.3, least_pages: int = 8) -> DataFrame:
+                 least_importance: float = 0.3, least_pages: int = 4) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Blocks are in page order with two line feeds between them; white space inside
@@ -207,10 +253,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                          host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    parsed = _parse(pages, "html")
+    parsed = _parse(pages)
     # Written first, so that Spark knows its size and ships it to the pages if it is small.
-    repeated = materialize(repeated_texts(parsed, least_importance, least_pages), "repeated-texts")
-    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.array_contains("repeated", _text_key(b)), F.lit(False)))
+    repeated = materialize(repeated_parts(parsed, least_importance, least_pages), "repeated-parts")
+    kept = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap("repeated", b["contents"]), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return (parsed.join(repeated, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

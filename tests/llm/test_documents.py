@@ -141,6 +141,37 @@ def test_article_in_a_wrapper_named_after_a_side_part(wrapper):
     assert site_style_tree.page_blocks(f"<body><nav><div {wrapper}><article>Menu</article></div></nav></body>") == []
 
 
+def test_side_parts_by_name():
+    """Pages made up for the test: side parts inside and outside of an article, and anchors that sound like some."""
+    sides = ["<section class='comments-section'><p>No</section>", "<div class='user-comments'>No</div>",
+             "<section id='discussion'><article class='comment'><p>No</article></section>", "<div class='left-sidebar'>No</div>",
+             "<div class='advert-box'>No</div>", "<div class='ad_wrapper'><p>No</div>", "<div role='alert'>No</div>",
+             "<article class='comment'>No</article>"]
+    text = ("<h1>Title</h1><p id='share'>One<h2 id='search'>Two</h2><section class='related'><p>Three</section>"
+            "<p class='add-on'>Four")
+    for side in sides:
+        for page in (f"<article>{text}</article>{side}", f"<article>{text}{side}</article>", f"<main>{side}{text}</main>"):
+            found = [t for _, t, main in site_style_tree.page_blocks(f"<body>{page}</body>") if main]
+            assert found == ["Title", "One", "Two", "Three", "Four"], page
+    plain = site_style_tree.page_blocks(f"<body><div class='page with-sidebar'>{text}</div>{''.join(sides[:7:2])}")
+    assert [t for _, t, main in plain if main][:5] == ["Title", "One", "Two", "Three", "Four"]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_page_reads_the_same_on_a_small_and_a_large_site(spark, tag):
+    """Recipes made up for the test: common subheadings stay, boxes that every page has go."""
+    def page(k):
+        return (f"<body><div class='top'><p>Kitchen</p></div><{tag} class='text'><h1>Dish {k}</h1><h2>Ingredients</h2><ul><li>Salt"
+                f"<li>{k} eggs</ul><div class='tip'><p>Rate this dish</div><h2>Method</h2><p>Stir {k} times</{tag}>"
+                "<div class='end'>All rights reserved</div></body>")
+
+    rows = [(size * 1000 + k, f"http://site{size}.org/{k}", page(k)) for size in (7, 20, 300) for k in range(size)]
+    found = site_style_tree.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        k = r["page_id"] % 1000
+        assert r["text"] == f"Dish {k}\n\nIngredients\n\nSalt\n\n{k} eggs\n\nMethod\n\nStir {k} times"
+
+
 @pytest.mark.parametrize("sources", [["a"], ["a", "b"], ["a", "a", "a", "a", "b", None]])
 def test_pipeline_mixture_keeps_every_document(spark, sources):
     rows = [(k, "word " * (k // len(sources) % 7 + 1), sources[k % len(sources)]) for k in range(600)]
