@@ -11,9 +11,9 @@ is computed in blocks, and only where a pair can still reach the threshold:
 3. Two similar sets must share an n-gram among the rarest of each, as many as
    the size bound leaves.  Rows connected by such n-grams form a group; rows of
    different groups cannot be similar.
-4. Inside a group the overlap counts are accumulated block by block.  Large
-   groups are cut into tiles by set size, and tiles whose sizes are too far
-   apart are not multiplied.
+4. Inside a group the overlap counts are accumulated block by block, at a cost
+   that follows the n-grams that rows really share.  Large groups are cut into
+   tiles by set size, and tiles whose sizes are too far apart are not multiplied.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ from clickspark.llm.words import TextBlock, mix, text_blocks, window_hashes
 TILE_NGRAMS = 1_000_000
 ROWS = 2048
 COLUMNS = 4096
+#: An n-gram is multiplied with the dense ones if this many times its pairs exceed those of the block.
+DENSE_COST = 200
+#: Pairs that are counted at a time.
+PAIRS = 1 << 20
 
 
 def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
@@ -155,25 +159,54 @@ def _tiles(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return small_rows.union(large_rows)
 
 
+def _pairs(column: np.ndarray, owner: np.ndarray, in_left: np.ndarray, n_left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Left and right row of every pair that shares a column, in pieces; entries are sorted by column and owner."""
+    is_left = owner < n_left
+    left, right = owner[is_left], owner[~is_left] - n_left
+    first_right = np.searchsorted(column[~is_left], np.arange(len(in_left) + 1))
+    partners = np.diff(first_right)[column[is_left]]
+    ends = np.cumsum(partners)
+    start = 0
+    while start < len(left):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+        n = partners[start:stop]
+        begin = first_right[column[is_left][start:stop]] - (ends[start:stop] - n - done)
+        yield np.repeat(left[start:stop], n), right[np.repeat(begin, n) + np.arange(n.sum())]
+        start = stop
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray], least: int = 1) -> np.ndarray:
-    """Shared n-grams of every pair, accumulated over blocks of columns.
+    """Shared n-grams of every pair of a left and a right row.
 
-    N-grams that fewer than ``least`` rows of either side have are left out.
+    N-grams of few rows are counted pair by pair, so rows that share little cost
+    little; those of many rows are multiplied as dense blocks of columns.  N-grams
+    that fewer than ``least`` rows of either side have are left out.
     """
     columns = np.unique(np.concatenate(left + right), return_inverse=True)[1]
     owner = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in left + right])
     in_left = np.bincount(columns[owner < len(left)], minlength=columns.max(initial=-1) + 1)
-    shared = np.minimum(in_left, np.bincount(columns) - in_left) >= least
-    keep = shared[columns]
-    columns, owner = (np.cumsum(shared) - 1)[columns[keep]], owner[keep]
-    order = np.argsort(columns, kind="stable")
-    columns, owner = columns[order], owner[order]
-    counts = np.zeros((len(left), len(right)), np.float32)
-    n_columns = int(shared.sum())
+    in_right = np.bincount(columns) - in_left
+    shared = np.minimum(in_left, in_right) >= least
+    dense = shared & (in_left * in_right * DENSE_COST > len(left) * len(right))
+    counts = np.zeros(len(left) * len(right), np.float32)
+
+    def entries(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keep = chosen[columns]
+        column, row = (np.cumsum(chosen) - 1)[columns[keep]], owner[keep]
+        order = np.argsort(column, kind="stable")
+        return column[order], row[order]
+
+    few = shared & ~dense
+    for a, b in _pairs(*entries(few), in_left[few], len(left)):
+        np.add.at(counts, a * len(right) + b, 1)
+    counts = counts.reshape(len(left), len(right))
+    column, row = entries(dense)
+    n_columns = int(dense.sum())
     for first in range(0, n_columns, COLUMNS):
-        a, b = np.searchsorted(columns, [first, first + COLUMNS])
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
         block = np.zeros((len(left) + len(right), min(COLUMNS, n_columns - first)), np.float32)
-        block[owner[a:b], columns[a:b] - first] = 1
+        block[row[a:b], column[a:b] - first] = 1
         counts += block[:len(left)] @ block[len(left):].T
     return counts.astype(np.int64)
 

@@ -22,6 +22,9 @@ from clickspark.llm.words import text_blocks
 
 MOST_BITS = 28
 HASHES_PER_SLICE = 2_000_000
+#: Leading bits by which one shuffle cuts the hashes, and hashes that a task gathers before it sends them on.
+BITS_PER_SHUFFLE = 10
+HASHES_HELD = 1_000_000
 
 
 class RepeatedHashes:
@@ -46,6 +49,59 @@ def text_hashes(docs: DataFrame, text_col: str) -> int:
     return (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // 6
 
 
+def _cut(pieces: Iterator[np.ndarray], bits: int, short: bool) -> Iterator[pa.RecordBatch]:
+    """Send hashes on by their leading ``bits``; as 32 bits behind those if ``short``.
+
+    A hash goes out at most twice from as many as are held, so one that every
+    document has adds little to its slice.
+    """
+    def send(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate(held))
+        if len(hashes) > 2:
+            hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])]
+        slices, starts = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+        values = (hashes >> np.uint64(32 - bits)).astype(np.uint32) if short else hashes
+        parts = [p.tobytes() for p in np.split(values, starts[1:])] if len(slices) else []
+        return pa.RecordBatch.from_arrays([pa.array(slices.astype(np.int32)), pa.array(parts, pa.binary())],
+                                          ["slice", "hashes"])
+
+    held, count = [], 0
+    for piece in pieces:
+        held.append(piece)
+        count += len(piece)
+        if count >= HASHES_HELD:
+            yield send(held)
+            held, count = [], 0
+    if held:
+        yield send(held)
+
+
+def sliced_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray], slice_bits: int,
+                  blocks: Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]] = text_blocks) -> DataFrame:
+    """All hashes as rows of ``slice`` (their leading bits) and ``hashes``.
+
+    Many slices are reached in several shuffles, each of which cuts the parts of the
+    one before.  So a row holds many hashes however many slices there are, and the
+    number of rows follows that of the hashes.
+    """
+    schema = "slice int, hashes binary"
+    bits = min(slice_bits, BITS_PER_SHUFFLE)
+
+    def first(batches: Iterator[pa.RecordBatch], bits: int = bits) -> Iterator[pa.RecordBatch]:
+        return _cut((hashes_of(block.column(column)) for block in blocks(batches, column)), bits, bits == slice_bits)
+
+    sliced = rows.select(column).mapInArrow(first, schema)
+    while bits < slice_bits:
+        bits = min(slice_bits, bits + BITS_PER_SHUFFLE)
+
+        def again(batches: Iterator[pa.RecordBatch], bits: int = bits) -> Iterator[pa.RecordBatch]:
+            pieces = (np.frombuffer(h.as_buffer(), np.uint64) for batch in batches for h in batch.column("hashes"))
+            return _cut(pieces, bits, bits == slice_bits)
+
+        sliced = sliced.repartition("slice").sortWithinPartitions("slice").mapInArrow(again, schema)
+    return sliced
+
+
 def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray], total: int,
                     cells_per_hash: int = 2,
                     blocks: Callable[[Iterator[pa.RecordBatch], str], Iterator[pa.RecordBatch]] = text_blocks,
@@ -53,27 +109,13 @@ def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array]
     """Find the hashes that ``hashes_of`` returns at least twice over all values of ``column``.
 
     The hash range is cut into slices whose number follows the ``total`` of
-    hashes, so a task holds a bounded part.  Each block of rows sends a hash at
-    most twice, so a hash that every document has adds little to its slice.
-    Inside a slice 32 bits tell two hashes apart; at its size one in 2,000 unique
-    hashes passes for repeated.
+    hashes, so a task holds a bounded part.  Inside a slice 32 bits tell two hashes
+    apart; at its size one in 2,000 unique hashes passes for repeated.
     """
     filter_bits = min(MOST_BITS, max(16, math.ceil(math.log2(1 + cells_per_hash * total))))
     slice_bits = min(filter_bits - 3, max(4, math.ceil(math.log2(1 + total / HASHES_PER_SLICE))))
-    edges = np.arange(1, 2 ** slice_bits, dtype=np.uint64) << np.uint64(64 - slice_bits)
     cells = 2 ** (filter_bits - slice_bits)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column):
-            hashes = np.sort(hashes_of(block.column(column)))
-            if len(hashes) > 2:
-                hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])]
-            short = (hashes >> np.uint64(32 - slice_bits)).astype(np.uint32)
-            parts = np.split(short, np.searchsorted(hashes, edges))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
-                ["slice", "hashes"])
-
     def mark(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         hashes = np.sort(np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint32))
         again = hashes[1:][hashes[1:] == hashes[:-1]]
@@ -82,7 +124,7 @@ def repeated_hashes(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array]
         return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()),
                          "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
 
-    slices = (rows.select(column).mapInArrow(send, "slice int, hashes binary")
+    slices = (sliced_hashes(rows, column, hashes_of, slice_bits, blocks)
               .groupBy("slice").applyInArrow(mark, "slice int, marks binary"))
     bit_map = np.zeros(2 ** (filter_bits - 3), np.uint8)
     # One row per slice; together they are exactly as large as the bit map.

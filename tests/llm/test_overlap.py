@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clickspark.llm import digest_index, ngram_join, substring_dedup
+from clickspark.llm import digest_index, ngram_join, repeated_hashes, substring_dedup
 from clickspark.llm.components import connected_components
+from clickspark.llm.words import TextBlock
 from clickspark.session import run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,6 +68,48 @@ def test_near_duplicates_match_brute_force(docs, tile, rows, monkeypatch):
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected_groups(built_documents())
 
 
+@pytest.mark.parametrize("cost, pairs", [(0, 1 << 20), (200, 1 << 20), (10**9, 1 << 20), (0, 7)])
+def test_overlaps_count_shared_ngrams(monkeypatch, cost, pairs):
+    """All pairs counted one by one, all multiplied, or each n-gram by its number of rows."""
+    monkeypatch.setattr(ngram_join, "DENSE_COST", cost)
+    monkeypatch.setattr(ngram_join, "PAIRS", pairs)
+    rng = np.random.default_rng(0)
+    rows = [np.unique(rng.integers(0, 60, size=n)) for n in rng.integers(1, 40, size=30)]
+    wanted = [[len(np.intersect1d(a, b)) for b in rows[10:]] for a in rows[:10]]
+    assert ngram_join._overlaps(rows[:10], rows[10:]).tolist() == wanted
+    same = ngram_join._overlaps(rows, rows, 2)
+    np.fill_diagonal(same, 0)
+    assert same.tolist() == [[len(np.intersect1d(a, b)) if a is not b else 0 for b in rows] for a in rows]
+
+
+def test_a_chain_of_dissimilar_documents_is_not_multiplied(monkeypatch):
+    """2,000 texts that each share half of their n-grams with the next one: all in one group, no two similar."""
+    counted = []
+    pairs = ngram_join._pairs
+    monkeypatch.setattr(ngram_join, "_pairs", lambda *x: (counted.append(len(p[0])) or p for p in pairs(*x)))
+    rows = [np.arange(50 * k, 50 * k + 100) for k in range(2000)]
+    shared = ngram_join._overlaps(rows, rows, 2)
+    assert shared[5, 6] == 50 and shared[5, 7] == 0
+    # Each of the two rows with an n-gram meets both: all n-grams were counted so, none multiplied.
+    assert sum(counted) == 4 * 50 * 1999
+
+
+def test_rows_sent_follow_the_input(spark, monkeypatch):
+    """Eight times the texts and slices, with shuffles that cut into eight parts each."""
+    monkeypatch.setattr(repeated_hashes, "BITS_PER_SHUFFLE", 3)
+    monkeypatch.setattr(repeated_hashes, "HASHES_HELD", 4000)
+    sent = []
+    for size, slice_bits in ((400, 4), (3200, 7)):
+        words = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.hash("id", k).cast("string"))
+        docs = spark.range(0, size, 1, size // 100).select(F.array_join(words, " ").alias("text"))
+        sliced = repeated_hashes.sliced_hashes(docs, "text", lambda t: TextBlock(t).word_hashes(), slice_bits)
+        rows = sliced.collect()
+        assert sum(len(r["hashes"]) for r in rows) == 4 * 100 * size
+        assert {r["slice"] for r in rows} == set(range(2 ** slice_bits))
+        sent.append(len(rows))
+    assert sent[1] <= 1.5 * 8 * sent[0]
+
+
 def test_near_duplicates_of_nothing(spark, docs):
     assert ngram_join.near_duplicate_groups(docs.limit(0)).count() == 0
     kept = ngram_join.keep_one_of_each(docs.where("doc_id < 4 or doc_id is null"))
