@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,29 +82,68 @@ class LanguageModel:
         return names, np.where(letters, np.clip(outputs.max(axis=1), 0, 1), 0).astype(float)
 
 
+def _smallest_hashes(texts: DataFrame, size: int) -> dict[tuple[str, int], int]:
+    """How many rows to take of each text hash, for the ``size`` rows of every language with the smallest hashes.
+
+    Only hashes below a bound are looked at, about ``4 * size`` a language.  The bound is
+    raised while it leaves out rows that are needed, as after very many copies.
+    """
+    found: dict[tuple[str, int], int] = {}
+    # One row per language.
+    bounds = {r["lang"]: min(2.0**64, 2.0**64 * 4 * size / r["count"]) for r in texts.groupBy("lang").count().collect()}
+    while bounds:
+        below = reduce(or_, [(F.col("lang") == lang) & (F.col("hash") < min(2**63 - 1, int(-2**63 + bound)))
+                             for lang, bound in bounds.items()])
+        counts: dict[str, list[tuple[int, int]]] = {lang: [] for lang in bounds}
+        for r in texts.where(below & F.col("text").rlike(r"\p{L}")).groupBy("lang", "hash").count().collect():
+            counts[r["lang"]].append((r["hash"], r["count"]))
+        for lang, hashes in counts.items():
+            if sum(n for _, n in hashes) < size and bounds[lang] < 2.0**64:
+                bounds[lang] = min(2.0**64, 8 * bounds[lang])
+                continue
+            del bounds[lang]
+            left = size
+            for value, n in sorted(hashes):
+                if left > 0:
+                    found[lang, value] = min(n, left)
+                    left -= n
+    return found
+
+
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 400,
         landmarks_per_language: int = 16, ridge: float = 0.1) -> LanguageModel:
     """Learn the languages of labelled texts.
 
-    Fits on at most ``rows_per_language`` texts of each language, chosen by a
-    hash of the text, of which ``landmarks_per_language`` become landmarks.
-    Rows without text or label are left out.  The texts become features inside
-    the tasks; only those come to the driver, 4 kB a text.
+    Fits on at most ``rows_per_language`` texts of each language, those with the
+    smallest hashes, of which ``landmarks_per_language`` become landmarks.
+    Rows without text or label are left out.  Texts stay in the tasks that read
+    them; only their features come to the driver, 4 kB a text.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-              .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language))
+    texts = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+             .where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text")))
+    sample = _smallest_hashes(texts, rows_per_language)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in text_blocks(batches):
-            packed = np.packbits(presence(batch.column("text")), axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("rank"),
-                                              pa.array([r.tobytes() for r in packed], pa.binary())],
-                                             ["lang", "rank", "features"])
-
-    rows = sorted(sample.mapInArrow(features, "lang string, rank int, features binary").collect(),
-                  key=lambda r: (r["lang"], r["rank"]))
+            new = []
+            for k, key in enumerate(zip(batch.column("lang").to_pylist(), batch.column("hash").to_pylist())):
+                if key in sample and key not in sent:
+                    sent.add(key)
+                    new.append(k)
+            if new:
+                chosen = batch.take(pa.array(new))
+                packed = np.packbits(presence(chosen.column("text")), axis=1)
+                yield pa.RecordBatch.from_arrays([chosen.column("lang"), chosen.column("hash"),
+                                                  pa.array([r.tobytes() for r in packed], pa.binary())],
+                                                 ["lang", "hash", "features"])
+
+    chosen = texts.where(F.col("hash").isin([value for _, value in sample])) if sample else texts.limit(0)
+    distinct = chosen.mapInArrow(features, "lang string, hash long, features binary").dropDuplicates(["lang", "hash"])
+    rows = []
+    for r in sorted(distinct.collect(), key=lambda r: (r["lang"], r["hash"])):
+        first = rows[-1]["rank"] + 1 if rows and rows[-1]["lang"] == r["lang"] else 1
+        rows += [{"lang": r["lang"], "rank": first + k, "features": r["features"]} for k in range(sample[r["lang"], r["hash"]])]
     if not rows:
         return LanguageModel([UNKNOWN], np.zeros((1, CELLS), np.float32), np.zeros((1, 1), np.float32))
     x = np.unpackbits(np.frombuffer(b"".join(r["features"] for r in rows), np.uint8).reshape(len(rows), -1), axis=1)

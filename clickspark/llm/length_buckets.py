@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.mixing import word_count
+from clickspark.llm.tables import as_row
 
 #: Documents of one bucket are numbered in shards of about this many.
 SHARD_ROWS = 100_000
@@ -59,9 +60,8 @@ def pack(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536, seed: i
     full.  The histogram, a few thousand rows at most, comes to the driver.
     """
     added = ("n_tokens", "padded_length", "batch_id", "batch_slot")
-    names = [c for c in docs.columns if c not in added]
-    rows = docs.select(*[F.col(f"`{c}`") for c in names],
-                       (word_count(F.col(text_col)) if tokens is None else tokens).alias("n_tokens"))
+    rows = docs.select(as_row(docs, added), (word_count(F.col(text_col)) if tokens is None else tokens).alias("n_tokens"),
+                       F.xxhash64(F.lit(seed), id_col, text_col).alias("order"), F.col(id_col).alias("id"))
     histogram = sorted(tuple(r) for r in rows.groupBy(_bin(F.col("n_tokens")).alias("bin"))
                        .agg(F.max("n_tokens"), F.count("*")).select("max(n_tokens)", "count(1)").collect())
     lengths, counts = np.array(histogram, int).reshape(-1, 2).T
@@ -73,11 +73,10 @@ def pack(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536, seed: i
         padded = F.when(inside, F.lit(end)).otherwise(padded)
         shards = F.when(inside, F.lit(int(-(-total // SHARD_ROWS)))).otherwise(shards)
         per_batch = F.when(inside, F.lit(max(1, batch_tokens // max(1, end)))).otherwise(per_batch)
-    rows = (rows.withColumn("padded_length", padded).withColumn("_per_batch", per_batch)
-            .withColumn("_order", F.xxhash64(F.lit(seed), id_col, text_col))
-            .withColumn("_shard", F.pmod(F.col("_order"), shards)))
-    place = F.row_number().over(Window.partitionBy("padded_length", "_shard").orderBy("_order", id_col)) - 1
-    return (rows.withColumn("_place", place)
-            .select(*[F.col(f"`{c}`") for c in names], "n_tokens", "padded_length",
-                    F.concat_ws("-", "padded_length", "_shard", F.floor(F.col("_place") / F.col("_per_batch"))).alias("batch_id"),
-                    (F.col("_place") % F.col("_per_batch")).alias("batch_slot")))
+    rows = (rows.withColumn("padded_length", padded).withColumn("per_batch", per_batch)
+            .withColumn("shard", F.pmod(F.col("order"), shards)))
+    place = F.row_number().over(Window.partitionBy("padded_length", "shard").orderBy("order", "id")) - 1
+    return (rows.withColumn("place", place)
+            .select("row.*", "n_tokens", "padded_length",
+                    F.concat_ws("-", "padded_length", "shard", F.floor(F.col("place") / F.col("per_batch"))).alias("batch_id"),
+                    (F.col("place") % F.col("per_batch")).alias("batch_slot")))

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.llm.tables import as_row
+
 BLOCK_TOKENS = 2_000_000
 
 
@@ -29,7 +31,12 @@ def _bisect(holds, low: float = 0.0, high: float = 1.0) -> float:
     return high
 
 
-def temperature_exponent(tokens: np.ndarray, budget: float, target_entropy: float | None = None,
+def full_budget(tokens: np.ndarray, weights: np.ndarray) -> float:
+    """The least number of tokens that holds every source in full at these weights."""
+    return float((tokens / weights).max())
+
+
+def temperature_exponent(tokens: np.ndarray, budget: float | None, target_entropy: float | None = None,
                          max_repetition: float | None = None) -> float:
     """Exponent for the given source sizes.
 
@@ -38,7 +45,7 @@ def temperature_exponent(tokens: np.ndarray, budget: float, target_entropy: floa
     ``max_repetition`` limits how often any source is repeated to fill ``budget``
     tokens.  With both, the repetition limit wins; with the limit alone, weights
     get as equal as it allows.  A budget that exceeds the limit even with natural
-    shares gives those.
+    shares gives those.  Without a budget, it is the least one that uses every source in full.
     """
     shares = tokens / tokens.sum()
 
@@ -50,20 +57,25 @@ def temperature_exponent(tokens: np.ndarray, budget: float, target_entropy: floa
         w = weights(exponent)
         return float(-(w * np.log(w)).sum() / np.log(len(w))) if len(w) > 1 else 1.0
 
+    def repetition(exponent: float) -> float:
+        w = weights(exponent)
+        return float((w / tokens).max() * (full_budget(tokens, w) if budget is None else budget))
+
     exponent = 0.0
     if target_entropy is not None:
         exponent = _bisect(lambda e: entropy(e) <= target_entropy)
     if max_repetition is not None:
-        exponent = max(exponent, _bisect(lambda e: (weights(e) * budget / tokens).max() <= max_repetition))
+        exponent = max(exponent, _bisect(lambda e: repetition(e) <= max_repetition))
     return exponent
 
 
-def mix_sources(docs: DataFrame, budget_share: float = 1.0, target_entropy: float | None = None,
+def mix_sources(docs: DataFrame, budget_share: float | None = 1.0, target_entropy: float | None = None,
                 max_repetition: float | None = None, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", tokens: Column | None = None) -> DataFrame:
     """Documents of the mixture, in all their columns, with where each one stands in it.
 
-    The budget is ``budget_share`` of all tokens (words, or ``tokens``).  Adds
+    The budget is ``budget_share`` of all tokens (words, or ``tokens``), or with None as
+    much as it takes to use every document with a token at least once.  Adds
     ``mix_source``, ``mix_tokens``, ``mix_weight`` (the source's share of the
     budget), ``mix_repetition`` (0 for the first use of a document) and
     ``mix_position`` (0 to 1; sorting by it interleaves the sources evenly).
@@ -72,36 +84,35 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, target_entropy: floa
     no part, nor do texts without a token.  One row per source comes to the driver.
     """
     added = ("mix_source", "mix_tokens", "mix_weight", "mix_repetition", "mix_position")
-    names = [c for c in docs.columns if c not in added]
-    rows = docs.select(*[F.col(f"`{c}`") for c in names],
-                       F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("mix_source"),
+    rows = docs.select(as_row(docs, added), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("mix_source"),
                        (word_count(F.col(text_col)) if tokens is None else tokens).alias("mix_tokens"),
-                       F.xxhash64(F.lit(seed), id_col, text_col).alias("_key")).where("mix_tokens > 0")
+                       F.xxhash64(F.lit(seed), id_col, text_col).alias("key"), F.col(id_col).alias("id")).where("mix_tokens > 0")
     sizes = rows.groupBy("mix_source").agg(F.sum("mix_tokens").alias("n")).collect()
     if not sizes:
-        return rows.drop("_key").withColumns({"mix_weight": F.lit(0.0), "mix_repetition": F.lit(0),
-                                              "mix_position": F.lit(0.0)})
+        return rows.select("row.*", "mix_source", "mix_tokens", F.lit(0.0).alias("mix_weight"),
+                           F.lit(0).alias("mix_repetition"), F.lit(0.0).alias("mix_position"))
     n = np.array([r["n"] for r in sizes], float)
-    budget = budget_share * n.sum()
+    budget = None if budget_share is None else budget_share * n.sum()
     exponent = temperature_exponent(n, budget, target_entropy, max_repetition)
     weights = (n / n.sum()) ** exponent
     weights /= weights.sum()
+    budget = full_budget(n, weights) if budget is None else budget
     plan = docs.sparkSession.createDataFrame(
         [(r["mix_source"], float(w), float(w * budget), max(1, int(np.ceil(w * budget / r["n"] - 1e-9))),
           max(1, int(r["n"] // BLOCK_TOKENS))) for r, w in zip(sizes, weights)],
-        "mix_source string, mix_weight double, _budget double, _passes int, _blocks int")
+        "mix_source string, mix_weight double, budget double, passes int, blocks int")
     # The plan came from the driver, so it is small enough for every task.
     dealt = (rows.join(F.broadcast(plan), "mix_source")
-             .withColumn("mix_repetition", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
-             .withColumn("_order", F.xxhash64("_key", "mix_repetition"))
-             .withColumn("_block", F.pmod(F.col("_order"), F.col("_blocks"))))
-    block = ["mix_source", "mix_repetition", "_block"]
-    in_source = (Window.partitionBy("mix_source").orderBy("mix_repetition", "_block")
+             .withColumn("mix_repetition", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
+             .withColumn("order", F.xxhash64("key", "mix_repetition"))
+             .withColumn("block", F.pmod(F.col("order"), F.col("blocks"))))
+    block = ["mix_source", "mix_repetition", "block"]
+    in_source = (Window.partitionBy("mix_source").orderBy("mix_repetition", "block")
                  .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (dealt.groupBy(*block).agg(F.sum("mix_tokens").alias("_size"))
-              .withColumn("_start", F.coalesce(F.sum("_size").over(in_source), F.lit(0))).drop("_size"))
-    in_block = Window.partitionBy(*block).orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_start") + F.coalesce(F.sum("mix_tokens").over(in_block), F.lit(0))
-    return (dealt.join(starts, block).withColumn("_before", before).where("_before < _budget")
-            .select(*[F.col(f"`{c}`") for c in names], "mix_source", "mix_tokens", "mix_weight", "mix_repetition",
-                    (F.col("_before") / F.col("_budget")).alias("mix_position")))
+    starts = (dealt.groupBy(*block).agg(F.sum("mix_tokens").alias("size"))
+              .withColumn("start", F.coalesce(F.sum("size").over(in_source), F.lit(0))).drop("size"))
+    in_block = Window.partitionBy(*block).orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("mix_tokens").over(in_block), F.lit(0))
+    return (dealt.join(starts, block).withColumn("before", before).where("before < budget")
+            .select("row.*", "mix_source", "mix_tokens", "mix_weight", "mix_repetition",
+                    (F.col("before") / F.col("budget")).alias("mix_position")))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickspark.llm.tables import other_columns
 from clickspark.llm.words import TextBlock, run_hashes, text_blocks, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -139,17 +140,24 @@ RULES = (*BASE_RULES, Rule("symbol_noise", symbol_noise), Rule("repeated_lines",
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text",
                 sample_rows: int = 500) -> list[Rule]:
-    """Sort the rules by documents rejected per second, measured on up to ``sample_rows`` rows.
+    """Sort the rules by documents rejected per second, measured in a task on up to ``sample_rows`` rows.
 
     Each rule is timed alone, with all measures it needs.
     """
-    texts = pa.array([r[0] for r in docs.select(text_col).limit(sample_rows).collect()], pa.string())
-    worth = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(int(rule.rejects(Measures(texts.slice(k, 50))).sum()) for k in range(0, len(texts), 50))
-        worth[rule.name] = rejected / (time.perf_counter() - began + 1e-9)
-    return sorted(rules, key=lambda r: (-worth[r.name], r.name))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds = np.zeros(len(rules), np.int64), np.zeros(len(rules))
+        for batch in text_blocks(batches, "text"):
+            for k, rule in enumerate(rules):
+                began = time.perf_counter()
+                rejected[k] += int(rule.rejects(Measures(batch.column("text"))).sum())
+                seconds[k] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules))), pa.array(rejected / (seconds + 1e-9))], ["rule", "worth"])
+
+    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows)
+    worth = np.zeros(len(rules))
+    for row in sample.mapInArrow(measure, "rule long, worth double").groupBy("rule").agg(F.max("worth").alias("worth")).collect():
+        worth[row["rule"]] = row["worth"]
+    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-worth[k], rules[k].name))]
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
@@ -163,8 +171,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str
     """
     ordered = order_rules(docs, rules, text_col)
     added = [*metrics, "rejected_by", "kept"]
-    names = [c for c in docs.columns if c not in added]
-    docs = docs.select(*[F.col(f"`{c}`") for c in names])
+    docs = docs.select(*other_columns(docs, added))
+    names = docs.columns
 
     def cascade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, text_col):

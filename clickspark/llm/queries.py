@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     judged = quality_cascade.apply_rules(docs, metrics=quality_cascade.METRICS)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.select("doc_id", *quality_cascade.METRICS, base_failed.alias("base_failed"), "kept", "rejected_by")
+    return judged.select("doc_id", *quality_cascade.METRICS, base_failed.alias("base_failed"), "kept")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import hashlib
 import itertools
 import math
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,10 @@ from clickspark.llm import (language_id, length_buckets, mixing, quality_cascade
 from clickspark.session import run_dir
 
 
+#: Least share of held-out toxic documents to find, after training on a few hundred labels.
+TOXIC_FOUND = 0.6
+
+
 @pytest.fixture(scope="module")
 def documents(spark, sf_dir):
     return spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
@@ -46,6 +52,9 @@ def test_toxicity_chain_on_held_out_documents(spark, sf_dir, documents):
     low = scored.agg(F.avg(F.when(F.col("quality") == 0, (F.col("p_low") > 0.5).cast("int"))),
                      F.avg(F.when(F.col("quality") == 1, (F.col("p_low") > 0.5).cast("int")))).first()
     assert low[0] > 0.5 and low[1] < 0.1
+    toxic = scored.groupBy("toxic").agg(F.avg((F.col("p_toxic") >= 0.5).cast("int")).alias("flagged")).collect()
+    flagged = {r["toxic"]: r["flagged"] for r in toxic}
+    assert flagged.get(1, 1) >= TOXIC_FOUND and flagged[0] < 0.05
     odd = spark.createDataFrame([(None, 1), ("", 2), (" ", 3)], "text string, p_toxic int")
     assert all(r["p_toxic"] < 0.5 for r in toxicity.score_toxicity(odd, chain).collect())
 
@@ -174,9 +183,68 @@ def test_a_page_reads_the_same_on_a_small_and_a_large_site(spark, tag):
 
 @pytest.mark.parametrize("sources", [["a"], ["a", "b"], ["a", "a", "a", "a", "b", None]])
 def test_pipeline_mixture_keeps_every_document(spark, sources):
+    """Small sources are repeated up to the limit; balanced ones stay as they are."""
     rows = [(k, "word " * (k // len(sources) % 7 + 1), sources[k % len(sources)]) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == rows
+    found = sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect()))
+    assert sorted(set(found)) == rows
+    if len(sources) < 6:
+        assert found == rows
+        return
+    uses = {s: sum(len(t.split()) for _, t, x in found if x == s) / sum(len(t.split()) for _, t, x in rows if x == s)
+            for s in set(sources)}
+    assert uses["a"] == 1 and uses["b"] == pytest.approx(1.5, abs=0.03) and uses[None] == pytest.approx(1.5, abs=0.03)
+
+
+def test_columns_that_clash_with_working_names(spark):
+    """Columns of any name come back unchanged, but those that an operator says it replaces."""
+    rows = [(k, f"{'word ' * 60}{k}", "ab"[k % 2], k, k + 1, k + 2, k + 3) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _key int, _order int, N_Tokens int, Kept int")
+    extra = ["_key", "_order", "N_Tokens", "Kept"]
+
+    def values(found, replaced=()):
+        names = ["doc_id", *[c for c in extra if c not in replaced]]
+        assert sorted(map(tuple, found.select(*names).collect())) == sorted(map(tuple, docs.select(*names).collect()))
+
+    values(mixing.mix_sources(docs))
+    values(length_buckets.pack(docs), ["N_Tokens"])
+    assert [r["n_tokens"] for r in length_buckets.pack(docs).collect()] == [61] * 40
+    judged = quality_cascade.apply_rules(docs, quality_cascade.BASE_RULES[:1])
+    values(judged, ["Kept"])
+    assert {r["kept"] for r in judged.collect()} == {True}
+    plain = docs.withColumn("text", F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat(
+        F.lit("w"), F.hash("doc_id", k).cast("string")))))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        values(stage(spark, plain, ""))
+
+
+def test_measures_match_counting_one_by_one(spark, documents):
+    """Every measure of whole sample documents against a plain count."""
+    found = {r["doc_id"]: r for r in quality_cascade.apply_rules(documents, metrics=quality_cascade.METRICS).collect()}
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    for doc in documents.collect():
+        text = doc["text"] or ""
+        words, lines, seen, again = word.findall(text), [x for x in text.split("\n") if word.search(x)], Counter(), set()
+        seen.update(tuple(words[k:k + 3]) for k in range(len(words) - 2))
+        for k in range(len(words) - 2):
+            if seen[tuple(words[k:k + 3])] > 1:
+                again |= {k, k + 1, k + 2}
+        wanted = {"n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": sum(text.count(c) for c in "#*$%&|<>"),
+                  "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(again)}
+        assert {m: found[doc["doc_id"]][m] for m in wanted} == wanted
+
+
+def test_language_sample_takes_the_smallest_hashes(spark):
+    """Also where one text fills most of a language, and where a language has few texts."""
+    rows = [(f"text {k}", "a") for k in range(3000)] + [("copy", "b")] * 5000 + [(f"rare {k}", "b") for k in range(30)]
+    rows += [("12 34", "c"), (None, "a"), ("only", "c"), ("none", None)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(5).withColumn("hash", F.xxhash64("text"))
+    found = language_id._smallest_hashes(texts.where("text is not null and lang is not null"), 50)
+    wanted = {}
+    for lang in "abc":
+        hashes = sorted(r["hash"] for r in texts.where(f"lang = '{lang}' and text rlike '[a-z]'").collect())[:50]
+        wanted |= {(lang, h): n for h, n in Counter(hashes).items()}
+    assert found == wanted
 
 
 def test_common_headings_stay_however_large_a_site_is(spark):

@@ -162,3 +162,22 @@ def test_copies_are_dropped_within_and_across_batches(spark):
     fresh = digest_index.keep_new(later, again)
     assert [tuple(r) for r in fresh.collect()] == [(22, "new", "y")] and fresh.columns == docs.columns
     assert digest_index.keep_new(later, again).count() == 0
+
+
+def test_copies_match_brute_force_on_a_filled_index(spark):
+    """Texts made up for the test, in three batches; the index knows those of the batches before."""
+    rng = random.Random(9)
+    texts = [None, "", *[f"{'Aa'[k % 2]}É{k // 2}" for k in range(40)]]
+    index = digest_index.open_index(spark, "index_test_c", run_dir(spark, "index-test"), buckets=4)
+    known = {}
+    for batch in range(3):
+        rows = [(batch * 1000 + k, rng.choice(texts)) for k in range(60)]
+        rng.shuffle(rows)
+        groups = {}
+        for doc_id, text in rows:
+            groups.setdefault((text or "").translate(LOWER), []).append(doc_id)
+        want = [(i, known.get(key, max(ids)), len(ids), key not in known and i == max(ids), hashlib.sha256(key.encode()).hexdigest())
+                for key, ids in groups.items() for i in ids]
+        report = digest_index.copy_report(spark.createDataFrame(rows, "doc_id long, text string"), index)
+        assert sorted(map(tuple, report.collect())) == sorted(want)
+        known |= {key: max(ids) for key, ids in groups.items() if key not in known}
