@@ -15,10 +15,18 @@ from clickspark.llm.tables import materialize
 from clickspark.session import prepare_session, run_dir
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under names that no operator adds, and the new name of each column."""
+    names = {c: f"column_{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
     prepare_session(spark)
-    return quality_cascade.apply_rules(docs).where("kept").select(*docs.columns)
+    rows, names = _numbered(docs)
+    kept = quality_cascade.apply_rules(rows, text_col=names["text"]).where("kept")
+    return kept.select(*names.values()).toDF(*docs.columns)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +42,17 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return ngram_join.keep_one_of_each(docs).select(*docs.columns)
 
 
+#: How often a document of a small source is used at most, for one use of the largest source.
+MOST_USES = 1.5
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, so sources keep their natural shares: flatter ones would drop or repeat documents."""
+    """A flatter mixture: every document at least once, those of small sources up to ``MOST_USES`` times on average."""
     prepare_session(spark)
-    return mixing.mix_sources(docs, max_repetition=1.0).select(*docs.columns)
+    rows, names = _numbered(docs)
+    mixed = mixing.mix_sources(rows, budget_share=None, max_repetition=MOST_USES, id_col=names["doc_id"],
+                               text_col=names["text"], source_col=names["source"])
+    return mixed.select(*names.values()).toDF(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
