@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.mixing import word_count
-from clickspark.llm.tables import as_row
 
 #: Documents of one bucket are numbered in shards of about this many.
 SHARD_ROWS = 100_000
@@ -60,7 +59,10 @@ def pack(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536, seed: i
     full.  The histogram, a few thousand rows at most, comes to the driver.
     """
     added = ("n_tokens", "padded_length", "batch_id", "batch_slot")
-    rows = docs.select(as_row(docs, added), (word_count(F.col(text_col)) if tokens is None else tokens).alias("n_tokens"),
+    # Numbered names cannot clash with working columns, and Spark still drops what the caller does not use.
+    kept = {f"column_{k}": c for k, c in enumerate(c for c in docs.columns if c.lower() not in added)}
+    rows = docs.select(*[F.col(f"`{c}`").alias(k) for k, c in kept.items()],
+                       (word_count(F.col(text_col)) if tokens is None else tokens).alias("n_tokens"),
                        F.xxhash64(F.lit(seed), id_col, text_col).alias("order"), F.col(id_col).alias("id"))
     histogram = sorted(tuple(r) for r in rows.groupBy(_bin(F.col("n_tokens")).alias("bin"))
                        .agg(F.max("n_tokens"), F.count("*")).select("max(n_tokens)", "count(1)").collect())
@@ -77,6 +79,6 @@ def pack(docs: DataFrame, buckets: int = 16, batch_tokens: int = 65_536, seed: i
             .withColumn("shard", F.pmod(F.col("order"), shards)))
     place = F.row_number().over(Window.partitionBy("padded_length", "shard").orderBy("order", "id")) - 1
     return (rows.withColumn("place", place)
-            .select("row.*", "n_tokens", "padded_length",
+            .select(*[F.col(k).alias(c) for k, c in kept.items()], "n_tokens", "padded_length",
                     F.concat_ws("-", "padded_length", "shard", F.floor(F.col("place") / F.col("per_batch"))).alias("batch_id"),
                     (F.col("place") % F.col("per_batch")).alias("batch_slot")))
