@@ -33,7 +33,7 @@ def eval_rows(spark: SparkSession, data_dir: str, with_day: bool = False,
               .dropDuplicates(["trace_id", "model_version", "epoch"])
               .where(F.col("score").isNotNull() & ~F.isnan("score")))
     label_cols = ["trace_id", "label", "ts"] if with_day else ["trace_id", "label"]
-    labels = all_rows(spark, data_dir, [*label_cols, *extra], fill=False)
+    labels = all_rows(spark, data_dir, list(dict.fromkeys([*label_cols, *extra])), fill=False)
     joined = scores.join(labels, "trace_id")
     cols = [*GROUP, F.col("label").alias("y"), F.col("score").alias("p")]
     if with_day:
@@ -147,13 +147,17 @@ def calibration_by_bucket(spark: SparkSession, data_dir: str, buckets: int = 10)
                       mean.alias("mean_score"), rate.alias("click_rate"), (mean - rate).alias("gap"))
 
 
-def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_epoch = metrics.exact_auc(eval_rows(spark, data_dir), GROUP)
-    best = metrics.best_by(per_epoch, ["model_version"], "epoch", "auc")
+def best_epochs(rows: DataFrame) -> DataFrame:
+    """Per model, the epoch whose scores in ``rows`` rank clicks best."""
+    best = metrics.best_by(metrics.exact_auc(rows, GROUP), ["model_version"], "epoch", "auc")
     return best.select("model_version", F.col("best_epoch").cast("int"), "best_auc",
                        F.col("count").alias("n_epochs"))
 
 
+def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return best_epochs(eval_rows(spark, data_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 EVAL_ROWS_SQL = """

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from clickspark.plans import (analysis, columns, custom_samples, evaluation, features, histories, io, samples,
-                              scoring)
+from clickspark.plans import (analysis, calibration, click_rates, columns, custom_samples, evaluation, feature_ranking,
+                              features, histories, io, model_comparison, recommendation, samples, scoring)
 from clickspark.streaming import encode
 
 from .conftest import duck_rows, rows_of
@@ -77,6 +77,11 @@ CASES = [
     (histories.user_histories, histories.USER_HISTORIES_SQL),
     (custom_samples.configured_samples, custom_samples.CONFIGURED_SAMPLES_SQL),
     (custom_samples.extend_feature_index, custom_samples.EXTEND_FEATURE_INDEX_SQL),
+    (click_rates.past_click_rates, click_rates.PAST_CLICK_RATES_SQL),
+    (feature_ranking.rank_features, feature_ranking.RANK_FEATURES_SQL),
+    (recommendation.recommend_items, recommendation.RECOMMEND_ITEMS_SQL),
+    (model_comparison.compare_models, model_comparison.COMPARE_MODELS_SQL),
+    (calibration.calibrate_scores, calibration.CALIBRATE_SCORES_SQL),
 ]
 
 
