@@ -8,6 +8,8 @@ appended.  The table can be opened again in a later session from its folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,24 +55,43 @@ def keep_new(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str
     return kept.select("row.*")
 
 
-def copy_report(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _part(row_id: Column, cuts: list[float]) -> Column:
+    """How many of ``cuts`` an id reaches; rows without an id count as the smallest."""
+    return sum((F.when(row_id.cast("double") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
+
+
+def _add_digests(groups: DataFrame, index: str) -> DataFrame:
+    """Append the digests that the index lacks, and say for each of ``groups`` which id holds it and whether it is new."""
+    known = groups.sparkSession.table(index).withColumnRenamed("keep_id", "known_id")
+    new = materialize(groups.join(known.select("digest").hint("merge"), "digest", "left_anti"), "new-digests")
+    old = materialize(groups.drop("keep_id").join(known.hint("merge"), "digest").select(
+        "digest", F.col("known_id").alias("keep_id"), "group_size", F.lit(False).alias("is_new")), "known-digests")
+    _append(index, new)
+    return new.select("digest", "keep_id", "group_size", F.lit(True).alias("is_new")).union(old)
+
+
+def copy_report(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text", parts: int = 1) -> DataFrame:
     """Add ``docs`` to the index and say for every row whether it stays.
 
     Returns one row per row of ``docs``: the id, ``keep_id`` (id of the row that
     holds this text, from the index if it was there before), ``group_size`` (rows
     of this batch with the text), ``kept`` and ``text_sha256``.  Among equal texts
     of a batch the largest id stays; if that id repeats, one of its rows.
+
+    A large batch can join the index in several ``parts`` of about the same size,
+    largest ids first, so that only one part is sorted at a time.  The result is the same.
     """
     rows = materialize(docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"))
                        .groupBy("digest", "id").agg(F.count("*").alias("rows")), "digests")
-    groups = rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    known = docs.sparkSession.table(index).withColumnRenamed("keep_id", "known_id").withColumn("known", F.lit(True))
-    new = materialize(groups.join(known.select("digest").hint("merge"), "digest", "left_anti"), "new-digests")
-    old = groups.drop("keep_id").join(known.hint("merge"), "digest").select(
-        "digest", F.col("known_id").alias("keep_id"), "group_size", F.lit(False).alias("is_new"))
-    old = materialize(old, "known-digests")
-    _append(index, new)
-    decided = new.select("digest", "keep_id", "group_size", F.lit(True).alias("is_new")).union(old)
+    cuts = rows.approxQuantile("id", [k / parts for k in range(1, parts)], 0.01) if parts > 1 else []
+    added = []
+    for part in range(len(cuts), -1, -1):
+        own = rows.where(_part(F.col("id"), cuts) == part)
+        added.append(_add_digests(own.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("rows").alias("group_size")),
+                                  index))
+    # A text found in several parts has the same keep_id in each, and is new in the first at most.
+    decided = reduce(DataFrame.union, added).groupBy("digest").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.max("is_new").alias("is_new"))
     return (rows.join(decided, "digest")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select(F.col("id").alias(id_col), "keep_id", "group_size",

@@ -47,10 +47,10 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which row of every group of equal texts stays, decided against a fresh digest index."""
+    """Which row of every group of equal texts stays; the documents join a digest index in four parts."""
     docs = _table(spark, sf_dir, "documents")
     index = digest_index.open_index(spark, f"digests_{uuid.uuid4().hex}", run_dir(spark, "digest-index"))
-    return digest_index.copy_report(docs, index)
+    return digest_index.copy_report(docs, index, parts=4)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

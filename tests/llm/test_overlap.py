@@ -146,29 +146,31 @@ def test_difference_cover_has_every_distance():
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-def test_copies_are_dropped_within_and_across_batches(spark):
+@pytest.mark.parametrize("parts", [1, 3])
+def test_copies_are_dropped_within_and_across_batches(spark, parts):
     rows = [(1, "Same"), (9, "sAME"), (9, "same"), (2, None), (3, ""), (None, "lone"), (4, "SÄme")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, digest string")
     folder = run_dir(spark, "index-test")
-    index = digest_index.open_index(spark, "index_test_a", folder, buckets=4)
-    report = digest_index.copy_report(docs, index).collect()
+    index = digest_index.open_index(spark, f"index_test_a{parts}", folder, buckets=4)
+    report = digest_index.copy_report(docs, index, parts=parts).collect()
     assert len(report) == len(rows)
     kept = sorted((r["keep_id"] or 0, r["group_size"]) for r in report if r["kept"])
     assert kept == [(0, 1), (3, 2), (4, 1), (9, 3)]
     assert {r["text_sha256"] for r in report if r["keep_id"] == 3} == {hashlib.sha256(b"").hexdigest()}
     # The index opens again under another name and still knows the texts.
-    again = digest_index.open_index(spark, "index_test_b", folder, buckets=4)
+    again = digest_index.open_index(spark, f"index_test_b{parts}", folder, buckets=4)
     later = spark.createDataFrame([(20, "SAME", "x"), (21, "new", "x"), (22, "new", "y")], docs.schema)
     fresh = digest_index.keep_new(later, again)
     assert [tuple(r) for r in fresh.collect()] == [(22, "new", "y")] and fresh.columns == docs.columns
     assert digest_index.keep_new(later, again).count() == 0
 
 
-def test_copies_match_brute_force_on_a_filled_index(spark):
+@pytest.mark.parametrize("parts", [1, 4])
+def test_copies_match_brute_force_on_a_filled_index(spark, parts):
     """Texts made up for the test, in three batches; the index knows those of the batches before."""
     rng = random.Random(9)
     texts = [None, "", *[f"{'Aa'[k % 2]}É{k // 2}" for k in range(40)]]
-    index = digest_index.open_index(spark, "index_test_c", run_dir(spark, "index-test"), buckets=4)
+    index = digest_index.open_index(spark, f"index_test_c{parts}", run_dir(spark, "index-test"), buckets=4)
     known = {}
     for batch in range(3):
         rows = [(batch * 1000 + k, rng.choice(texts)) for k in range(60)]
@@ -178,6 +180,6 @@ def test_copies_match_brute_force_on_a_filled_index(spark):
             groups.setdefault((text or "").translate(LOWER), []).append(doc_id)
         want = [(i, known.get(key, max(ids)), len(ids), key not in known and i == max(ids), hashlib.sha256(key.encode()).hexdigest())
                 for key, ids in groups.items() for i in ids]
-        report = digest_index.copy_report(spark.createDataFrame(rows, "doc_id long, text string"), index)
+        report = digest_index.copy_report(spark.createDataFrame(rows, "doc_id long, text string"), index, parts=parts)
         assert sorted(map(tuple, report.collect())) == sorted(want)
         known |= {key: max(ids) for key, ids in groups.items() if key not in known}
