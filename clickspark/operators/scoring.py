@@ -2,7 +2,7 @@
 
 FM terms are pure Spark: records are unpivoted to one row per field, joined
 to the parameter table and folded back per row with map-side partial sums.
-Attention pools get their vectors by joins and weigh them with array functions.
+Attention pools get their vectors by joins and add them up entry by entry.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from clickspark.operators.joins import broadcast_if_small, spread_padding
 
+#: Softmax scores this near to each other share a sum; the exponential of half of it is far from overflow.
+BAND = 256.0
+
 
 def fm_terms(samples: DataFrame, weights: DataFrame, dim: int, key: str = "trace_id",
              keep: tuple[str, ...] = ()) -> DataFrame:
@@ -37,34 +40,57 @@ def fm_terms(samples: DataFrame, weights: DataFrame, dim: int, key: str = "trace
     return folded.select(key, *keep, "first", (F.lit(0.5) * second).alias("second"))
 
 
-def gather_history(rows: DataFrame, key: str, steps: list[tuple[str, DataFrame, str, str]],
-                   dim: int, out: str = "hist") -> DataFrame:
-    """Per row, the concatenated vectors of each history position, in order.
+def history_steps(rows: DataFrame, key: str, steps: list[tuple[str, DataFrame, str, str]], dim: int) -> DataFrame:
+    """``key, q, step``: one row for each history entry with its concatenated vectors.
 
     ``steps`` lists ``(padded id column, vector table, table key, vector column)``
     per part (for example items and their categories); all id columns have the
-    same length.  Padding id 0 and ids without a row give zero vectors.  Adds
-    ``out`` (array of per-position vectors) and ``<out>_mask`` (id != 0).
+    same length.  Entries whose first id is 0 are padding and left out; ids without
+    a row give zero vectors.  A row without entries keeps one row, its ``step`` NULL.
     """
     zipped = F.arrays_zip(*[F.col(c).alias(f"_id{j}") for j, (c, _, _, _) in enumerate(steps)])
-    exploded = rows.select(key, F.posexplode(zipped).alias("_pos", "_z"))
-    exploded = exploded.select(key, "_pos", *[F.col(f"_z._id{j}").alias(f"_id{j}") for j in range(len(steps))])
+    exploded = rows.select(key, "q", F.explode_outer(F.filter(zipped, lambda z: z["_id0"] != 0)).alias("_z"))
+    exploded = exploded.select(key, "q", *[F.col(f"_z._id{j}").alias(f"_id{j}") for j in range(len(steps))])
     for j, (_, table, tkey, vec) in enumerate(steps):
         right = broadcast_if_small(table.select(F.col(tkey).alias(f"_k{j}"), F.col(vec).alias(f"_v{j}")))
         exploded = (exploded.withColumn(f"_jk{j}", spread_padding(f"_id{j}", key))
                     .join(right, (F.col(f"_jk{j}") == F.col(f"_k{j}")) & (F.col(f"_id{j}") != 0), "left"))
     zero = F.array_repeat(F.lit(0.0), dim)
     step = F.concat(*[F.coalesce(F.col(f"_v{j}"), zero) for j in range(len(steps))])
-    folded = exploded.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(
-        "_pos", step.alias("_vec"), (F.col("_id0") != 0).alias("_m")))).alias("_s"))
-    return folded.select(key, F.transform("_s", lambda s: s["_vec"]).alias(out),
-                         F.transform("_s", lambda s: s["_m"]).alias(f"{out}_mask"))
+    return exploded.select(key, "q", F.when(F.col("_id0").isNotNull(), step).alias("step"))
 
 
 def relevance(candidate: Column, step: Column, dim: int) -> Column:
     """Inner product of two vectors over the square root of their length."""
-    products = F.zip_with(candidate, step, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / math.sqrt(dim)
+    return sum((F.get(candidate, k) * F.get(step, k) for k in range(dim)), F.lit(0.0)) / math.sqrt(dim)
+
+
+def pool_steps(steps: DataFrame, key: str, dim: int, gated: bool = False) -> DataFrame:
+    """The pools of :func:`attention_pool` from one row per history entry (``key, q, step``).
+
+    Entries are added up as they come and never gathered in one place.  For the softmax,
+    scores within ``BAND`` of each other share a sum, so that no exponential overflows;
+    a row's few bands are then put on the scale of its highest one.
+    """
+    scored = steps.withColumn("_score", relevance(F.col("q"), F.col("step"), dim))
+    sums = [F.coalesce(F.sum(F.get("step", k) * F.col("_weight")), F.lit(0.0)).alias(f"_s{k}") for k in range(dim)]
+    used = F.count("step").cast("int").alias("n_used")
+    if gated:
+        candidate = [F.first(F.get("q", k)).alias(f"_q{k}") for k in range(dim)]
+        totals = scored.withColumn("_weight", 1 / (1 + F.exp(-F.col("_score")))).groupBy(key).agg(used, *sums, *candidate)
+        return totals.select(key, F.array(*[f"_s{k}" for k in range(dim)], *[f"_q{k}" for k in range(dim)]).alias("pooled"), "n_used")
+    banded = scored.withColumn("_band", F.floor(F.col("_score") / BAND + 0.5).cast("double"))
+    weighed = banded.withColumn("_weight", F.exp(F.col("_score") - F.col("_band") * BAND))
+    sums.append(F.coalesce(F.sum("_weight"), F.lit(0.0)).alias(f"_s{dim}"))
+    bands = weighed.groupBy(key, "_band").agg(used, *sums).groupBy(key).agg(
+        F.sum("n_used").cast("int").alias("n_used"), F.max("_band").alias("_top"),
+        F.collect_list(F.struct("_band", F.array(*[f"_s{k}" for k in range(dim + 1)]).alias("_sums"))).alias("_bands"))
+    totals = bands.select(key, "n_used", F.aggregate(
+        F.transform("_bands", lambda b: F.transform(b["_sums"], lambda x: x * F.exp((b["_band"] - F.col("_top")) * BAND))),
+        F.array_repeat(F.lit(0.0), dim + 1), lambda total, b: F.zip_with(total, b, lambda x, y: x + y)).alias("_t"))
+    whole = F.get("_t", dim)
+    return totals.select(key, F.array(*[F.when(whole > 0, F.get("_t", k) / whole).otherwise(0.0) for k in range(dim)])
+                         .alias("pooled"), "n_used")
 
 
 def attention_pool(rows: DataFrame, key: str, dim: int, gated: bool = False) -> DataFrame:
@@ -75,20 +101,6 @@ def attention_pool(rows: DataFrame, key: str, dim: int, gated: bool = False) ->
     ``gated`` each step's own sigmoid; the candidate's vector then follows the sum.
     An empty history gives zeros.  ``n_used`` counts the steps that took part.
     """
-    used = F.transform(F.filter(F.arrays_zip("hist", "hist_mask"), lambda s: s["hist_mask"]), lambda s: s["hist"])
-    rows = rows.select(key, "q", used.alias("steps")).withColumn(
-        "scores", F.transform("steps", lambda h: relevance(F.col("q"), h, dim)))
-    if gated:
-        weights = F.transform("scores", lambda s: 1 / (1 + F.exp(-s)))
-    else:
-        highest = F.array_max("scores")
-        weights = F.transform("scores", lambda s: F.exp(s - highest))
-    rows = rows.withColumn("weights", weights)
-    pooled = F.aggregate(F.zip_with("steps", "weights", lambda h, w: F.transform(h, lambda x: x * w)),
-                         F.array_repeat(F.lit(0.0), dim), lambda total, h: F.zip_with(total, h, lambda a, b: a + b))
-    if gated:
-        pooled = F.concat(pooled, "q")
-    else:
-        whole = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w)
-        pooled = F.transform(pooled, lambda x: F.when(whole > 0, x / whole).otherwise(0.0))
-    return rows.select(key, pooled.alias("pooled"), F.size("steps").alias("n_used"))
+    used = F.filter(F.arrays_zip("hist", "hist_mask"), lambda s: s["hist_mask"])
+    return pool_steps(rows.select(key, "q", F.explode_outer(used).alias("_s")).select(key, "q", F.col("_s.hist").alias("step")),
+                      key, dim, gated)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.history import history_pad
 from clickspark.operators.encoders import vector_lookup
-from clickspark.operators.scoring import attention_pool, fm_terms, gather_history
+from clickspark.operators.scoring import fm_terms, history_steps, pool_steps
 from clickspark.plans.columns import history_pad_sql
 from clickspark.plans.common import DISTINCT_SQL, all_rows, table
 from clickspark.plans.samples import DEEPFM_SAMPLES_SCALED_SQL, deepfm_samples_scaled
@@ -49,27 +49,25 @@ FM_SECOND_ORDER_SQL = _FM_FIELDS_SQL + "SELECT trace_id, 0.5 * (" + " + ".join(
 # ------------------------------------------------------------------ attention pools
 
 def candidate_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trace_id, q, hist, hist_mask`` from the given item and category vectors."""
+    """``trace_id, q, step`` per history entry, from the given item and category vectors."""
     rows = all_rows(spark, data_dir, ["trace_id", "item_id", "cate_id", "hist_items", "hist_cates"])
     items, cates = table(spark, data_dir, "item_vectors"), table(spark, data_dir, "cate_vectors")
     padded = rows.select("trace_id", "item_id", "cate_id", history_pad("hist_items").alias("hi"),
                          history_pad("hist_cates").alias("hc"))
     with_q = vector_lookup(vector_lookup(padded, "item_id", items, "item_id", "vec", "_qi", VECTOR_DIM),
                            "cate_id", cates, "cate_id", "vec", "_qc", VECTOR_DIM)
-    cand = with_q.select("trace_id", F.concat("_qi", "_qc").alias("q"))
-    hist = gather_history(padded, "trace_id", [("hi", items, "item_id", "vec"), ("hc", cates, "cate_id", "vec")],
-                          VECTOR_DIM)
-    return cand.join(hist, "trace_id")
+    return history_steps(with_q.select("trace_id", F.concat("_qi", "_qc").alias("q"), "hi", "hc"), "trace_id",
+                         [("hi", items, "item_id", "vec"), ("hc", cates, "cate_id", "vec")], VECTOR_DIM)
 
 
 def attention_pool_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression's last 20 clicked items as one vector, weighted by how near they are to the candidate."""
-    return attention_pool(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM)
+    return pool_steps(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM)
 
 
 def attention_pool_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the last 20 clicked items, each let through as far as it fits the candidate, then the candidate."""
-    return attention_pool(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM, gated=True)
+    return pool_steps(candidate_and_history(spark, data_dir), "trace_id", 2 * VECTOR_DIM, gated=True)
 
 
 _ZERO_SQL = f"list_resize([]::DOUBLE[], {VECTOR_DIM}, 0.0)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickspark.operators import metrics
 from clickspark.operators.ranking import dense_positions, running_totals
-from clickspark.operators.scoring import attention_pool, fm_terms
+from clickspark.operators.scoring import attention_pool, fm_terms, pool_steps
 
 LABELS = [0, 0, 1, 1, 0, 1]
 SCORES = [0.1, 0.4, 0.35, 0.8, 0.8, 0.9]
@@ -96,3 +96,20 @@ def test_pools_ignore_padding_and_empty_history(spark):
         after = q if gated else []
         assert found["a"] == (pytest.approx([*pooled, *after]), 2) and found["b"] == found["a"]
         assert found["c"] == ([0.0, 0.0, *after], 0)
+
+
+def test_softmax_pool_of_far_apart_and_huge_scores(spark):
+    """Made-up vectors whose scores overflow an exponential or lie on both sides of a band's edge."""
+    rows = [("huge", [[2000.0], [1999.0], [-3000.0]]), ("edge", [[128.1], [127.9], [-500.0]])]
+    df = spark.createDataFrame([(k, [1.0], v) for k, h in rows for v in h], "k string, q array<double>, step array<double>")
+    found = {r["k"]: r for r in pool_steps(df, "k", 1).collect()}
+    for k, h in rows:
+        x = np.array(h)[:, 0]
+        w = np.exp(x - x.max())
+        assert found[k]["pooled"] == pytest.approx([(w @ x) / w.sum()]) and found[k]["n_used"] == 3
+
+
+def test_pools_never_gather_the_vectors_of_a_history(spark):
+    df = spark.createDataFrame([("a", [1.0], [1.0])], "k string, q array<double>, step array<double>")
+    plan = pool_steps(df, "k", 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum((step" in plan and "collect_list(step" not in plan
