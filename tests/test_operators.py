@@ -109,7 +109,8 @@ def test_softmax_pool_of_far_apart_and_huge_scores(spark):
         assert found[k]["pooled"] == pytest.approx([(w @ x) / w.sum()]) and found[k]["n_used"] == 3
 
 
-def test_pools_never_gather_the_vectors_of_a_history(spark):
+@pytest.mark.parametrize("gated", [False, True])
+def test_pools_never_gather_the_vectors_of_a_history(spark, gated):
     df = spark.createDataFrame([("a", [1.0], [1.0])], "k string, q array<double>, step array<double>")
-    plan = pool_steps(df, "k", 1)._jdf.queryExecution().optimizedPlan().toString()
+    plan = pool_steps(df, "k", 1, gated)._jdf.queryExecution().optimizedPlan().toString()
     assert "sum((step" in plan and "collect_list(step" not in plan
