@@ -1,8 +1,10 @@
 """Candidate items for every passenger, from the vectors of what they clicked last.
 
-The exact search compares every passenger with every candidate.  Both sides are cut
-into blocks of bounded size that meet in one task each, so neither the passengers nor
-the catalog has to fit anywhere as a whole.
+The search is exact, but does not compare every passenger with every candidate: an inner
+product is at most the product of both lengths.  Candidates are cut into blocks by falling
+length.  Every passenger meets the block of the longest ones, and after that only blocks
+whose longest vector could still reach the scores found there.  Passengers are cut into
+blocks, too, so neither side has to fit anywhere as a whole.
 """
 
 from __future__ import annotations
@@ -11,17 +13,18 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickspark.operators.joins import broadcast_if_small
+from clickspark.operators.ranking import dense_positions
 from clickspark.plans.common import DISTINCT_SQL, all_rows, table
 
 DIMENSIONS = 8
 LATEST_CLICKS = 20
 #: Rows of each side that meet in one task.
-PASSENGERS_PER_BLOCK = 20_000
-ITEMS_PER_BLOCK = 100_000
+PASSENGERS_PER_BLOCK = 10_000
+ITEMS_PER_BLOCK = 20_000
 #: Scores that a task holds at once.
 SCORES_AT_ONCE = 1 << 22
 
@@ -47,7 +50,10 @@ def interests(clicks: DataFrame, vectors: DataFrame, latest: int = LATEST_CLICKS
 
 
 def _best_of_block(k: int):
-    """The ``k`` best items of one block for each passenger of another, ties to the smaller id."""
+    """The ``k`` best items of one block for each passenger of another, ties to the smaller id.
+
+    Items below the passenger's ``least`` score are left out.
+    """
 
     def search(passengers: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -55,6 +61,7 @@ def _best_of_block(k: int):
             items = items.sort_values("item_id")
             ids, vectors = items["item_id"].to_numpy(), np.stack(items["vec"].to_numpy())
             people, wanted = passengers["passenger_id"].to_numpy(), np.stack(passengers["interest"].to_numpy())
+            known = passengers["least"].to_numpy()
             step = max(1, SCORES_AT_ONCE // len(ids))
             for start in range(0, len(people), step):
                 part = wanted[start:start + step]
@@ -62,7 +69,9 @@ def _best_of_block(k: int):
                 scores = np.zeros((len(part), len(ids)))
                 for d in range(vectors.shape[1]):
                     scores += part[:, d:d + 1] * vectors[:, d]
-                least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+                least = known[start:start + step]
+                if len(ids) > k and np.isneginf(least).any():
+                    least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
                 row, col = np.nonzero(scores >= least[:, None])
                 order = np.lexsort((col, -scores[row, col], row))
                 row, col = row[order], col[order]
@@ -75,30 +84,53 @@ def _best_of_block(k: int):
     return search
 
 
-def best_items(passengers: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
-    """``passenger_id, rank, item_id, score``: the ``k`` items with the highest inner product.
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+
+
+def by_length(items: DataFrame) -> DataFrame:
+    """``item_id, vec, length, item_block``: blocks of ``ITEMS_PER_BLOCK`` items, the longest vectors in block 0."""
+    ranked = dense_positions(items.select("item_id", "vec", (-_length("vec")).alias("_short")), [], ["_short", "item_id"])
+    return ranked.select("item_id", "vec", (-F.col("_short")).alias("length"),
+                         F.floor(F.col("pos") / ITEMS_PER_BLOCK).cast("int").alias("item_block"))
 
-    ``passengers`` (``passenger_id, interest``) and ``items`` (``item_id, vec``) have unique ids
-    and are read twice.  Equal scores rank by ascending ``item_id``.
-    """
-    user_blocks = max(1, math.ceil(passengers.count() / PASSENGERS_PER_BLOCK))
-    item_blocks = max(1, math.ceil(items.count() / ITEMS_PER_BLOCK))
 
-    def block(column: str, blocks: int):
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+def blocks_in_reach(passengers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each passenger with every later block (``item_block, longest``) that may hold a score of ``least`` or more."""
+    # A little more than the bound, as both lengths and scores are rounded.
+    highest = _length("interest") * F.col("longest") * (1 + 1e-9)
+    return passengers.crossJoin(F.broadcast(blocks.where("item_block > 0"))).where(highest >= F.col("least")).drop("longest")
 
-    def every(blocks: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    left = passengers.select("passenger_id", "interest", block("passenger_id", user_blocks).alias("user_block"),
-                             every(item_blocks).alias("item_block"))
-    right = items.select("item_id", "vec", block("item_id", item_blocks).alias("item_block"),
-                         every(user_blocks).alias("user_block"))
+def _search(passengers: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best items of each block that a passenger is paired with."""
     keys = ["user_block", "item_block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+    meeting = broadcast_if_small(passengers.select(*keys).distinct())
+    # New column identities: both sides of the cogroup come from the same tables.
+    right = items.join(meeting, "item_block").select(*[F.col(c).alias(c) for c in keys], "item_id", "vec")
+    return passengers.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
         _best_of_block(k), "passenger_id bigint, item_id bigint, score double")
+
+
+def best_items(passengers: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
+    """``passenger_id, rank, item_id, score``: the ``k`` items with the highest inner product.
+
+    ``passengers`` (``passenger_id, interest``) and ``items`` (``item_id, vec``) have unique ids
+    and are read several times.  Equal scores rank by ascending ``item_id``.
+    """
+    user_blocks = max(1, math.ceil(passengers.count() / PASSENGERS_PER_BLOCK))
+    people = passengers.select("passenger_id", "interest",
+                               F.pmod(F.xxhash64("passenger_id"), F.lit(user_blocks)).cast("int").alias("user_block"))
+    items = by_length(items)
+    nothing = F.lit(float("-inf"))
+    first = _search(people.select("*", F.lit(0).alias("item_block"), nothing.alias("least")), items, k).checkpoint()
+    least = first.groupBy("passenger_id").agg(
+        F.when(F.count("score") >= k, F.min("score")).otherwise(nothing).alias("least"))
+    blocks = items.groupBy("item_block").agg(F.max("length").alias("longest"))
+    later = _search(blocks_in_reach(people.join(least, "passenger_id"), blocks).checkpoint(), items, k)
     rank = F.row_number().over(Window.partitionBy("passenger_id").orderBy(F.desc("score"), "item_id"))
-    return found.select("passenger_id", rank.alias("rank"), "item_id", "score").where(F.col("rank") <= k)
+    return (first.unionByName(later).select("passenger_id", rank.alias("rank"), "item_id", "score")
+            .where(F.col("rank") <= k))
 
 
 def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.sql import functions as F
 
 from clickspark.plans import calibration, click_rates, feature_ranking, model_comparison, recommendation
 from clickspark.session import run_dir
@@ -32,6 +33,19 @@ def test_past_rates_know_earlier_days_only(spark):
     assert {k: {**v, "label": 0} for k, v in flipped.items()} == {k: {**v, "label": 0} for k, v in found.items()}
 
 
+def test_blocks_of_short_vectors_are_not_searched(spark, monkeypatch):
+    """Made-up catalog: ten long vectors, then short ones that only an easily pleased passenger can still want."""
+    monkeypatch.setattr(recommendation, "ITEMS_PER_BLOCK", 10)
+    catalog = spark.createDataFrame([(i, [9.0 if i < 10 else 1.0, 0.0]) for i in range(40)], "item_id bigint, vec array<double>")
+    items = recommendation.by_length(catalog)
+    assert {r["item_id"] for r in items.where("item_block = 0").collect()} == set(range(10))
+    blocks = items.groupBy("item_block").agg(F.max("length").alias("longest"))
+    people = spark.createDataFrame([(1, [2.0, 0.0], 18.0), (2, [2.0, 0.0], 2.0)],
+                                   "passenger_id bigint, interest array<double>, least double")
+    found = recommendation.blocks_in_reach(people, blocks).collect()
+    assert sorted((r["passenger_id"], r["item_block"]) for r in found) == [(2, 1), (2, 2), (2, 3)]
+
+
 def test_best_items_across_blocks_equal_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(recommendation, "ITEMS_PER_BLOCK", 30)
     monkeypatch.setattr(recommendation, "PASSENGERS_PER_BLOCK", 9)
