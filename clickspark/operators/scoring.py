@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.operators.joins import broadcast_if_small, spread_padding
+from clickspark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 
 #: Softmax scores this near to each other share a sum; the exponential of half of it is far from overflow.
 BAND = 256.0
@@ -40,24 +40,61 @@ def fm_terms(samples: DataFrame, weights: DataFrame, dim: int, key: str = "trace
     return folded.select(key, *keep, "first", (F.lit(0.5) * second).alias("second"))
 
 
-def history_steps(rows: DataFrame, key: str, steps: list[tuple[str, DataFrame, str, str]], dim: int) -> DataFrame:
-    """``key, q, step``: one row for each history entry with its concatenated vectors.
+def history_steps(rows: DataFrame, key: str, parts: list[tuple[str, str, DataFrame, str, str]], dim: int,
+                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``key, q, step``: the concatenated vectors of each history entry and of its row's candidate.
 
-    ``steps`` lists ``(padded id column, vector table, table key, vector column)``
-    per part (for example items and their categories); all id columns have the
-    same length.  Entries whose first id is 0 are padding and left out; ids without
-    a row give zero vectors.  A row without entries keeps one row, its ``step`` NULL.
+    ``parts`` lists ``(candidate id column, padded id column, vector table, table key,
+    vector column)`` per part (for example items and their categories); all padded
+    columns have the same length and ``key`` is unique.  Entries whose first id is 0 are
+    padding and left out; ids without a row give zero vectors.  A row without entries
+    keeps one row, its ``step`` NULL.
+
+    Tables of up to ``max_rows`` rows are broadcast.  If one is larger, the candidate is
+    looked up as one more entry: only ids travel to that table, and each vector comes back once.
+    """
+    ids = [f"_id{j}" for j in range(len(parts))]
+    small = [fits_broadcast(table, max_rows) for _, _, table, _, _ in parts]
+    clicked = F.filter(F.arrays_zip(*[F.col(p[1]).alias(i) for i, p in zip(ids, parts)]), lambda z: z["_id0"] != 0)
+    candidate = F.struct(*[F.col(p[0]).alias(i) for i, p in zip(ids, parts)])
+    if all(small):
+        own = rows.select(key, F.lit(0).alias("_pos"), candidate.alias("_z"), clicked.alias("_clicked"))
+        own = _entry_vectors(own, key, parts, small, dim).select(key, F.col("step").alias("q"), "_clicked")
+        entries = own.select(key, "q", F.posexplode_outer("_clicked").alias("_pos", "_z")).withColumn("_pos", F.col("_pos") + 1)
+        return _entry_vectors(entries, key, parts, small, dim).select(
+            key, "q", F.when(F.col("_pos").isNotNull(), F.col("step")).alias("step"))
+    entries = rows.select(key, F.posexplode(F.concat(F.array(candidate), clicked)).alias("_pos", "_z"))
+    whole_row = Window.partitionBy(key)
+    entries = _entry_vectors(entries, key, parts, small, dim).select(
+        key, "_pos", F.when(F.col("_pos") > 0, F.col("step")).alias("step"), F.max("_pos").over(whole_row).alias("_last"),
+        F.collect_list(F.when(F.col("_pos") == 0, F.col("step"))).over(whole_row).alias("_candidate"))
+    return entries.where((F.col("_pos") > 0) | (F.col("_last") == 0)).select(key, F.explode("_candidate").alias("q"), "step")
+
+
+def _entry_vectors(entries: DataFrame, key: str, parts: list[tuple[str, str, DataFrame, str, str]],
+                   small: list[bool], dim: int) -> DataFrame:
+    """Add ``step``, the concatenated vectors of the ids in ``_z``; 0 is an id only at ``_pos`` 0, the candidate.
+
+    Large tables come first; the entries of a row then meet again before small ones widen them.
     """
-    zipped = F.arrays_zip(*[F.col(c).alias(f"_id{j}") for j, (c, _, _, _) in enumerate(steps)])
-    exploded = rows.select(key, "q", F.explode_outer(F.filter(zipped, lambda z: z["_id0"] != 0)).alias("_z"))
-    exploded = exploded.select(key, "q", *[F.col(f"_z._id{j}").alias(f"_id{j}") for j in range(len(steps))])
-    for j, (_, table, tkey, vec) in enumerate(steps):
-        right = broadcast_if_small(table.select(F.col(tkey).alias(f"_k{j}"), F.col(vec).alias(f"_v{j}")))
-        exploded = (exploded.withColumn(f"_jk{j}", spread_padding(f"_id{j}", key))
-                    .join(right, (F.col(f"_jk{j}") == F.col(f"_k{j}")) & (F.col(f"_id{j}") != 0), "left"))
+    for j in range(len(parts)):
+        i = F.col(f"_z._id{j}")
+        entries = entries.withColumn(f"_id{j}", F.when((F.col("_pos") == 0) | (i != 0), i))
+    entries = entries.drop("_z")
+    for j in sorted(range(len(parts)), key=lambda j: small[j]):
+        _, _, table, tkey, vec = parts[j]
+        right = table.select(F.col(tkey).alias(f"_k{j}"), F.col(vec).alias(f"_v{j}"))
+        if small[j]:
+            right = F.broadcast(right)
+            if not all(small) and j == small.index(True):
+                entries = entries.repartition(key)
+        # Entries without an id are spread by their row, or a shuffle join would send them all to one task.
+        entries = (entries.withColumn("_jk", F.coalesce(f"_id{j}", F.xxhash64(key)))
+                   .join(right, (F.col("_jk") == F.col(f"_k{j}")) & F.col(f"_id{j}").isNotNull(), "left")
+                   .drop("_jk", f"_k{j}", f"_id{j}"))
     zero = F.array_repeat(F.lit(0.0), dim)
-    step = F.concat(*[F.coalesce(F.col(f"_v{j}"), zero) for j in range(len(steps))])
-    return exploded.select(key, "q", F.when(F.col("_id0").isNotNull(), step).alias("step"))
+    step = F.concat(*[F.coalesce(F.col(f"_v{j}"), zero) for j in range(len(parts))])
+    return entries.withColumn("step", step).drop(*[f"_v{j}" for j in range(len(parts))])
 
 
 def relevance(candidate: Column, step: Column, dim: int) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.functions.history import history_pad
-from clickspark.operators.encoders import vector_lookup
 from clickspark.operators.scoring import fm_terms, history_steps, pool_steps
 from clickspark.plans.columns import history_pad_sql
 from clickspark.plans.common import DISTINCT_SQL, all_rows, table
@@ -54,10 +53,8 @@ def candidate_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
     items, cates = table(spark, data_dir, "item_vectors"), table(spark, data_dir, "cate_vectors")
     padded = rows.select("trace_id", "item_id", "cate_id", history_pad("hist_items").alias("hi"),
                          history_pad("hist_cates").alias("hc"))
-    with_q = vector_lookup(vector_lookup(padded, "item_id", items, "item_id", "vec", "_qi", VECTOR_DIM),
-                           "cate_id", cates, "cate_id", "vec", "_qc", VECTOR_DIM)
-    return history_steps(with_q.select("trace_id", F.concat("_qi", "_qc").alias("q"), "hi", "hc"), "trace_id",
-                         [("hi", items, "item_id", "vec"), ("hc", cates, "cate_id", "vec")], VECTOR_DIM)
+    return history_steps(padded, "trace_id", [("item_id", "hi", items, "item_id", "vec"),
+                                              ("cate_id", "hc", cates, "cate_id", "vec")], VECTOR_DIM)
 
 
 def attention_pool_softmax(spark: SparkSession, data_dir: str) -> DataFrame:

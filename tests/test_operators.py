@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickspark.operators import metrics
 from clickspark.operators.ranking import dense_positions, running_totals
-from clickspark.operators.scoring import attention_pool, fm_terms, pool_steps
+from clickspark.operators.scoring import attention_pool, fm_terms, history_steps, pool_steps
 
 LABELS = [0, 0, 1, 1, 0, 1]
 SCORES = [0.1, 0.4, 0.35, 0.8, 0.8, 0.9]
@@ -114,3 +114,23 @@ def test_pools_never_gather_the_vectors_of_a_history(spark, gated):
     df = spark.createDataFrame([("a", [1.0], [1.0])], "k string, q array<double>, step array<double>")
     plan = pool_steps(df, "k", 1, gated)._jdf.queryExecution().optimizedPlan().toString()
     assert "sum((step" in plan and "collect_list(step" not in plan
+
+
+@pytest.mark.parametrize("max_rows", [100, 3, 0])
+def test_history_vectors_from_small_and_large_tables(spark, max_rows):
+    """Two vectors of item 7, an unknown item, a category 0 in a history, an empty history and a candidate without ids."""
+    rows = spark.createDataFrame(
+        [("a", 1, 1, [0, 2, 9], [0, 1, 0]), ("b", 7, 0, [1, 1, 2], [1, 1, 2]), ("c", 2, 2, [0, 0, 0], [0, 0, 0]),
+         ("d", None, None, [0, 0, 7], [0, 0, 1])], "k string, i bigint, c bigint, hi array<bigint>, hc array<bigint>")
+    items = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (7, [7.0]), (7, [7.5])], "i bigint, v array<double>")
+    cates = spark.createDataFrame([(0, [-5.0]), (1, [-1.0]), (2, [-2.0])], "c bigint, v array<double>")
+    steps = history_steps(rows, "k", [("i", "hi", items, "i", "v"), ("c", "hc", cates, "c", "v")], 1, max_rows)
+    found = sorted((r["k"], r["q"], r["step"] or []) for r in steps.collect())
+    assert found == sorted(
+        [("a", [1.0, -1.0], [2.0, -1.0]), ("a", [1.0, -1.0], [0.0, 0.0]), ("c", [2.0, -2.0], []),
+         ("d", [0.0, 0.0], [7.0, -1.0]), ("d", [0.0, 0.0], [7.5, -1.0])]
+        + [("b", [q, -5.0], s) for q in (7.0, 7.5) for s in ([1.0, -1.0], [1.0, -1.0], [2.0, -2.0])])
+    if max_rows < 4:
+        # No join carries the candidate's vector with each entry.
+        plan = steps._jdf.queryExecution().optimizedPlan().toString()
+        assert " q#" not in plan[plan.index("Join LeftOuter"):] and "[q#" not in plan[plan.index("Join LeftOuter"):]
